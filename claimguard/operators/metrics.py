@@ -45,9 +45,9 @@ def confusion_matrix(df: DataFrame, t: float = 0.05, inclusive: bool = True, lab
     c = confusion_counts(df, t, inclusive, label, score)
     return c.select(F.inline(F.array(
         F.struct(F.lit(0).alias("actual"), F.lit(0).alias("predicted"), F.col("tn").alias("count")),
-        F.struct(F.lit(0), F.lit(1), F.col("fp")),
-        F.struct(F.lit(1), F.lit(0), F.col("fn")),
-        F.struct(F.lit(1), F.lit(1), F.col("tp")),
+        F.struct(F.lit(0).alias("actual"), F.lit(1).alias("predicted"), F.col("fp").alias("count")),
+        F.struct(F.lit(1).alias("actual"), F.lit(0).alias("predicted"), F.col("fn").alias("count")),
+        F.struct(F.lit(1).alias("actual"), F.lit(1).alias("predicted"), F.col("tp").alias("count")),
     )))
 
 
@@ -84,15 +84,17 @@ def classification_report(df: DataFrame, t: float = 0.05, inclusive: bool = True
     def weighted(a, b):
         return zero_if_undefined(a * s0 + b * s1, s0 + s1)
 
+    def row(name, precision, recall, f1, support):
+        return F.struct(F.lit(name).alias("row"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
     rows = F.array(
-        F.struct(F.lit("0").alias("row"), p0.alias("precision"), r0.alias("recall"), f1_0.alias("f1"),
-                 (tn + fp).cast("bigint").alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1_1, (tp + fn).cast("bigint")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 zero_if_undefined(tp + tn, total), total.cast("bigint")),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, total.cast("bigint")),
-        F.struct(F.lit("weighted avg"), weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1),
-                 total.cast("bigint")),
+        row("0", p0, r0, f1_0, tn + fp),
+        row("1", p1, r1, f1_1, tp + fn),
+        row("accuracy", F.lit(None), F.lit(None), zero_if_undefined(tp + tn, total), total),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, total),
+        row("weighted avg", weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1), total),
     )
     return c.select(F.inline(rows))
 

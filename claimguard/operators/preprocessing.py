@@ -114,7 +114,7 @@ def _category_cells(df: DataFrame, cols, key: str) -> DataFrame:
 def fit_vocabularies(train: DataFrame, cols, key: str = "Provider") -> DataFrame:
     """Per categorical column, its distinct training values in their own
     order (numbers numerically, text in binary order) with codes from 0."""
-    values = _category_cells(train, cols, key).groupBy("feature", "num", "txt").agg()
+    values = _category_cells(train, cols, key).select("feature", "num", "txt").distinct()
     ranked = with_rank(values, [F.col("feature").asc(), F.col("num").asc(), F.col("txt").asc()], "_pos")
     first = ranked.groupBy("feature").agg(F.min("_pos").alias("_first"))
     return ranked.join(F.broadcast(first), "feature").select(

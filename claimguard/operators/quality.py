@@ -169,7 +169,7 @@ def codebook(df: DataFrame, n: int = 10) -> DataFrame:
             F.col(f.name).cast("string").alias("txt"),
         ))
     cells = df.select(F.inline(F.array(*typed))).filter(F.col("txt").isNotNull())
-    distinct = cells.groupBy("position", "column_name", "num", "txt").agg()
+    distinct = cells.select("position", "column_name", "num", "txt").distinct()
     counts = distinct.groupBy("position", "column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     w = Window.partitionBy("position").orderBy(F.col("num").asc(), F.col("txt").asc())
     first = distinct.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)

@@ -5,7 +5,7 @@ Implements the polynomial-time algorithm of Lundberg, Erion and Lee,
 vectorised over the rows of an Arrow batch: the recursion walks each tree
 once per batch, and the per-row quantities (which child a row follows, the
 path weights) are NumPy arrays over the batch. The tree arrays are read
-from the saved model and broadcast; rows are processed by ``mapInPandas``
+from the saved model and shipped with the task; rows are processed by ``mapInPandas``
 where they are, with no shuffle.
 
 Spark's logistic GBT scores ``p = sigmoid(2 * sum_t w_t * tree_t(x))``, so
@@ -25,6 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from claimguard.session import shared_dir
 
 
+def _ship_by_value() -> None:
+    """Lets Python workers run this module's kernels without the package
+    installed: cloudpickle sends the module's functions and classes by value."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @dataclass
 class Tree:
     left: np.ndarray       # child index, -1 at leaves
@@ -208,7 +218,7 @@ def shap_frame(df: DataFrame, ens: Ensemble, feature_cols: list[str], keep: list
     order), ``base_value`` and ``log_odds`` (the model's margin) to the
     ``keep`` columns of every row."""
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(ens)
+    _ship_by_value()
     base = ens.base_value()
     fields = [df.schema[c] for c in keep]
     schema = T.StructType([
@@ -219,7 +229,7 @@ def shap_frame(df: DataFrame, ens: Ensemble, feature_cols: list[str], keep: list
     ])
 
     def run(batches):
-        e = bc.value
+        e = ens
         for pdf in batches:
             x = pdf[feature_cols].to_numpy(dtype=float)
             phi = ensemble_shap(e, x)
@@ -237,11 +247,11 @@ def staged_margin_column(df: DataFrame, ens: Ensemble, feature_cols: list[str],
     """Adds ``margins``: log-odds after 1, 2, ... rounds of the ensemble."""
     keep = keep or [c for c in df.columns if c not in set(feature_cols)]
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(ens)
+    _ship_by_value()
     schema = T.StructType([*[df.schema[c] for c in keep], T.StructField("margins", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
-        e = bc.value
+        e = ens
         for pdf in batches:
             x = pdf[feature_cols].to_numpy(dtype=float)
             per_tree = np.stack([w * tree_predict(t, x) for t, w in zip(e.trees, e.weights)], axis=1) if len(x) else np.zeros((0, len(e.trees)))
