@@ -12,7 +12,7 @@ from pathlib import Path
 HERE = Path(__file__).parent / "sql"
 
 # Stage files each statement builds on, in dependency order.
-STAGES = ["clean_inpatient", "clean_outpatient", "clean_beneficiary", "clean_labels", "merged"]
+STAGES = ["clean_inpatient", "clean_outpatient", "clean_beneficiary", "clean_labels", "merged", "provider_features"]
 
 
 def stage_sql(name: str) -> str:
