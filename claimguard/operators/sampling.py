@@ -39,7 +39,8 @@ def rank_within_class(df: DataFrame, seed: int = 42, key: str = "Provider", labe
                        [F.col(label).asc(), F.col("_digest").asc(), F.col(key).asc()], "_pos")
     firsts = ranked.groupBy(label).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("class_size"))
     out = ranked.join(F.broadcast(firsts), label)
-    return out.withColumn("class_rank", F.col("_pos") - F.col("_first") + 1).drop("_pos", "_first", "_digest")
+    out = out.withColumn("class_rank", F.col("_pos") - F.col("_first") + 1)
+    return out.select(*df.columns, "class_rank", "class_size")
 
 
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "Provider",

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import pytest
 
-from claimguard.plans import claims
+from claimguard.plans import claims, modeling, quality
 from claimguard.plans.oracle import oracle_queries
 
 from compare import assert_same
 
-JOBS = {
-    "clean_inpatient_claims": claims.clean_inpatient_claims,
-    "clean_outpatient_claims": claims.clean_outpatient_claims,
-    "clean_beneficiaries": claims.clean_beneficiaries,
-    "clean_provider_labels": claims.clean_provider_labels,
-    "merge_claims": claims.merge_claims,
-    "provider_feature_table": claims.provider_feature_table,
-}
+MODULES = [claims, quality, modeling]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+def job(name: str):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+NAMES = sorted(oracle_queries())
+
+
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, name, folder):
     root = request.getfixturevalue(folder)
-    sql = oracle_queries()[name]
-    assert_same(JOBS[name](spark, root), root, sql)
+    assert_same(job(name)(spark, root), root, oracle_queries()[name])
