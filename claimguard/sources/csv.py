@@ -16,7 +16,8 @@ MISSING_TOKENS = ("", "NA")
 
 
 def _read_text(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    df = spark.read.option("header", True).option("encoding", encoding).option("mode", "PERMISSIVE").csv(path)
+    df = (spark.read.option("header", True).option("encoding", encoding).option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.toDF(*[c.strip() for c in df.columns])
 
 
@@ -100,6 +101,7 @@ def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite"
         return
     (df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(path))
 
 
@@ -110,4 +112,5 @@ def csv_single_file_sink(df: DataFrame, path: str, mode: str = "overwrite") -> N
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Reads headed CSV part files with every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
