@@ -287,6 +287,9 @@ def provider_features(claims: DataFrame, key: str = "Provider",
     values = value_block(claims, key)
     patients = patient_block(claims, key)
     joined = wide.join(values, key, "left").join(patients, key, "left")
+    if mean_reimbursement is None:
+        # Mean over providers, from the wide block alone (whose exchange the main plan reuses).
+        mean_reimbursement = wide.select(F.avg("Provider_Insurance_Claim_Reimbursement_Amt")).scalar()
     derived = cost_deviation(claims_per_patient(budget_utilisation(joined)), mean_reimbursement)
     lead = [key] + (["PotentialFraud"] if "PotentialFraud" in claims.columns else [])
     return derived.select(*lead, *FEATURE_ORDER)

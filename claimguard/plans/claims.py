@@ -13,9 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import cleaning, features, merging
-from claimguard.session import work_dir
-from claimguard.sources.parquet import write_table
-from claimguard.sources.tables import read_raw
+from claimguard.session import input_signature, work_dir
+from claimguard.sources.parquet import is_complete, write_table
+from claimguard.sources.tables import read_raw, table_path
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,28 @@ def merged_claims_frame(spark: SparkSession, root: str, labels: DataFrame | None
     )
 
 
+MERGE_INPUTS = ["inpatient", "outpatient", "beneficiary", "provider_labels"]
+
+
+def merged_claims_table(spark: SparkSession, root: str) -> DataFrame:
+    """The merged claims, written once to the shared folder and read back.
+
+    Every provider-level job fans out from this table into several
+    aggregations; reading it (with column pruning) is much cheaper than
+    re-running the claim de-duplication and joins per aggregation. The
+    folder is tagged with a signature of the input files, so a changed
+    input is merged afresh.
+    """
+    sig = input_signature(spark, [table_path(root, t) for t in MERGE_INPUTS])
+    path = work_dir(spark, "merged_claims_cache", root, sig)
+    if not is_complete(spark, path):
+        merged_claims_frame(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def provider_feature_frame(spark: SparkSession, root: str) -> DataFrame:
     """One row per labelled provider with claims: Provider, PotentialFraud and the features."""
-    return features.provider_features(merged_claims_frame(spark, root))
+    return features.provider_features(merged_claims_table(spark, root))
 
 
 # -------------------------------------------------------------------- jobs
@@ -111,30 +130,30 @@ def _merged_features(spark: SparkSession, root: str, cols: list[str]) -> DataFra
 
 def provider_numeric_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sum, mean, sample deviation, max and min of claim length, stay and deductible."""
-    m = merged_claims_frame(spark, root)
+    m = merged_claims_table(spark, root)
     return m.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(*features.numeric_stats_aggs())
 
 
 def provider_annual_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and max over claims of the patients' annual amounts."""
-    m = merged_claims_frame(spark, root)
+    m = merged_claims_table(spark, root)
     return m.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(*features.annual_stats_aggs())
 
 
 def provider_chronic_rates(spark: SparkSession, root: str) -> DataFrame:
     """Claims and share of claims whose patient has each chronic condition."""
-    m = merged_claims_frame(spark, root)
+    m = merged_claims_table(spark, root)
     return m.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(*features.chronic_rate_aggs())
 
 
 def provider_diagnosis_counts(spark: SparkSession, root: str) -> DataFrame:
     """Claims carrying an admit code and each of the first three diagnosis codes."""
-    m = merged_claims_frame(spark, root)
+    m = merged_claims_table(spark, root)
     return m.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(*features.code_count_aggs())
 
 
 def _value_block(spark: SparkSession, root: str) -> DataFrame:
-    return features.value_block(merged_claims_frame(spark, root))
+    return features.value_block(merged_claims_table(spark, root))
 
 
 def provider_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -173,12 +192,12 @@ def provider_physician_count(spark: SparkSession, root: str) -> DataFrame:
 
 def beneficiary_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: budget and summed deductibles and reimbursements over merged claims."""
-    return features.beneficiary_amounts(merged_claims_frame(spark, root))
+    return features.beneficiary_amounts(merged_claims_table(spark, root))
 
 
 def provider_budget_averages(spark: SparkSession, root: str) -> DataFrame:
     """Claim-weighted averages of patients' budgets, deductibles, reimbursements, and budget use."""
-    m = merged_claims_frame(spark, root)
+    m = merged_claims_table(spark, root)
     alloc = (
         m.filter(F.col("Provider").isNotNull())
         .groupBy("Provider")
@@ -205,7 +224,7 @@ def ratio_features(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Merged claims counted by provider and claim-start quarter (2008 is quarter 0)."""
-    m = merged_claims_frame(spark, root).withColumn("Quarter", cleaning.claim_quarter())
+    m = merged_claims_table(spark, root).withColumn("Quarter", cleaning.claim_quarter())
     return m.groupBy("Provider", "Quarter").agg(
         F.count(F.lit(1)).alias("claims"),
         F.coalesce(F.sum("InscClaimAmtReimbursed"), F.lit(0.0)).cast("double").alias("reimbursed"),

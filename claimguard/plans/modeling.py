@@ -133,7 +133,7 @@ def store_for(spark: SparkSession, root: str, params: training.TreeParams, prune
 def prepare(spark: SparkSession, root: str, store: ModelStore, prune: str = "notebook") -> DataFrame:
     """Fits the preparation on training providers, saves it, writes and
     returns the prepared labelled providers (with ``split``)."""
-    f = split_features(spark, root)
+    f = write_table(split_features(spark, root), f"{store.root}/features")
     fitted = preprocessing.fit_preprocessor(f.filter(F.col("split") == "train"), prune=prune)
     fitted.save(spark, store.preprocessor)
     prepared = fitted.transform(f)

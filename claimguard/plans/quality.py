@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import quality
-from claimguard.plans.claims import merged_claims_frame
+from claimguard.plans.claims import merged_claims_table
 from claimguard.schemas import DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 from claimguard.sources.tables import read_raw
 
@@ -22,18 +22,18 @@ def normalize_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def unpivot_codes(spark: SparkSession, root: str) -> DataFrame:
     """The ten diagnosis slots of merged claims as (ClaimID, slot, normalised code)."""
-    return quality.unpivot_codes(merged_claims_frame(spark, root), DIAGNOSIS_SLOTS)
+    return quality.unpivot_codes(merged_claims_table(spark, root), DIAGNOSIS_SLOTS)
 
 
 def catalog_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Diagnosis catalogue entries whose codes occur on merged claims."""
-    codes = quality.unpivot_codes(merged_claims_frame(spark, root), DIAGNOSIS_SLOTS)
+    codes = quality.unpivot_codes(merged_claims_table(spark, root), DIAGNOSIS_SLOTS)
     return quality.catalog_lookup(read_raw(spark, root, "diagnosis_catalog"), "diagnosis_code", codes)
 
 
 def validate_code_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Each diagnosis slot of each merged claim marked as in the catalogue or not."""
-    occ = quality.unpivot_codes(merged_claims_frame(spark, root), DIAGNOSIS_SLOTS)
+    occ = quality.unpivot_codes(merged_claims_table(spark, root), DIAGNOSIS_SLOTS)
     return quality.validate_codes(occ, read_raw(spark, root, "diagnosis_catalog"), "diagnosis_code").select(
         "ClaimID", "slot", "code", "status"
     )
@@ -52,7 +52,7 @@ def top_invalid_codes(spark: SparkSession, root: str) -> DataFrame:
 def code_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Valid and invalid diagnosis and procedure occurrences, and catalogue sizes."""
     return quality.code_validation_report(
-        merged_claims_frame(spark, root),
+        merged_claims_table(spark, root),
         read_raw(spark, root, "diagnosis_catalog"),
         read_raw(spark, root, "procedure_catalog"),
         DIAGNOSIS_SLOTS, PROCEDURE_SLOTS,
@@ -73,7 +73,7 @@ def codebook(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Size and key cardinalities of the merged claims table."""
-    return quality.table_profile(merged_claims_frame(spark, root))
+    return quality.table_profile(merged_claims_table(spark, root))
 
 
 def duplicate_claims_report(spark: SparkSession, root: str) -> DataFrame:

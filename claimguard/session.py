@@ -37,3 +37,26 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     parts = [__version__, *(os.path.abspath(i) if "://" not in i and os.path.exists(i) else i for i in inputs)]
     tag = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/claimguard/{job}/{tag}"
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Fingerprint of the files under ``paths`` (names, sizes, modification
+    times), read through the Hadoop file system of each path. A stage kept
+    under a folder tagged with it is never reused after its inputs change."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
