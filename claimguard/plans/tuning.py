@@ -44,11 +44,16 @@ def _fit_score(train: DataFrame, valid: DataFrame, cols: list[str], p: training.
 
 
 def _finished(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """All finished trials: one committed folder ``t=<id>`` per trial."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).drop("t")
 
 
-def _append(spark: SparkSession, path: str, row: dict, schema: str) -> None:
-    spark.createDataFrame([row], schema).write.mode("append").parquet(path)
+def _append(spark: SparkSession, path: str, row: dict, schema: str, trial_id: str) -> None:
+    """Records one finished trial in its own folder, so concurrent trials never
+    share a commit and a rerun of the same trial replaces it."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/t={trial_id}")
 
 
 def _best_flag(trials: DataFrame, order_col: str, metric: str) -> DataFrame:
@@ -82,12 +87,12 @@ def grid_search_holdout(spark: SparkSession, root: str, grid: dict | None = None
         p = training.TreeParams(rounds, d, lr, rs, fs, pos_weight)
         auc = _fit_score(train, test, cols, p, "auc")
         _append(spark, f"{path}/trials", dict(trial=i, max_depth=d, learning_rate=lr, row_sample=rs,
-                                              feature_sample=fs, auc=auc), schema)
+                                              feature_sample=fs, auc=auc), schema, str(i))
 
     todo = [(i, c) for i, c in enumerate(combos, start=1) if i not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
-    trials = spark.read.parquet(f"{path}/trials").dropDuplicates(["trial"])
+    trials = _finished(spark, f"{path}/trials")
     result = _best_flag(trials, "trial", "auc").orderBy("trial")
     best = result.filter("best").first()
     if best is not None and not path_exists(spark, f"{path}/best_model"):
@@ -126,12 +131,12 @@ def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k:
         fit, held = parts[f]
         rec = _fit_score(fit, held, cols, p, "recall")
         _append(spark, f"{path}/fold_trials", dict(combo=ci, fold=f, rounds=rounds, max_depth=d, learning_rate=lr,
-                                                   row_sample=rs, feature_sample=fs, recall=rec), schema)
+                                                   row_sample=rs, feature_sample=fs, recall=rec), schema, f"{ci}_{f}")
 
     todo = [(ci, c, f) for ci, c in enumerate(combos, start=1) for f in range(k) if (ci, f) not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
-    per_fold = spark.read.parquet(f"{path}/fold_trials").dropDuplicates(["combo", "fold"])
+    per_fold = _finished(spark, f"{path}/fold_trials")
     combos_df = per_fold.groupBy("combo", "rounds", "max_depth", "learning_rate", "row_sample", "feature_sample").agg(
         F.avg("recall").alias("mean_recall"))
     result = _best_flag(combos_df, "combo", "mean_recall")
@@ -187,12 +192,12 @@ def budgeted_search(spark: SparkSession, root: str, n_trials: int = 50, timeout:
         p = training.TreeParams(rounds, t["max_depth"], t["learning_rate"], t["row_sample"], t["feature_sample"],
                                 t["pos_weight"])
         f1 = _fit_score(train, test, cols, p, "f1", 0.5)
-        _append(spark, f"{path}/trials", {**t, "f1": f1}, schema)
+        _append(spark, f"{path}/trials", {**t, "f1": f1}, schema, str(t["trial"]))
 
     todo = [t for t in draw_trials(n_trials, seed) if t["trial"] not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
-    trials = spark.read.parquet(f"{path}/trials").dropDuplicates(["trial"])
+    trials = _finished(spark, f"{path}/trials")
     result = _best_flag(trials, "trial", "f1").orderBy("trial")
     best = result.filter("best").first()
     if best is not None and not path_exists(spark, f"{path}/best_model"):
