@@ -50,7 +50,8 @@ def test_scored_row_does_not_depend_on_batch(spark, sf001, store):
     whole = {r.Provider: r for r in fitted.transform(feats).collect()}
     first = feats.orderBy("Provider").limit(1)
     alone = fitted.transform(first).collect()
-    assert all(tuple(whole[r.Provider]) == tuple(r) for r in alone)
+    assert alone and all(whole[r.Provider].asDict() == r.asDict() for r in alone), [
+        {k: (v, whole[r.Provider][k]) for k, v in r.asDict().items() if v != whole[r.Provider][k]} for r in alone]
 
 
 def test_history_last_round_matches_model(spark, sf001, store):
