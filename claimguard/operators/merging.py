@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame, functions as F
 from claimguard.schemas import CLAIM_COLUMNS, CLEAN_BENEFICIARY_COLUMNS, MERGED_COLUMNS
 
 
-def combine_claims(inp: DataFrame, outp: DataFrame, disjoint: bool = False) -> DataFrame:
+def claim_ids_overlap(inp: DataFrame, outp: DataFrame, key: str = "ClaimID") -> bool:
+    """True when some claim ID occurs in both tables; only the ID column is shuffled."""
+    return bool(inp.select(key).join(outp.select(key), key, "left_semi").limit(1).count())
+
+
+def combine_claims(inp: DataFrame, outp: DataFrame, disjoint: bool | None = None) -> DataFrame:
     """Stacks inpatient and outpatient claims into one table with ``kind``.
 
-    By default this is a full outer match on every shared column where null
+    The result is the full outer match on every shared column where null
     equals null: rows equal in all shared columns become one row carrying
-    the inpatient-only columns. When the caller knows that claim IDs never
-    occur in both tables (``disjoint=True``) the result is the same and is
-    planned as a union, which needs no shuffle at all.
+    the inpatient-only columns. Clean claim tables hold one row per claim
+    ID, so rows can only match when their IDs are equal; when no ID occurs
+    in both tables the match is exactly a union, which needs no shuffle.
+    ``disjoint=None`` checks that on the ID column alone, ``True`` asserts
+    it, ``False`` always plans the full match.
     """
+    if disjoint is None:
+        disjoint = not claim_ids_overlap(inp, outp)
     if disjoint:
         left = inp.withColumn("kind", F.lit("in"))
         right = outp.withColumn("kind", F.lit("out"))

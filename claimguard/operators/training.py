@@ -72,10 +72,21 @@ def assemble_features(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error")
 
 
+# Provider rows per partition when fitting: boosting runs several small jobs
+# per round, so fewer, fuller partitions cut the per-round task overhead.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about ``rows_per_partition`` rows per partition."""
+    n = df.count()
+    return df.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def train_classifier(df: DataFrame, feature_cols: list[str], params: TreeParams = FINAL,
                      label: str = "PotentialFraud") -> PipelineModel:
     """Fits assembler and boosted trees on ``df`` (already the training rows)."""
-    data = training_frame(df, label, params).cache()
+    data = sized(training_frame(df, label, params)).cache()
     try:
         return Pipeline(stages=[assemble_features(feature_cols), classifier(params)]).fit(data)
     finally:

@@ -108,8 +108,11 @@ def clean_provider_labels(spark: SparkSession, root: str, out: str | None = None
 
 
 def merge_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merged claim-level table, written as Parquet."""
-    return write_table(merged_claims_frame(spark, root), _out(spark, "merged_claims", root, out))
+    """Merged claim-level table, written as Parquet (to ``out``, or the shared
+    merged-claims table that provider jobs read)."""
+    if out is None:
+        return merged_claims_table(spark, root)
+    return write_table(merged_claims_frame(spark, root), out)
 
 
 def combine_claims(spark: SparkSession, root: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_claim_quarter(merged):
 def test_combine_claims_full_match_equals_union(spark):
     t = tables(spark)
     inp, outp = cleaning.clean_inpatient(t["inpatient"]), cleaning.clean_outpatient(t["outpatient"])
-    a = sorted(map(tuple, merging.combine_claims(inp, outp).collect()))
+    a = sorted(map(tuple, merging.combine_claims(inp, outp, disjoint=False).collect()))
     b = sorted(map(tuple, merging.combine_claims(inp, outp, disjoint=True).collect()))
     assert a == b and len(a) == 7
 
