@@ -49,16 +49,25 @@ def join_beneficiary(claims: DataFrame, bene: DataFrame) -> DataFrame:
     return claims.join(bene, "BeneID", "inner")
 
 
+# Largest label table (providers) broadcast to the claims; a bigger one is
+# joined with a shuffle, where adaptive execution splits a hot provider.
+BROADCAST_LABEL_ROWS = 5_000_000
+
+
 def merge_claims(inp: DataFrame, outp: DataFrame, bene: DataFrame, labels: DataFrame) -> DataFrame:
     """All clean claims of both kinds with their patient and provider label.
 
     Claims whose patient or provider label is unknown are dropped. The label
-    table is one row per provider and is broadcast by the planner when small;
-    the patient join is a shuffle join on BeneID at scale.
+    table (one row per provider) is broadcast when its counted size allows,
+    so the claims are never shuffled by provider; the patient join is a
+    shuffle join on BeneID at scale.
     """
     claims = combine_claims(inp, outp, disjoint=True)
     with_patient = join_beneficiary(claims, bene.select(*CLEAN_BENEFICIARY_COLUMNS))
-    merged = with_patient.join(labels.select("Provider", "PotentialFraud"), "Provider", "inner")
+    lab = labels.select("Provider", "PotentialFraud")
+    if lab.count() <= BROADCAST_LABEL_ROWS:
+        lab = F.broadcast(lab)
+    merged = with_patient.join(lab, "Provider", "inner")
     return merged.select(*MERGED_COLUMNS)
 
 
