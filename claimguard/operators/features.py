@@ -62,6 +62,18 @@ def _keyed(claims: DataFrame, key: str = "Provider") -> DataFrame:
 
 # ---------------------------------------------------------------- wide block
 
+def sample_std(x: Column) -> Column:
+    """Sample standard deviation from the sums of x and x squared.
+
+    For whole-valued inputs (days, whole dollars) both sums are exact, so
+    the result does not depend on how rows are split over partitions or in
+    which order partial aggregates merge; null with fewer than two values.
+    """
+    n, s1, s2 = F.count(x), F.sum(x), F.sum(x * x)
+    var = (s2 - s1 * s1 / n) / (n - 1)
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
 def numeric_stats_aggs(cols=tuple(NUMERIC_STATS_COLUMNS)) -> list[Column]:
     """Sum (0 when empty), mean, sample deviation, max and min as doubles."""
     out = []
@@ -70,7 +82,7 @@ def numeric_stats_aggs(cols=tuple(NUMERIC_STATS_COLUMNS)) -> list[Column]:
         out += [
             sum_or_zero(x).cast("double").alias(f"{c}_sum"),
             F.avg(x).alias(f"{c}_mean"),
-            F.stddev_samp(x).alias(f"{c}_std"),
+            sample_std(x).alias(f"{c}_std"),
             F.max(x).alias(f"{c}_max"),
             F.min(x).alias(f"{c}_min"),
         ]
