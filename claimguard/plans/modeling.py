@@ -346,13 +346,16 @@ def train_categorical(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler, VectorIndexer
 
     params = training.FINAL
-    f = split_features(spark, root)
-    fitted = preprocessing.fit_preprocessor(f.filter(F.col("split") == "train"), prune="notebook")
+    store = ensure_model(spark, root, train=False)
+    f = spark.read.parquet(f"{store.root}/features")
+    fitted = preprocessing.FittedPreprocessor.load(spark, store.preprocessor)
     prepared = fitted.transform(f, scale=False).cache()
     cats, nums = fitted.categorical, fitted.numeric
-    bins = max([params.max_bins, *[k + 1 for k in fitted.sizes.values()]])
+    # Codes run 0..k (k = missing or unseen), plus one slot for a value the
+    # training rows never showed.
+    bins = max([params.max_bins, *[k + 2 for k in fitted.sizes.values()]])
     assembler_cat = VectorAssembler(inputCols=cats, outputCol="cat_vec")
-    indexer = VectorIndexer(inputCol="cat_vec", outputCol="cat_idx", maxCategories=bins)
+    indexer = VectorIndexer(inputCol="cat_vec", outputCol="cat_idx", maxCategories=bins - 1, handleInvalid="keep")
     full = VectorAssembler(inputCols=["cat_idx", *nums], outputCol="features")
     gbt = training.classifier(training.TreeParams(**{**params.as_dict(), "max_bins": bins}))
     data = training.training_frame(prepared, LABEL, params)
