@@ -22,19 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from claimguard.functions.workers import ship_by_value
 from claimguard.session import shared_dir
 
 
-def _ship_by_value() -> None:
-    """Lets Python workers run this module's kernels without the package
-    installed: cloudpickle sends the module's functions and classes by value."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 @dataclass
 class Tree:
     left: np.ndarray       # child index, -1 at leaves
@@ -218,7 +209,7 @@ def shap_frame(df: DataFrame, ens: Ensemble, feature_cols: list[str], keep: list
     order), ``base_value`` and ``log_odds`` (the model's margin) to the
     ``keep`` columns of every row."""
     spark = df.sparkSession
-    _ship_by_value()
+    ship_by_value(__name__)
     base = ens.base_value()
     fields = [df.schema[c] for c in keep]
     schema = T.StructType([
@@ -247,7 +238,7 @@ def staged_margin_column(df: DataFrame, ens: Ensemble, feature_cols: list[str],
     """Adds ``margins``: log-odds after 1, 2, ... rounds of the ensemble."""
     keep = keep or [c for c in df.columns if c not in set(feature_cols)]
     spark = df.sparkSession
-    _ship_by_value()
+    ship_by_value(__name__)
     schema = T.StructType([*[df.schema[c] for c in keep], T.StructField("margins", T.ArrayType(T.DoubleType()))])
 
     def run(batches):

@@ -28,9 +28,8 @@ def streaming_claims_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_provider_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-provider totals over the newest record of every arriving claim."""
     base = work_dir(spark, "streaming_provider_totals", root)
-    cs.ingest(spark, _stream(spark, root), f"{base}/claims", f"{base}/checkpoint", totals_path=f"{base}/totals")
-    return cs.latest_batch_table(spark, f"{base}/totals").select(
-        "Provider", "claims", "inpatient_claims", "reimbursed", "last_received_at")
+    cs.maintain_provider_totals(spark, _stream(spark, root), f"{base}/deltas", f"{base}/checkpoint")
+    return cs.provider_totals_from_deltas(spark, f"{base}/deltas")
 
 
 def streaming_late_claims(spark: SparkSession, root: str) -> DataFrame:

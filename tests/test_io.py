@@ -86,3 +86,27 @@ def test_stream_ingest_newest_version_wins(spark, tmp_path):
     table, _ = cs.ingest(spark, cs.claim_record_stream(spark, (inp, None), (outp, None)), f"{base}/t", f"{base}/cp")
     rows = cs.clean_latest(table.current(with_versions=False)).collect()
     assert [(r.ClaimID, r.InscClaimAmtReimbursed, r.ClaimDuration) for r in rows] == [("C1", 15.0, 2)]
+
+
+def test_incremental_totals_replace_corrections_across_restarts(spark, tmp_path):
+    inp, outp = str(tmp_path / "in"), str(tmp_path / "out")
+    t0 = dt.datetime(2009, 3, 1)
+    v1 = {"ClaimID": "C1", "Provider": "PRV00001", "ClaimStartDt": "2009-01-01", "ClaimEndDt": "2009-01-02",
+          "InscClaimAmtReimbursed": 10.0, "BeneID": "B1", "received_at": t0}
+    other = {**v1, "ClaimID": "C2", "InscClaimAmtReimbursed": None, "received_at": t0 + dt.timedelta(days=1)}
+    _write_batch(spark, inp, [], RAW_INPATIENT)
+    _write_batch(spark, outp, [v1, v1], RAW_OUTPATIENT)
+    base = str(tmp_path / "job")
+
+    def run():
+        s = cs.claim_record_stream(spark, (inp, None), (outp, None))
+        cs.maintain_provider_totals(spark, s, f"{base}/deltas", f"{base}/cp")
+        return {r.Provider: (r.claims, r.inpatient_claims, r.reimbursed, r.last_received_at)
+                for r in cs.provider_totals_from_deltas(spark, f"{base}/deltas").collect()}
+
+    assert run() == {"PRV00001": (1, 0, 10.0, t0)}
+    late = t0 + dt.timedelta(days=365)
+    _write_batch(spark, outp, [{**v1, "InscClaimAmtReimbursed": 15.0, "received_at": late}, other], RAW_OUTPATIENT)
+    assert run() == {"PRV00001": (2, 0, 15.0, late)}
+    _write_batch(spark, outp, [v1], RAW_OUTPATIENT)
+    assert run() == {"PRV00001": (2, 0, 15.0, late)}
