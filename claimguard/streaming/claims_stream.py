@@ -74,15 +74,15 @@ def provider_totals(latest: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
-           totals_path: str | None = None, available_now: bool = True):
-    """Runs the ingestion query; returns the keyed claims table."""
+           available_now: bool = True, compact_every: int = 50):
+    """Runs the ingestion query; returns the keyed claims table. Every
+    ``compact_every`` micro-batches the table is compacted into a snapshot."""
     table = KeyedClaimsTable(spark, table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
-        if totals_path is not None:
-            current = table.current(with_versions=False)
-            provider_totals(current).write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact()
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -110,3 +110,19 @@ def test_incremental_totals_replace_corrections_across_restarts(spark, tmp_path)
     assert run() == {"PRV00001": (2, 0, 15.0, late)}
     _write_batch(spark, outp, [v1], RAW_OUTPATIENT)
     assert run() == {"PRV00001": (2, 0, 15.0, late)}
+
+
+def test_compaction_keeps_newest_and_version_counts(spark, tmp_path):
+    t = KeyedClaimsTable(spark, str(tmp_path / "claims"))
+    t0, t1, t2 = dt.datetime(2009, 1, 1), dt.datetime(2009, 6, 1), dt.datetime(2010, 1, 1)
+    t.upsert(spark.createDataFrame([("C1", t0, 10.0), ("C2", t0, 5.0)], RECS), "a")
+    t.upsert(spark.createDataFrame([("C1", t1, 12.0)], RECS), "b")
+    before = sorted(map(tuple, t.current().collect()))
+    t.compact()
+    assert sorted(map(tuple, t.current().collect())) == before
+    t.upsert(spark.createDataFrame([("C1", t1, 12.0), ("C2", t2, 6.0), ("C3", t0, 1.0)], RECS), "c")
+    t.upsert(spark.createDataFrame([("C1", t0, 10.0)], RECS), "a")
+    cur = {r.ClaimID: (r.amount, r.versions) for r in t.current().collect()}
+    assert cur == {"C1": (12.0, 2), "C2": (6.0, 2), "C3": (1.0, 1)}
+    t.compact()
+    assert {r.ClaimID: (r.amount, r.versions) for r in t.current().collect()} == cur
