@@ -46,7 +46,7 @@ def combine_claims(inp: DataFrame, outp: DataFrame, disjoint: bool | None = None
 
 def join_beneficiary(claims: DataFrame, bene: DataFrame) -> DataFrame:
     """Inner join to patients on BeneID; claims without a patient vanish."""
-    return claims.join(bene, "BeneID", "inner")
+    return claims.join(bene.select(*CLEAN_BENEFICIARY_COLUMNS), "BeneID", "inner")
 
 
 # Largest label table (providers) broadcast to the claims; a bigger one is
@@ -63,12 +63,16 @@ def merge_claims(inp: DataFrame, outp: DataFrame, bene: DataFrame, labels: DataF
     shuffle join on BeneID at scale.
     """
     claims = combine_claims(inp, outp, disjoint=True)
-    with_patient = join_beneficiary(claims, bene.select(*CLEAN_BENEFICIARY_COLUMNS))
+    return label_claims(join_beneficiary(claims, bene), labels)
+
+
+def label_claims(with_patient: DataFrame, labels: DataFrame) -> DataFrame:
+    """Inner join of claims (with patients) to one row per provider, broadcast
+    when the counted size of the provider table allows."""
     lab = labels.select("Provider", "PotentialFraud")
     if lab.count() <= BROADCAST_LABEL_ROWS:
         lab = F.broadcast(lab)
-    merged = with_patient.join(lab, "Provider", "inner")
-    return merged.select(*MERGED_COLUMNS)
+    return with_patient.join(lab, "Provider", "inner").select(*MERGED_COLUMNS)
 
 
 def attach_label(features: DataFrame, claims: DataFrame, key: str = "Provider", label: str = "PotentialFraud") -> DataFrame:

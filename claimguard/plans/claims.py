@@ -51,20 +51,41 @@ def merged_claims_frame(spark: SparkSession, root: str, labels: DataFrame | None
 MERGE_INPUTS = ["inpatient", "outpatient", "beneficiary", "provider_labels"]
 
 
+def _cached(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
+    """A table written once to the shared folder and read back; the folder is
+    tagged with a signature of the input files, so changed inputs rebuild it."""
+    sig = input_signature(spark, [table_path(root, t) for t in tables])
+    path = work_dir(spark, name, root, sig)
+    if not is_complete(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def claims_with_patients_table(spark: SparkSession, root: str) -> DataFrame:
+    """Clean claims of both kinds joined to their clean patients, cached.
+
+    The claim de-duplication and the patient join run once per input; both
+    the labelled merge and the scoring of unlabelled providers start here.
+    """
+    def build():
+        claims = merging.combine_claims(clean_inpatient_frame(spark, root), clean_outpatient_frame(spark, root),
+                                        disjoint=True)
+        return merging.join_beneficiary(claims, clean_beneficiary_frame(spark, root))
+
+    return _cached(spark, "claims_with_patients", root, MERGE_INPUTS[:3], build)
+
+
 def merged_claims_table(spark: SparkSession, root: str) -> DataFrame:
     """The merged claims, written once to the shared folder and read back.
 
     Every provider-level job fans out from this table into several
     aggregations; reading it (with column pruning) is much cheaper than
-    re-running the claim de-duplication and joins per aggregation. The
-    folder is tagged with a signature of the input files, so a changed
-    input is merged afresh.
+    re-running the claim de-duplication and joins per aggregation.
     """
-    sig = input_signature(spark, [table_path(root, t) for t in MERGE_INPUTS])
-    path = work_dir(spark, "merged_claims_cache", root, sig)
-    if not is_complete(spark, path):
-        merged_claims_frame(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    def build():
+        return merging.label_claims(claims_with_patients_table(spark, root), clean_labels_frame(spark, root))
+
+    return _cached(spark, "merged_claims_cache", root, MERGE_INPUTS, build)
 
 
 def provider_feature_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -22,12 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from claimguard import __version__
 from claimguard.operators import features, merging, metrics, preprocessing, sampling, shap, training
 from claimguard.operators.explain import top_contributors
-from claimguard.plans.claims import (
-    clean_beneficiary_frame,
-    clean_inpatient_frame,
-    clean_outpatient_frame,
-    provider_feature_frame,
-)
+from claimguard.plans.claims import claims_with_patients_table, provider_feature_frame
 from claimguard.plans.quality import valid_scoring_ids
 from claimguard.session import work_dir
 from claimguard.sources.parquet import is_complete, write_table
@@ -297,10 +292,7 @@ def scoring_features(spark: SparkSession, root: str) -> DataFrame:
     the list of valid IDs instead of labels; the cost deviation subtracts
     the mean of the providers the model was trained from."""
     ids = valid_scoring_ids(spark, root).withColumn(LABEL, F.lit(None).cast("int"))
-    claims = merging.merge_claims(
-        clean_inpatient_frame(spark, root), clean_outpatient_frame(spark, root),
-        clean_beneficiary_frame(spark, root), ids,
-    )
+    claims = merging.label_claims(claims_with_patients_table(spark, root), ids)
     train_mean = provider_feature_frame(spark, root).select(
         F.avg("Provider_Insurance_Claim_Reimbursement_Amt")
     ).scalar()
@@ -392,3 +384,18 @@ def scheduled_training_run(spark: SparkSession, root: str) -> DataFrame:
     store = ensure_model(spark, root, training.PACKAGED, prune="script", name="scheduled_model")
     return latest_run(spark, store).select(*RUN_COLUMNS)
 
+
+
+def provider_results_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The served results of the scored providers: probability, the three
+    strongest features with their SHAP values, each feature's own (unscaled)
+    value and description, and the provider's features; written as Parquet."""
+    from claimguard.operators import explain
+    from claimguard.sources.tables import read_raw
+
+    pred = explain_provider_scores(spark, root)
+    raw = features.ratio_features(scoring_features(spark, root))
+    with_values = explain.attach_actual_values(pred, raw)
+    described = explain.describe_top_features(with_values, read_raw(spark, root, "feature_glossary"))
+    table = described.join(raw, KEY, "left")
+    return write_table(table, out or work_dir(spark, "provider_results", root))
