@@ -21,26 +21,28 @@ from claimguard.operators.features import ratio_features
 from claimguard.operators.ordering import with_rank
 from claimguard.schemas import CATEGORICAL_FEATURES
 
-# Feature-pruning presets.
+# Feature-pruning presets: the default drops four weak most-frequent codes; the
+# packaged preset also drops two demographic modes and the first diagnosis code;
+# the low-importance presets drop features that carried little importance.
 PRUNE_PRESETS = {
     "none": [],
-    "notebook": [
+    "default": [
         "ClmAdmitDiagnosisCode_Most_Frequent", "ClmDiagnosisCode_2_Most_Frequent",
         "ClmDiagnosisCode_3_Most_Frequent", "AttendingPhysician_Most_Frequent",
     ],
-    "script": [
+    "packaged": [
         "ClmAdmitDiagnosisCode_Most_Frequent", "ClmDiagnosisCode_2_Most_Frequent",
         "ClmDiagnosisCode_3_Most_Frequent", "AttendingPhysician_Most_Frequent",
         "State_mode", "County_mode", "ClmDiagnosisCode_1_Most_Frequent",
     ],
-    "first_pass": [
+    "low_importance": [
         "State_mode", "County_mode", "OPAnnualReimbursementAmt_mean", "OPAnnualReimbursementAmt_max",
         "perc_allocated_used", "DeductibleAmtPaid_sum",
     ],
-    "second_pass": ["ClmDiagnosisCode_1_Most_Frequent", "ClaimDuration_mean", "ChronicCond_Cancer_mean"],
+    "low_importance_more": ["ClmDiagnosisCode_1_Most_Frequent", "ClaimDuration_mean", "ChronicCond_Cancer_mean"],
 }
-PRUNE_PRESETS["final"] = sorted(set(
-    PRUNE_PRESETS["notebook"] + PRUNE_PRESETS["script"] + PRUNE_PRESETS["first_pass"] + PRUNE_PRESETS["second_pass"]
+PRUNE_PRESETS["all"] = sorted(set(
+    PRUNE_PRESETS["default"] + PRUNE_PRESETS["packaged"] + PRUNE_PRESETS["low_importance"] + PRUNE_PRESETS["low_importance_more"]
     + ["avg_cost_per_claim", "perc_chronic_alz", "prv_avg_claims"]
 ))
 
@@ -231,7 +233,7 @@ class FittedPreprocessor:
         )
 
 
-def fit_preprocessor(train: DataFrame, prune="notebook", categorical=tuple(CATEGORICAL_FEATURES),
+def fit_preprocessor(train: DataFrame, prune="default", categorical=tuple(CATEGORICAL_FEATURES),
                      key: str = "Provider", label: str = "PotentialFraud", add_ratios: bool = True,
                      exclude=("split", "fold")) -> FittedPreprocessor:
     """Fits imputation, encoding and scaling on training providers.

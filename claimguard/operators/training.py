@@ -36,7 +36,8 @@ class TreeParams:
         return asdict(self)
 
 
-# Presets of the original study.
+# Named settings: the tuned default, an unweighted first model, a deeper
+# weighted variant and the packaged job's unweighted depth-6 trees.
 FINAL = TreeParams()
 FIRST_MODEL = TreeParams(rounds=100, max_depth=5, row_sample=0.8, feature_sample=0.8, pos_weight=None)
 THRESHOLD_STUDY = TreeParams(max_depth=6, row_sample=0.8, feature_sample=0.8, pos_weight=10.0)

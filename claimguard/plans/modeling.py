@@ -119,13 +119,13 @@ class ModelStore:
         return f"{self.root}/done"
 
 
-def store_for(spark: SparkSession, root: str, params: training.TreeParams, prune: str = "notebook",
+def store_for(spark: SparkSession, root: str, params: training.TreeParams, prune: str = "default",
               name: str = "fraud_model") -> ModelStore:
     tag = json.dumps({"params": params.as_dict(), "prune": prune, "version": __version__}, sort_keys=True)
     return ModelStore(work_dir(spark, name, root, tag))
 
 
-def prepare(spark: SparkSession, root: str, store: ModelStore, prune: str = "notebook") -> DataFrame:
+def prepare(spark: SparkSession, root: str, store: ModelStore, prune: str = "default") -> DataFrame:
     """Fits the preparation on training providers, saves it, writes and
     returns the prepared labelled providers (with ``split``)."""
     f = write_table(split_features(spark, root), f"{store.root}/features")
@@ -147,7 +147,7 @@ def _feature_cols(prepared: DataFrame) -> list[str]:
 
 
 def ensure_model(spark: SparkSession, root: str, params: training.TreeParams = training.FINAL,
-                 prune: str = "notebook", train: bool = True, name: str = "fraud_model") -> ModelStore:
+                 prune: str = "default", train: bool = True, name: str = "fraud_model") -> ModelStore:
     """Returns a complete model store, preparing and training what is missing.
 
     Each artefact is written once and reused by later calls (and after a
@@ -381,7 +381,7 @@ def scheduled_training_run(spark: SparkSession, root: str) -> DataFrame:
     """The packaged two-task job: prepare features with the script preset,
     then train unweighted depth-6 trees and log the run. Each task reuses a
     complete output of an earlier attempt."""
-    store = ensure_model(spark, root, training.PACKAGED, prune="script", name="scheduled_model")
+    store = ensure_model(spark, root, training.PACKAGED, prune="packaged", name="scheduled_model")
     return latest_run(spark, store).select(*RUN_COLUMNS)
 
 

@@ -83,7 +83,7 @@ def raw_to_results(spark: SparkSession, root: str, base: str | None = None) -> D
         labelled = feats.filter(F.col(label).isNotNull())
         split = sampling.stratified_split(labelled.select(key, label), 0.2, 42).select(key, "split")
         f = labelled.join(split, key)
-        fitted = preprocessing.fit_preprocessor(f.filter(F.col("split") == "train"), prune="notebook")
+        fitted = preprocessing.fit_preprocessor(f.filter(F.col("split") == "train"), prune="default")
         fitted.save(spark, f"{run.folder}/preprocessor")
         return fitted.transform(f)
 
