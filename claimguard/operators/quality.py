@@ -148,6 +148,16 @@ def null_profile(df: DataFrame, table: str | None = None) -> DataFrame:
     return out
 
 
+def _as_text(c, type_name: str):
+    """Value as text: whole doubles as ``36000.0`` at any magnitude below
+    1e15 (Spark's own cast switches to ``3.6E7`` from 1e7 on), other
+    doubles in their shortest round-trip form, integers without decimals."""
+    if type_name in ("double", "float"):
+        whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
+        return F.when(whole, F.concat(c.cast("bigint").cast("string"), F.lit(".0"))).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def codebook(df: DataFrame, n: int = 10) -> DataFrame:
     """Per column, in file order: distinct non-null values and the n smallest
     of them in the column's own order, as text.
@@ -166,7 +176,7 @@ def codebook(df: DataFrame, n: int = 10) -> DataFrame:
             F.lit(pos).alias("position"),
             F.lit(f.name).alias("column_name"),
             (F.col(f.name).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-            F.col(f.name).cast("string").alias("txt"),
+            _as_text(F.col(f.name), f.dataType.typeName()).alias("txt"),
         ))
     cells = df.select(F.inline(F.array(*typed))).filter(F.col("txt").isNotNull())
     distinct = cells.select("position", "column_name", "num", "txt").distinct()

@@ -137,3 +137,12 @@ def test_folds_balanced(spark):
     for cls in (0, 1):
         sizes = [sum(1 for r in rows if r.PotentialFraud == cls and r.fold == f) for f in range(5)]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_codebook_orders_and_formats_values(spark):
+    df = spark.createDataFrame([(36000.0, 1, "b"), (12345678.0, 2, "B"), (-3.0, None, "a"), (0.5, 10, "b")],
+                               "amt double, n int, t string")
+    rows = {r.column_name: r for r in quality.codebook(df).collect()}
+    assert rows["amt"].examples == ["-3.0", "0.5", "36000.0", "12345678.0"]
+    assert rows["n"].examples == ["1", "2", "10"] and rows["n"].distinct_values == 3
+    assert rows["t"].examples == ["B", "a", "b"] and [r.position for r in sorted(rows.values(), key=lambda r: r.position)] == [1, 2, 3]
