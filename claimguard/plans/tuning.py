@@ -1,7 +1,9 @@
 """Hyper-parameter search for the boosted-tree classifier.
 
 Every search fits Spark GBT models on the prepared provider table, several
-fits at a time from a thread pool (Spark runs their jobs concurrently).
+fits at a time from a thread pool (Spark runs their jobs concurrently; on
+small provider tables a fit is mostly scheduling latency, so more fits in
+flight than cores keeps the executors busy).
 Finished trials are appended to a trials table in the shared folder as
 they complete, so a stopped search resumes without repeating work; the
 best settings are then refitted.
@@ -68,7 +70,7 @@ HOLDOUT_GRID = dict(max_depth=[4, 6, 8], learning_rate=[0.01, 0.1], row_sample=[
 
 
 def grid_search_holdout(spark: SparkSession, root: str, grid: dict | None = None, rounds: int = 100,
-                        pos_weight: float = 8.5, parallelism: int = 8) -> DataFrame:
+                        pos_weight: float = 8.5, parallelism: int = 16) -> DataFrame:
     """Hold-out AUC of every grid combination (trial 1.. in nesting order),
     with ``best`` for the first highest; refits the best on all labelled rows."""
     grid = grid or HOLDOUT_GRID
@@ -107,7 +109,7 @@ CV_GRID = dict(rounds=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1,
 
 
 def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k: int = 5,
-                   parallelism: int = 8) -> DataFrame:
+                   parallelism: int = 16) -> DataFrame:
     """Mean five-fold recall of the fraud class (probability > 0.5) per grid
     combination on the training split; refits the best on all training rows."""
     grid = grid or CV_GRID
@@ -171,7 +173,7 @@ def draw_trials(n: int, seed: int = 42, space: dict | None = None) -> list[dict]
 
 
 def budgeted_search(spark: SparkSession, root: str, n_trials: int = 50, timeout: float = 3600.0,
-                    rounds: int = 100, seed: int = 42, parallelism: int = 8) -> DataFrame:
+                    rounds: int = 100, seed: int = 42, parallelism: int = 16) -> DataFrame:
     """Random search for the best hold-out F1 (probability > 0.5), stopping
     at ``n_trials`` or ``timeout`` seconds; resumes from the trials table and
     refits the best settings."""
