@@ -124,13 +124,19 @@ def format_dates(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: iso_text(c) for c in cols if c in df.columns})
 
 
-def clean_inpatient(raw: DataFrame) -> DataFrame:
+def clean_inpatient(raw: DataFrame, observation=None) -> DataFrame:
     """Typed, de-duplicated inpatient claims with claim and stay lengths.
 
     One row per ClaimID (its newest record), without claims lacking a
     provider or an amount. Dates are parsed; other values are kept as given.
+    With an ``Observation``, the number of newest claims and of those
+    dropped are collected while the result is computed, with no extra pass.
     """
-    newest = drop_missing_required(latest_version(raw))
+    newest = latest_version(raw)
+    if observation is not None:
+        missing = F.col("Provider").isNull() | F.col("InscClaimAmtReimbursed").isNull()
+        newest = newest.observe(observation, F.count(F.lit(1)).alias("claims"), F.count_if(missing).alias("dropped"))
+    newest = drop_missing_required(newest)
     dated = parse_dates(newest, ["ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"])
     return claim_durations(dated).select(*CLEAN_INPATIENT_COLUMNS)
 

@@ -105,11 +105,14 @@ def clean_inpatient_claims(spark: SparkSession, root: str, out: str | None = Non
     Logs how many newest claim versions were dropped for lacking a provider
     or an amount.
     """
+    from pyspark.sql import Observation
+
+    seen = Observation("clean_inpatient")
     raw = read_raw(spark, root, "inpatient")
-    written = write_table(cleaning.clean_inpatient(raw), _out(spark, "clean_inpatient", root, out))
-    newest = cleaning.latest_version(raw.select("ClaimID", "received_at", "Provider", "InscClaimAmtReimbursed"))
-    dropped = newest.filter(F.col("Provider").isNull() | F.col("InscClaimAmtReimbursed").isNull()).count()
-    log.info("clean_inpatient: dropped %d claims lacking Provider or InscClaimAmtReimbursed", dropped)
+    written = write_table(cleaning.clean_inpatient(raw, seen), _out(spark, "clean_inpatient", root, out))
+    m = seen.get
+    log.info("clean_inpatient: dropped %d of %d claims lacking Provider or InscClaimAmtReimbursed",
+             m.get("dropped", 0), m.get("claims", 0))
     return written
 
 
