@@ -1,13 +1,14 @@
 """Web archives packed in ZIP files, written and read by Spark jobs.
 
-An archive is a ZIP file with two stored (uncompressed) members: the WARC
-records, and an index with the place of each record. A reader needs only the
+An archive is a ZIP file with two stored members: the WARC records, each
+compressed on its own as usual, and an index with the place of each record. A reader needs only the
 end of the file, its central directory and the index to fetch any record by
 its byte range; nothing is extracted.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import struct
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.cdx"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 ARCHIVE_BYTES = 16 << 20
 # Payloads below this size are always stored, even if equal to another.
 REVISIT_BYTES = 100
@@ -73,7 +74,7 @@ def _record(page: dict, date: str) -> bytes:
         f"WARC-Date: {date}", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha256:{page['digest']}",
         *([f"WARC-Refers-To: <urn:page:{page['refers_to']}>", f"WARC-Profile: {REVISIT_PROFILE}"] if revisit else []),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 1, mtime=0)
 
 
 def _archive(records: list[bytes]) -> bytes:
@@ -122,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def _parsed(record: bytes) -> dict:
-    head, _, block = record.partition(b"\r\n\r\n")
+    head, _, block = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     response = fields["WARC-Type"] == "response"
@@ -163,4 +164,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema=arrow)
 
     files = spark.read.format("binaryFile").load(folder).select("path", "length")
-    return files.repartition("path").mapInArrow(records, SCHEMA)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks).mapInArrow(records, SCHEMA)
