@@ -26,12 +26,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from claimguard.session import shared_dir
 
 SPACE = "▁"  # SentencePiece writes a space so
 CHUNK_CHARS = 1 << 15
+TEXTS_AT_ONCE = 256  # lists of Python numbers are large, so few are held at a time
 State = tuple[int, int]  # start and end of a piece in the text
 
 
@@ -46,6 +47,9 @@ class PieceModel:
         self.ids = {self.lib.id_to_piece(i): i for i in range(n) if not special(i)}
         self.score = {p: self.lib.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        # What each id adds to a decoded text, in bytes.
+        self.spelled = [b"" if self.lib.is_control(i) else bytes([int(self.lib.id_to_piece(i)[3:5], 16)]) if self.lib.is_byte(i)
+                        else self.lib.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
         self._follows: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -202,9 +206,11 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
     shared_dir(docs.sparkSession)
     docs = docs.drop("token_ids")
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series(_model(model_path).lib.encode([t or "" for t in texts], num_threads=1), dtype=object)
+    @F.arrow_udf("array<int>")
+    def whole(texts: pa.Array) -> pa.Array:
+        lib, kind = _model(model_path).lib, pa.list_(pa.int32())
+        parts = (texts[i:i + TEXTS_AT_ONCE].to_pylist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pa.concat_arrays([pa.array([], kind), *(pa.array([lib.encode(t or "") for t in p], kind) for p in parts)])
 
     is_long = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
     long = docs.filter(is_long).withColumn("_key", F.sha2(F.col("text").cast("binary"), 256))
@@ -213,10 +219,13 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
     return docs.filter(~is_long).withColumn("token_ids", whole("text")).unionByName(long.join(coded, "_key").drop("_key"))
 
 
-def decode(token_ids, model_path: str):
+def decode(token_ids: Column, model_path: str) -> Column:
     """The text of an array of ids; an empty text for none."""
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        return pd.Series([_model(model_path).lib.decode([int(i) for i in x]) if x is not None and len(x) else "" for x in ids], dtype=object)
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        spelled = _model(model_path).spelled
+        flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+        return pa.array([b"".join([spelled[i] for i in flat[a:b].tolist()]).decode("utf-8", "replace")[1:]
+                         for a, b in zip([0, *ends], ends)], pa.string())
 
     return text(token_ids)
