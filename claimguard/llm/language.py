@@ -17,6 +17,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from claimguard.llm.text import small_batches
+
 PROFILE_SIZE = 300
 # Documents per language, about, from which its profile is counted.
 SAMPLE_DOCS = 2000
@@ -48,6 +50,7 @@ def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[
     About ``sample_docs`` documents a language are read, chosen by a hash of
     their text; rows with a null text or language are left out.
     """
+    small_batches()
     rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
@@ -76,6 +79,7 @@ def language_of(text: Column, profiles: dict[str, list[int]]) -> Column:
     1, how well the n-grams keep their places. A null text, one without a
     letter, or a call without profiles gives ``und`` and 0. Ties go to the
     language whose name sorts first."""
+    small_batches()
     langs = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(np.array(profiles[k], dtype=np.int64) for k in langs)]))
     place = np.full((len(langs), len(known)), PROFILE_SIZE, dtype=np.int64)
@@ -99,4 +103,4 @@ def language_of(text: Column, profiles: dict[str, list[int]]) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that a filter on the result does not predict again

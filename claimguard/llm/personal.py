@@ -15,6 +15,8 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
+from claimguard.llm.text import small_batches
+
 KINDS = ("email", "ip", "card", "phone", "url_login", "account", "secret")
 SCHEMES = ("http://", "https://", "ftp://")
 ACCOUNT_CUES = ("iban", "account no", "account number", "acct", "passport", "ssn", "kontonummer")
@@ -108,6 +110,7 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
 def personal_spans(text: Column) -> Column:
     """An array of (kind, start, end) for each text; a null or empty text has none."""
 
+    small_batches()
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in spans_of(t)] for t in texts], dtype=object)
@@ -119,6 +122,7 @@ def redacted(text: Column) -> Column:
     """The text with each span of personal data replaced by its kind in
     angle brackets. Overlapping spans become one, named for the first."""
 
+    small_batches()
     @F.pandas_udf("string")
     def hide(texts: pd.Series) -> pd.Series:
         def one(t: str | None) -> str | None:

@@ -28,6 +28,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
+from claimguard.llm.text import small_batches
 from claimguard.session import shared_dir
 
 SPACE = "▁"  # SentencePiece writes a space so
@@ -203,6 +204,7 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
     """Adds ``token_ids``, what the model's library gives for the whole
     ``text``. A null or empty text has none. A ``token_ids`` column already
     there is replaced; all rows and other columns stay as they are."""
+    small_batches()
     shared_dir(docs.sparkSession)
     docs = docs.drop("token_ids")
 
@@ -221,6 +223,7 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
 
 def decode(token_ids: Column, model_path: str) -> Column:
     """The text of an array of ids; an empty text for none."""
+    small_batches()
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         spelled = _model(model_path).spelled

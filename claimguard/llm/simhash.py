@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from claimguard.llm.components import connected_components
+from claimguard.llm.text import small_batches
 from claimguard.session import shared_dir
 
 HASH_SEED = 42
@@ -61,6 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             values = np.array([fingerprint(t, shingle) for t in b.column("text").to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fp"])
 
+    small_batches()
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(per_batch, "doc_id bigint, fp bigint")
 
 

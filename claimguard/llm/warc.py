@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimguard.llm.text import small_batches
+
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 ARCHIVE_BYTES = 16 << 20
 # Payloads below this size are always stored, even if equal to another.
@@ -99,6 +101,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     writer commits the files, so any store it writes to will do and a lost
     task leaves nothing behind. Other columns are ignored.
     """
+    small_batches()
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     seen = rows.filter(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", "digest")
