@@ -1,8 +1,9 @@
 """Document fingerprints that add up: a homomorphic multiset hash.
 
-A text is a multiset of pieces: its paragraphs, cut at sentence ends. Each
-piece is hashed to a wide vector of bits, and the fingerprint is the sum of
-these vectors, each lane modulo 2^32. The sum does not depend on the order of
+A text is a multiset of paragraphs, and a paragraph's vector is the sum over
+its pieces, runs of up to four words that end with a sentence at the latest.
+Each piece is hashed to a wide vector of bits, and the fingerprint is the sum
+of these vectors, each lane modulo 2^32. The sum does not depend on the order of
 the pieces; adding or subtracting a piece's vector inserts or deletes it, and
 equal multisets have equal sums.
 
@@ -16,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 HASHES = 2  # 64 lanes each
+# Up to three words that do not end a sentence, and one more, in one line.
+PIECE = r"(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0D.!?][\x20\x09\x0B-\x0D]+){0,3}[^\x20\x09-\x0D]+"
 _PAIR = 0x0000000100000001  # two lanes of 32 bits in one long
 
 
 def pieces(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"(?<=[.!?\n])[\x20\x09-\x0D]*"), "")
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
 
 
 def lane_sums(piece: Column) -> list[Column]:

@@ -18,7 +18,7 @@ RULES = {
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
     "long_or_short_words": "word_chars < 2 * n_words OR word_chars > 12 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_capitals > word_chars",
 }
 BASE_RULES = ("few_words", "repeated_words")
