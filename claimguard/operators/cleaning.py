@@ -28,13 +28,12 @@ def latest_version(df: DataFrame, key: str = "ClaimID", version: str = "received
     """Keeps, per key, the record with the latest ``version`` value.
 
     Records equal in (key, version) are exact copies, so any of them may be
-    kept. Planned as a hash aggregation with map-side partial aggregation: a
-    key's versions are reduced before the shuffle, so a heavily corrected
-    claim never concentrates its raw rows in one task.
+    kept. The rows are dealt out by key first, so that the aggregation of these
+    wide rows sorts them once and not on both sides of the shuffle.
     """
     others = [c for c in df.columns if c != key]
     newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
-    return df.groupBy(key).agg(newest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in others]).select(
+    return df.repartition(key).groupBy(key).agg(newest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in others]).select(
         *df.columns
     )
 

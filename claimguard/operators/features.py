@@ -149,8 +149,9 @@ _VALUE_KEYS = [
 ]
 
 
-def value_counts(claims: DataFrame, key: str = "Provider") -> DataFrame:
-    """Per (provider, feature, value): the number of claims with that value.
+def value_counts(claims: DataFrame, key: str = "Provider", wanted=None) -> DataFrame:
+    """Per (provider, feature, value): the number of claims with that value,
+    for the features in ``wanted`` (default: all).
 
     Features are the distinct-count and mode columns, the three physician
     roles with missing values filled, and ``AnyPhysician`` (all three filled
@@ -159,6 +160,8 @@ def value_counts(claims: DataFrame, key: str = "Provider") -> DataFrame:
     """
     entries = []
     for name, src, is_int, filler in _VALUE_KEYS:
+        if wanted is not None and name not in wanted:
+            continue
         v = F.col(src) if filler is None else F.coalesce(F.col(src), F.lit(filler))
         entries.append(
             F.struct(
@@ -167,7 +170,7 @@ def value_counts(claims: DataFrame, key: str = "Provider") -> DataFrame:
                 (F.lit(None).cast("string") if is_int else v.cast("string")).alias("sval"),
             )
         )
-    for src in PHYSICIAN_ROLES:
+    for src in PHYSICIAN_ROLES if wanted is None or "AnyPhysician" in wanted else ():
         entries.append(
             F.struct(
                 F.lit("AnyPhysician").alias("feature"),
@@ -193,9 +196,10 @@ def value_summary(counts: DataFrame, key: str = "Provider") -> DataFrame:
     )
 
 
-def value_block(claims: DataFrame, key: str = "Provider") -> DataFrame:
-    """Distinct counts, modes, physicians per role and overall, per provider."""
-    s = value_summary(value_counts(claims, key), key)
+def value_block(claims: DataFrame, key: str = "Provider", wanted=None) -> DataFrame:
+    """Distinct counts, modes, physicians per role and overall, per provider.
+    With ``wanted``, only the columns of these features hold values."""
+    s = value_summary(value_counts(claims, key, wanted), key)
 
     def pick(feature: str, what: Column) -> Column:
         return F.max(F.when(F.col("feature") == feature, what))
@@ -226,15 +230,16 @@ def beneficiary_amounts(claims: DataFrame) -> DataFrame:
     )
 
 
-def patient_block(claims: DataFrame, key: str = "Provider") -> DataFrame:
-    """Distinct patients and claim-weighted means of patient totals.
+def patient_block(claims: DataFrame, key: str = "Provider", all_claims: DataFrame | None = None) -> DataFrame:
+    """Distinct patients and claim-weighted means of patient totals, which run
+    over the patient's rows in ``all_claims`` (default: the keyed ``claims``).
 
     A patient with n claims at a provider weighs n in that provider's means,
     which equals averaging the patient totals over the provider's claims.
     """
     keyed = _keyed(claims, key)
     per_pair = keyed.groupBy(key, "BeneID").agg(F.count(F.lit(1)).alias("n"))
-    totals = beneficiary_amounts(keyed.select("BeneID", "DeductibleAmtPaid", "InscClaimAmtReimbursed",
+    totals = beneficiary_amounts((keyed if all_claims is None else all_claims).select("BeneID", "DeductibleAmtPaid", "InscClaimAmtReimbursed",
                                               "IPAnnualReimbursementAmt", "OPAnnualReimbursementAmt"))
     joined = per_pair.join(totals, "BeneID")
     n = F.col("n").cast("double")
@@ -292,12 +297,13 @@ def ratio_features(features: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- flagship
 
 def provider_features(claims: DataFrame, key: str = "Provider",
-                      mean_reimbursement: float | Column | None = None) -> DataFrame:
+                      mean_reimbursement: float | Column | None = None, all_claims: DataFrame | None = None) -> DataFrame:
     """One row per provider: the label (when the claims carry one) and the
-    provider feature set, from merged claims."""
+    provider feature set, from merged claims. Patient totals run over
+    ``all_claims`` where given."""
     wide = wide_block(claims, key)
     values = value_block(claims, key)
-    patients = patient_block(claims, key)
+    patients = patient_block(claims, key, all_claims)
     joined = wide.join(values, key, "left").join(patients, key, "left")
     if mean_reimbursement is None:
         # Mean over providers, from the wide block alone (whose exchange the main plan reuses).

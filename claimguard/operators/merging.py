@@ -49,37 +49,17 @@ def join_beneficiary(claims: DataFrame, bene: DataFrame) -> DataFrame:
     return claims.join(bene.select(*CLEAN_BENEFICIARY_COLUMNS), "BeneID", "inner")
 
 
-# Largest label table (providers) broadcast to the claims; a bigger one is
-# joined with a shuffle, where adaptive execution splits a hot provider.
-BROADCAST_LABEL_ROWS = 5_000_000
-
-
 def merge_claims(inp: DataFrame, outp: DataFrame, bene: DataFrame, labels: DataFrame) -> DataFrame:
     """All clean claims of both kinds with their patient and provider label.
 
-    Claims whose patient or provider label is unknown are dropped. The label
-    table (one row per provider) is broadcast when its counted size allows,
-    so the claims are never shuffled by provider; the patient join is a
-    shuffle join on BeneID at scale.
+    Claims whose patient or provider label is unknown are dropped. Spark
+    broadcasts the label table (one row per provider) if it is small enough;
+    else adaptive execution splits a hot provider.
     """
     claims = combine_claims(inp, outp, disjoint=True)
     return label_claims(join_beneficiary(claims, bene), labels)
 
 
 def label_claims(with_patient: DataFrame, labels: DataFrame) -> DataFrame:
-    """Inner join of claims (with patients) to one row per provider, broadcast
-    when the counted size of the provider table allows."""
-    lab = labels.select("Provider", "PotentialFraud")
-    if lab.count() <= BROADCAST_LABEL_ROWS:
-        lab = F.broadcast(lab)
-    return with_patient.join(lab, "Provider", "inner").select(*MERGED_COLUMNS)
-
-
-def attach_label(features: DataFrame, claims: DataFrame, key: str = "Provider", label: str = "PotentialFraud") -> DataFrame:
-    """Left-joins the distinct (provider, label) pairs of the claims."""
-    return features.join(claims.select(key, label).distinct(), key, "left")
-
-
-def join_feature_blocks(blocks: list[DataFrame], key: str = "Provider", how: str = "left") -> DataFrame:
-    """Folds per-key tables into one wide table."""
-    return reduce(lambda a, b: a.join(b, key, how), blocks)
+    """Inner join of claims (with patients) to one row per provider."""
+    return with_patient.join(labels.select("Provider", "PotentialFraud"), "Provider", "inner").select(*MERGED_COLUMNS)

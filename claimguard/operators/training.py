@@ -36,11 +36,8 @@ class TreeParams:
         return asdict(self)
 
 
-# Named settings: the tuned default, an unweighted first model, a deeper
-# weighted variant and the packaged job's unweighted depth-6 trees.
+# The tuned default, and the packaged job's unweighted depth-6 trees.
 FINAL = TreeParams()
-FIRST_MODEL = TreeParams(rounds=100, max_depth=5, row_sample=0.8, feature_sample=0.8, pos_weight=None)
-THRESHOLD_STUDY = TreeParams(max_depth=6, row_sample=0.8, feature_sample=0.8, pos_weight=10.0)
 PACKAGED = TreeParams(rounds=100, max_depth=6, learning_rate=0.1, row_sample=1.0, feature_sample=1.0, pos_weight=None)
 
 
@@ -73,23 +70,28 @@ def assemble_features(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error")
 
 
-# Provider rows per partition when fitting: boosting runs several small jobs
-# per round, so fewer, fuller partitions cut the per-round task overhead.
-ROWS_PER_PARTITION = 200_000
+# Row sampling depends on the place of each row, so training rows always lie
+# in this many partitions, by provider.
+PARTITIONS = 8
 
 
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about ``rows_per_partition`` rows per partition."""
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+def in_fixed_order(df: DataFrame, key: str = "Provider") -> DataFrame:
+    """The same rows at the same places, however ``df`` is laid out."""
+    return df.repartition(PARTITIONS, key).sortWithinPartitions(key)
+
+
+def fit_classifier(ordered: DataFrame, feature_cols: list[str], params: TreeParams = FINAL,
+                   label: str = "PotentialFraud") -> PipelineModel:
+    """Fits assembler and boosted trees on rows from ``in_fixed_order``."""
+    return Pipeline(stages=[assemble_features(feature_cols), classifier(params)]).fit(training_frame(ordered, label, params))
 
 
 def train_classifier(df: DataFrame, feature_cols: list[str], params: TreeParams = FINAL,
-                     label: str = "PotentialFraud") -> PipelineModel:
+                     label: str = "PotentialFraud", key: str = "Provider") -> PipelineModel:
     """Fits assembler and boosted trees on ``df`` (already the training rows)."""
-    data = sized(training_frame(df, label, params)).cache()
+    data = in_fixed_order(df, key).cache()
     try:
-        return Pipeline(stages=[assemble_features(feature_cols), classifier(params)]).fit(data)
+        return fit_classifier(data, feature_cols, params, label)
     finally:
         data.unpersist()
 
@@ -103,13 +105,3 @@ def predict_probability(model: PipelineModel, df: DataFrame, out: str = "Fraud_P
     scored = model.transform(df)
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*df.columns, prob.alias(out)).withColumn(f"{out}_Percent", F.col(out) * 100)
-
-
-def staged_log_odds(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``margins``: the log-odds after each boosting round (an array,
-    one entry per round), computed by a vectorised pass over the trees."""
-    from claimguard.operators.shap import ensemble_from_model, staged_margin_column
-
-    ens = ensemble_from_model(df.sparkSession, gbt_stage(model))
-    cols = model.stages[0].getInputCols()
-    return staged_margin_column(df, ens, cols)

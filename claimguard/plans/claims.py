@@ -51,11 +51,15 @@ def merged_claims_frame(spark: SparkSession, root: str, labels: DataFrame | None
 MERGE_INPUTS = ["inpatient", "outpatient", "beneficiary", "provider_labels"]
 
 
-def _cached(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
-    """A table written once to the shared folder and read back; the folder is
-    tagged with a signature of the input files, so changed inputs rebuild it."""
-    sig = input_signature(spark, [table_path(root, t) for t in tables])
-    path = work_dir(spark, name, root, sig)
+def input_dir(spark: SparkSession, name: str, root: str, tables: list[str], *settings: str) -> str:
+    """A folder for one job over the present files of ``tables``: changed
+    inputs get another one, so nothing kept from older data is used again."""
+    return work_dir(spark, name, root, input_signature(spark, [table_path(root, t) for t in tables]), *settings)
+
+
+def cached_table(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
+    """A table written once for its inputs to the shared folder and read back."""
+    path = input_dir(spark, name, root, tables)
     if not is_complete(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -72,7 +76,7 @@ def claims_with_patients_table(spark: SparkSession, root: str) -> DataFrame:
                                         disjoint=True)
         return merging.join_beneficiary(claims, clean_beneficiary_frame(spark, root))
 
-    return _cached(spark, "claims_with_patients", root, MERGE_INPUTS[:3], build)
+    return cached_table(spark, "claims_with_patients", root, MERGE_INPUTS[:3], build)
 
 
 def merged_claims_table(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +89,7 @@ def merged_claims_table(spark: SparkSession, root: str) -> DataFrame:
     def build():
         return merging.label_claims(claims_with_patients_table(spark, root), clean_labels_frame(spark, root))
 
-    return _cached(spark, "merged_claims_cache", root, MERGE_INPUTS, build)
+    return cached_table(spark, "merged_claims_cache", root, MERGE_INPUTS, build)
 
 
 def provider_feature_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +145,7 @@ def merge_claims(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def combine_claims(spark: SparkSession, root: str) -> DataFrame:
     """Both clean claim kinds in one table, matched on every shared column."""
-    return merging.combine_claims(clean_inpatient_frame(spark, root), clean_outpatient_frame(spark, root))
+    return merging.combine_claims(clean_inpatient_frame(spark, root), clean_outpatient_frame(spark, root), disjoint=True)
 
 
 def provider_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -179,42 +183,43 @@ def provider_diagnosis_counts(spark: SparkSession, root: str) -> DataFrame:
     return m.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(*features.code_count_aggs())
 
 
-def _value_block(spark: SparkSession, root: str) -> DataFrame:
-    return features.value_block(merged_claims_table(spark, root))
+def _value_block(spark: SparkSession, root: str, wanted: list[str]) -> DataFrame:
+    # The filled physician role has a value on every claim, so no provider drops out.
+    return features.value_block(merged_claims_table(spark, root), wanted={*wanted, f"{features.PHYSICIAN_ROLES[0]}_filled"})
 
 
 def provider_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct diagnosis, procedure, physician and gender values per provider."""
-    return _value_block(spark, root).select("Provider", *[f"{c}_nunique" for c in features.DISTINCT_COUNT_COLUMNS])
+    return _value_block(spark, root, features.DISTINCT_COUNT_COLUMNS).select("Provider", *[f"{c}_nunique" for c in features.DISTINCT_COUNT_COLUMNS])
 
 
 def provider_demographic_modes(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent patient race, state and county per provider."""
-    return _value_block(spark, root).select("Provider", *[f"{c}_mode" for c in features.DEMOGRAPHIC_COLUMNS])
+    return _value_block(spark, root, features.DEMOGRAPHIC_COLUMNS).select("Provider", *[f"{c}_mode" for c in features.DEMOGRAPHIC_COLUMNS])
 
 
 def provider_top_codes(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent admit and first three diagnosis codes per provider."""
-    return _value_block(spark, root).select(
+    return _value_block(spark, root, features.CODE_COUNT_COLUMNS).select(
         "Provider", *[f"{c}_Most_Frequent" for c in features.CODE_COUNT_COLUMNS]
     )
 
 
 def provider_top_physicians(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent physician per role, a missing physician counting as '0'."""
-    return _value_block(spark, root).select(
+    return _value_block(spark, root, [f"{c}_filled" for c in features.PHYSICIAN_ROLES]).select(
         "Provider", *[f"{c}_Most_Frequent" for c in features.PHYSICIAN_ROLES]
     )
 
 
 def provider_physicians_by_role(spark: SparkSession, root: str) -> DataFrame:
     """Distinct physicians per role, a missing physician counting as '0'."""
-    return _value_block(spark, root).select("Provider", *[f"{c}_Count" for c in features.PHYSICIAN_ROLES])
+    return _value_block(spark, root, [f"{c}_filled" for c in features.PHYSICIAN_ROLES]).select("Provider", *[f"{c}_Count" for c in features.PHYSICIAN_ROLES])
 
 
 def provider_physician_count(spark: SparkSession, root: str) -> DataFrame:
     """Distinct physicians over all roles, a missing physician counting as '0'."""
-    return _value_block(spark, root).select("Provider", "Prv_Physician_Count")
+    return _value_block(spark, root, ["AnyPhysician"]).select("Provider", "Prv_Physician_Count")
 
 
 def beneficiary_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +291,7 @@ def pooled_latest_claims(spark: SparkSession, root: str, cols: list[str]) -> Dat
     return inp.unionByName(outp)
 
 
-def approx_patients_per_provider(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_patients_per_provider(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct patients (HyperLogLog++, mergeable across
     partitions, so a provider with a huge share of claims is summarised by
     many tasks) and the exact claim count per provider."""

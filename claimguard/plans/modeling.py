@@ -1,7 +1,7 @@
 """Jobs from provider features to a trained, evaluated and explained model.
 
 The trained model lives in a model store: a folder under the session's
-shared folder keyed by the data folder and the settings. It holds the
+shared folder keyed by the settings and the input files. It holds the
 prepared features, the fitted preparation state, the model, the hold-out
 predictions and the run table. Jobs that need the model load it when the
 store is complete and train it otherwise, so a stopped job resumes and
@@ -17,19 +17,19 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from claimguard import __version__
 from claimguard.operators import features, merging, metrics, preprocessing, sampling, shap, training
 from claimguard.operators.explain import top_contributors
-from claimguard.plans.claims import claims_with_patients_table, provider_feature_frame
+from claimguard.plans.claims import MERGE_INPUTS, cached_table, claims_with_patients_table, input_dir, provider_feature_frame
 from claimguard.plans.quality import valid_scoring_ids
-from claimguard.session import work_dir
 from claimguard.sources.parquet import is_complete, write_table
 
 log = logging.getLogger(__name__)
 
 KEY, LABEL = "Provider", "PotentialFraud"
+SCORING_INPUTS = [*MERGE_INPUTS, "scoring_providers"]
 SEED = 42
 
 
@@ -77,7 +77,7 @@ def encode_categoricals(spark: SparkSession, root: str, out: str | None = None)
     f = split_features(spark, root)
     cats = list(preprocessing.CATEGORICAL_FEATURES)
     vocab = preprocessing.fit_vocabularies(f.filter(F.col("split") == "train"), cats, KEY)
-    folder = out or work_dir(spark, "vocabularies", root)
+    folder = out or input_dir(spark, "vocabularies", root, MERGE_INPUTS)
     vocab = write_table(vocab, f"{folder}/vocab")
     counted = {r.feature: r.n for r in vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = {c: int(counted.get(c, 0)) for c in cats}
@@ -110,10 +110,6 @@ class ModelStore:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
-    @property
-    def trees(self) -> str:
-        return f"{self.root}/trees"
-
     @property
     def done(self) -> str:
         return f"{self.root}/done"
@@ -122,7 +118,7 @@ class ModelStore:
 def store_for(spark: SparkSession, root: str, params: training.TreeParams, prune: str = "default",
               name: str = "fraud_model") -> ModelStore:
     tag = json.dumps({"params": params.as_dict(), "prune": prune, "version": __version__}, sort_keys=True)
-    return ModelStore(work_dir(spark, name, root, tag))
+    return ModelStore(input_dir(spark, name, root, MERGE_INPUTS, tag))
 
 
 def prepare(spark: SparkSession, root: str, store: ModelStore, prune: str = "default") -> DataFrame:
@@ -237,7 +233,7 @@ def predict_probability(spark: SparkSession, root: str) -> DataFrame:
 
 def _ensemble(spark: SparkSession, store: ModelStore) -> tuple[shap.Ensemble, list[str]]:
     model = PipelineModel.load(store.model)
-    ens = shap.ensemble_from_model(spark, training.gbt_stage(model), store.trees)
+    ens = shap.ensemble_from_model(spark, training.gbt_stage(model))
     return ens, model.stages[0].getInputCols()
 
 
@@ -287,16 +283,21 @@ def grouped_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
 
 # ------------------------------------------------------ scoring new rows
 
+def scoring_frame(with_patients: DataFrame, ids: DataFrame, mean: Column) -> DataFrame:
+    """Provider features of the providers in ``ids`` from claims with patients.
+
+    Patient totals run over all claims of a patient and the cost deviation
+    subtracts a given ``mean``, so a provider's row is the same whichever
+    others are scored with it."""
+    listed = merging.label_claims(with_patients, ids.withColumn(LABEL, F.lit(None).cast("int"))).drop(LABEL)
+    return features.provider_features(listed, mean_reimbursement=mean, all_claims=with_patients)
+
+
 def scoring_features(spark: SparkSession, root: str) -> DataFrame:
-    """Provider features of the providers to score: merged claims joined to
-    the list of valid IDs instead of labels; the cost deviation subtracts
-    the mean of the providers the model was trained from."""
-    ids = valid_scoring_ids(spark, root).withColumn(LABEL, F.lit(None).cast("int"))
-    claims = merging.label_claims(claims_with_patients_table(spark, root), ids)
-    train_mean = provider_feature_frame(spark, root).select(
-        F.avg("Provider_Insurance_Claim_Reimbursement_Amt")
-    ).scalar()
-    return features.provider_features(claims.drop(LABEL), mean_reimbursement=train_mean)
+    """Features of the listed providers with claims, written once."""
+    mean = provider_feature_frame(spark, root).select(F.avg("Provider_Insurance_Claim_Reimbursement_Amt")).scalar()
+    return cached_table(spark, "scoring_features", root, SCORING_INPUTS, lambda: scoring_frame(
+        claims_with_patients_table(spark, root), valid_scoring_ids(spark, root), mean))
 
 
 def score_unlabelled_providers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -310,7 +311,7 @@ def score_unlabelled_providers(spark: SparkSession, root: str, out: str | None =
         KEY, "Fraud_Probability", "Fraud_Probability_Percent",
         (F.col("Fraud_Probability") > 0.05).cast("int").alias("predicted"),
     )
-    folder = out or work_dir(spark, "scored_providers", root)
+    folder = out or input_dir(spark, "scored_providers", root, SCORING_INPUTS)
     written = write_table(scored, folder)
     missing = valid_scoring_ids(spark, root).join(written, KEY, "left_anti")
     write_table(missing, f"{folder}_without_claims")
@@ -327,7 +328,7 @@ def explain_provider_scores(spark: SparkSession, root: str, out: str | None = No
     s = shap.shap_frame(prepared, ens, cols, [KEY])
     s = s.withColumn("Fraud_Probability", 1 / (1 + F.exp(-F.col("log_odds"))))
     top = top_contributors(s, cols, "shap", KEY, k=3, prob="Fraud_Probability")
-    folder = out or work_dir(spark, "explained_providers", root)
+    folder = out or input_dir(spark, "explained_providers", root, SCORING_INPUTS)
     return write_table(top, folder)
 
 
@@ -398,4 +399,4 @@ def provider_results_table(spark: SparkSession, root: str, out: str | None = Non
     with_values = explain.attach_actual_values(pred, raw)
     described = explain.describe_top_features(with_values, read_raw(spark, root, "feature_glossary"))
     table = described.join(raw, KEY, "left")
-    return write_table(table, out or work_dir(spark, "provider_results", root))
+    return write_table(table, out or input_dir(spark, "provider_results", root, [*SCORING_INPUTS, "feature_glossary"]))

@@ -8,10 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import cleaning, explain, features, merging, preprocessing, quality, sampling, shap, training
-from claimguard.plans.claims import clean_outpatient_frame
-from claimguard.plans.modeling import RUN_COLUMNS, evaluate_run
+from claimguard.plans.claims import clean_outpatient_frame, input_dir
+from claimguard.plans.modeling import RUN_COLUMNS, SCORING_INPUTS, evaluate_run, scoring_frame
 from claimguard.schemas import DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
-from claimguard.session import work_dir
 from claimguard.sources.csv import csv_sink, read_csv_text
 from claimguard.sources.parquet import is_complete, path_exists
 from claimguard.sources.tables import read_raw
@@ -19,7 +18,7 @@ from claimguard.sources.tables import read_raw
 
 def export_clean_claims_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes clean outpatient claims as headed CSV parts and reads them back as text."""
-    folder = out or work_dir(spark, "clean_outpatient_csv", root)
+    folder = out or input_dir(spark, "clean_outpatient_csv", root, ["outpatient"])
     csv_sink(clean_outpatient_frame(spark, root), folder, "csv")
     return read_csv_text(spark, folder)
 
@@ -31,6 +30,9 @@ STAGES = [
 ]
 
 
+INPUTS = [*SCORING_INPUTS, "diagnosis_catalog", "procedure_catalog", "feature_glossary"]
+
+
 class Run:
     """One run's folder: every stage writes ``<run>/<stage>``; a stage whose
     folder is committed is skipped when the run is resumed."""
@@ -64,7 +66,7 @@ def _current_run(spark: SparkSession, base: str) -> str:
 def raw_to_results(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Runs every stage from raw tables to the results table and code report;
     one row per stage with the row count of its written table."""
-    base = base or work_dir(spark, "raw_to_results", root)
+    base = base or input_dir(spark, "raw_to_results", root, INPUTS)
     if path_exists(spark, f"{base}/current"):
         last = spark.read.parquet(f"{base}/current").first()
         if last is not None and is_complete(spark, f"{base}/run={last.run_id}/summary"):
@@ -104,31 +106,32 @@ def raw_to_results(spark: SparkSession, root: str, base: str | None = None) -> D
 
     def scoring_features():
         ids = quality.validate_provider_ids(read_raw(spark, root, "scoring_providers"))
-        ids = ids.filter("valid").select(F.col("trimmed").alias(key)).distinct().withColumn(label, F.lit(None).cast("int"))
-        claims = merging.merge_claims(inp, outp, bene, ids).drop(label)
+        ids = ids.filter("valid").select(F.col("trimmed").alias(key)).distinct()
+        with_patients = merging.join_beneficiary(merging.combine_claims(inp, outp, disjoint=True), bene)
         mean = feats.select(F.avg("Provider_Insurance_Claim_Reimbursement_Amt")).scalar()
-        return features.provider_features(claims, mean_reimbursement=mean)
+        return scoring_frame(with_patients, ids, mean)
+
+    scoring = run.stage("scoring_features", scoring_features)
 
     def score():
-        scored = training.predict_probability(model, fitted.transform(scoring_features()))
+        scored = training.predict_probability(model, fitted.transform(scoring))
         return scored.select(key, "Fraud_Probability", "Fraud_Probability_Percent",
                              (F.col("Fraud_Probability") > 0.05).cast("int").alias("predicted"))
 
     run.stage("score_unlabelled_providers", score)
 
     def explain_scores():
-        ens = shap.ensemble_from_model(spark, training.gbt_stage(model), f"{run.folder}/trees")
-        s = shap.shap_frame(fitted.transform(scoring_features()), ens, cols, [key])
+        ens = shap.ensemble_from_model(spark, training.gbt_stage(model))
+        s = shap.shap_frame(fitted.transform(scoring), ens, cols, [key])
         s = s.withColumn("Fraud_Probability", 1 / (1 + F.exp(-F.col("log_odds"))))
         return explain.top_contributors(s, cols, "shap", key, 3)
 
     predictions = run.stage("explain_provider_scores", explain_scores)
 
     def results():
-        raw = scoring_features()
-        with_values = explain.attach_actual_values(predictions, features.ratio_features(raw))
+        with_values = explain.attach_actual_values(predictions, features.ratio_features(scoring))
         described = explain.describe_top_features(with_values, read_raw(spark, root, "feature_glossary"))
-        return described.join(raw.drop("Fraud_Probability"), key, "left")
+        return described.join(scoring, key, "left")
 
     run.stage("provider_results_table", results)
     run.stage("code_validation_report", lambda: quality.code_validation_report(

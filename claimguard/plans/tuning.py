@@ -20,22 +20,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import metrics, training
+from claimguard.plans.claims import MERGE_INPUTS, input_dir
 from claimguard.plans.modeling import KEY, LABEL, ensure_model, stratified_folds
-from claimguard.session import work_dir
-from claimguard.sources.parquet import path_exists
+from claimguard.sources.parquet import is_complete, path_exists
 
-ROWS_PER_PARTITION = 200_000
-
-
-def _sized(df: DataFrame) -> DataFrame:
-    """Repartitions a provider table to about ROWS_PER_PARTITION rows per partition."""
-    n = df.count()
-    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION))).cache()
+def _ordered(df: DataFrame) -> DataFrame:
+    """Rows as the classifier wants them, held in memory for many fits."""
+    return training.in_fixed_order(df).cache()
 
 
 def _fit_score(train: DataFrame, valid: DataFrame, cols: list[str], p: training.TreeParams, metric: str,
                threshold: float = 0.5) -> float | None:
-    model = training.train_classifier(train, cols, p, LABEL)
+    model = training.fit_classifier(train, cols, p, LABEL)
     scored = training.predict_probability(model, valid).select(
         F.col(LABEL).alias("label"), F.col("Fraud_Probability").alias("score"))
     if metric == "auc":
@@ -77,9 +73,9 @@ def grid_search_holdout(spark: SparkSession, root: str, grid: dict | None = None
     store = ensure_model(spark, root, train=False)
     prepared = spark.read.parquet(store.prepared)
     cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
-    train, test = _sized(prepared.filter(F.col("split") == "train")), _sized(prepared.filter(F.col("split") == "test"))
+    train, test = _ordered(prepared.filter(F.col("split") == "train")), _ordered(prepared.filter(F.col("split") == "test"))
     combos = list(itertools.product(grid["max_depth"], grid["learning_rate"], grid["row_sample"], grid["feature_sample"]))
-    path = work_dir(spark, "grid_search_holdout", root, json.dumps(grid, sort_keys=True), str(rounds))
+    path = input_dir(spark, "grid_search_holdout", root, MERGE_INPUTS, json.dumps(grid, sort_keys=True), str(rounds))
     schema = "trial int, max_depth int, learning_rate double, row_sample double, feature_sample double, auc double"
     done_df = _finished(spark, f"{path}/trials")
     done = {r.trial for r in done_df.select("trial").collect()} if done_df is not None else set()
@@ -94,6 +90,8 @@ def grid_search_holdout(spark: SparkSession, root: str, grid: dict | None = None
     todo = [(i, c) for i, c in enumerate(combos, start=1) if i not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
+    for held in (train, test):
+        held.unpersist()
     trials = _finished(spark, f"{path}/trials")
     result = _best_flag(trials, "trial", "auc").orderBy("trial")
     best = result.filter("best").first()
@@ -120,12 +118,12 @@ def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k:
     train = prepared.filter(F.col("split") == "train").join(folds, KEY).cache()
     combos = list(itertools.product(grid["rounds"], grid["max_depth"], grid["learning_rate"],
                                     grid["row_sample"], grid["feature_sample"]))
-    path = work_dir(spark, "grid_search_cv", root, json.dumps(grid, sort_keys=True), str(k))
+    path = input_dir(spark, "grid_search_cv", root, MERGE_INPUTS, json.dumps(grid, sort_keys=True), str(k))
     schema = ("combo int, fold int, rounds int, max_depth int, learning_rate double, row_sample double, "
               "feature_sample double, recall double")
     done_df = _finished(spark, f"{path}/fold_trials")
     done = {(r.combo, r.fold) for r in done_df.select("combo", "fold").collect()} if done_df is not None else set()
-    parts = {f: (_sized(train.filter(F.col("fold") != f)), _sized(train.filter(F.col("fold") == f))) for f in range(k)}
+    parts = {f: (_ordered(train.filter(F.col("fold") != f)), _ordered(train.filter(F.col("fold") == f))) for f in range(k)}
 
     def run(task):
         ci, (rounds, d, lr, rs, fs), f = task
@@ -138,6 +136,8 @@ def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k:
     todo = [(ci, c, f) for ci, c in enumerate(combos, start=1) for f in range(k) if (ci, f) not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
+    for held in (train, *(df for pair in parts.values() for df in pair)):
+        held.unpersist()
     per_fold = _finished(spark, f"{path}/fold_trials")
     combos_df = per_fold.groupBy("combo", "rounds", "max_depth", "learning_rate", "row_sample", "feature_sample").agg(
         F.avg("recall").alias("mean_recall"))
@@ -180,13 +180,16 @@ def budgeted_search(spark: SparkSession, root: str, n_trials: int = 50, timeout:
     store = ensure_model(spark, root, train=False)
     prepared = spark.read.parquet(store.prepared)
     cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
-    train, test = _sized(prepared.filter(F.col("split") == "train")), _sized(prepared.filter(F.col("split") == "test"))
-    path = work_dir(spark, "budgeted_search", root, str(seed), str(rounds))
+    train, test = _ordered(prepared.filter(F.col("split") == "train")), _ordered(prepared.filter(F.col("split") == "test"))
+    path = input_dir(spark, "budgeted_search", root, MERGE_INPUTS, str(seed), str(rounds))
     schema = ("trial int, max_depth int, learning_rate double, row_sample double, feature_sample double, "
               "pos_weight double, f1 double")
     done_df = _finished(spark, f"{path}/trials")
     done = {r.trial for r in done_df.select("trial").collect()} if done_df is not None else set()
-    deadline = time.time() + timeout
+    began = f"{path}/began"  # the limit counts from the first start, however often the search is resumed
+    if not is_complete(spark, began):
+        spark.createDataFrame([(time.time(),)], "at double").write.mode("overwrite").parquet(began)
+    deadline = spark.read.parquet(began).first().at + timeout
 
     def run(t):
         if time.time() > deadline:
@@ -199,6 +202,8 @@ def budgeted_search(spark: SparkSession, root: str, n_trials: int = 50, timeout:
     todo = [t for t in draw_trials(n_trials, seed) if t["trial"] not in done]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
+    for held in (train, test):
+        held.unpersist()
     trials = _finished(spark, f"{path}/trials")
     result = _best_flag(trials, "trial", "f1").orderBy("trial")
     best = result.filter("best").first()

@@ -8,6 +8,8 @@ missing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from claimguard.functions.dates import parse_iso_date
@@ -15,9 +17,13 @@ from claimguard.functions.dates import parse_iso_date
 MISSING_TOKENS = ("", "NA")
 
 
+# Quotes are doubled inside quoted fields, and a quoted field may hold line
+# breaks; spaces around a text belong to it.
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _read_text(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    df = (spark.read.option("header", True).option("encoding", encoding).option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    df = spark.read.options(**DIALECT, multiLine=True, encoding=encoding, mode="PERMISSIVE").csv(path)
     return df.toDF(*[c.strip() for c in df.columns])
 
 
@@ -50,7 +56,7 @@ def csv_typed_scan(spark: SparkSession, path: str | list[str], types: dict[str,
 
 def csv_inferred_scan(spark: SparkSession, path: str | list[str], assume_missing: bool = False) -> DataFrame:
     """Reads CSV files inferring types; ``assume_missing`` widens integers to double."""
-    df = spark.read.option("header", True).option("inferSchema", True).option("nullValue", "NA").csv(path)
+    df = spark.read.options(**DIALECT, multiLine=True, inferSchema=True, nullValue="NA").csv(path)
     if assume_missing:
         df = df.select([F.col(f.name).cast("double").alias(f.name)
                         if isinstance(f.dataType, (T.IntegerType, T.LongType)) else F.col(f.name)
@@ -58,16 +64,30 @@ def csv_inferred_scan(spark: SparkSession, path: str | list[str], assume_missing
     return df
 
 
-def csv_multifile_scan(spark: SparkSession, paths: list[str], types: dict | None = None, dates=()) -> DataFrame:
-    """Stacks CSV part files by column name; empty files are harmless and no
-    match at all is an error."""
-    frames = [csv_typed_scan(spark, p, types or {}, dates) for p in paths]
-    if not frames:
-        raise FileNotFoundError("no CSV files given")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The non-empty files of a folder, by their header line."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, list[str]] = {}
+    for status in store.globStatus(jvm.org.apache.hadoop.fs.Path(path, "*.csv")):
+        if status.getLen():
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(store.open(status.getPath()), "UTF-8"))
+            found.setdefault(lines.readLine(), []).append(status.getPath().toString())
+            lines.close()
+    return found
+
+
+def csv_multifile_scan(spark: SparkSession, folder: str, types: dict | None = None, dates=()) -> DataFrame:
+    """Reads the CSV part files of a folder, matching columns by name.
+
+    Spark applies one header to all files of a read, so files are read
+    together by header. Empty files are skipped; no file at all is an error."""
+    groups = _files_by_header(spark, folder)
+    if not groups:
+        raise FileNotFoundError(f"no CSV files with a header in {folder}")
+    frames = [csv_typed_scan(spark, groups[h], types or {}, dates) for h in sorted(groups)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def code_catalog_scan(spark: SparkSession, path: str, code_col: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -88,7 +108,7 @@ def json_dictionary_scan(spark: SparkSession, path: str) -> DataFrame:
 SINK_FORMATS = ("csv", "parquet")
 
 
-def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
+def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite", encoding: str = "UTF-8") -> None:
     """Writes one headed CSV file per partition (every part has a header).
 
     Dates are written as ``yyyy-MM-dd`` and timestamps as ISO-8601 UTC with
@@ -99,9 +119,8 @@ def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite"
     if fmt == "parquet":
         df.write.mode(mode).parquet(path)
         return
-    (df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd")
+    (df.write.mode(mode).options(**DIALECT, encoding=encoding, quoteAll=True).option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(path))
 
 
@@ -112,5 +131,4 @@ def csv_single_file_sink(df: DataFrame, path: str, mode: str = "overwrite") -> N
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Reads headed CSV part files with every column as text."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return spark.read.options(**DIALECT, multiLine=True).csv(path)

@@ -7,9 +7,8 @@ after a restart:
 
 * ``ingest`` upserts every micro-batch into a keyed claims table (newest
   record per ClaimID wins, see ``KeyedClaimsTable``);
-* ``maintain_provider_totals`` keeps the newest counted version of every
-  claim in the state store and writes per-provider deltas (retract the
-  replaced version, add the new one) for each micro-batch;
+* ``maintain_provider_totals`` keeps the newest record of every claim in
+  such a table and the totals per provider over these records;
 * ``arrival_monitor`` keeps per-arrival-day counts in Spark's checkpointed
   state store and rewrites the (small) day table after each batch.
 
@@ -22,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.functions.dates import parse_iso_date
-from claimguard.functions.workers import ship_by_value
+from claimguard.operators.cleaning import latest_version
 from claimguard.operators.upsert import KeyedClaimsTable
 from claimguard.schemas import RAW_INPATIENT, RAW_OUTPATIENT, struct_of
 
 STREAM_COLUMNS = ["kind", "ClaimID", "Provider", "BeneID", "ClaimStartDt", "ClaimEndDt",
                   "InscClaimAmtReimbursed", "DeductibleAmtPaid", "received_at"]
+CLEAN_COLUMNS = [*STREAM_COLUMNS[:6], "ClaimDuration", *STREAM_COLUMNS[6:]]
 
 
 def claim_record_stream(spark: SparkSession, inpatient: tuple[str, str | None], outpatient: tuple[str, str | None],
@@ -49,13 +49,9 @@ def claim_record_stream(spark: SparkSession, inpatient: tuple[str, str | None],
     return src(inpatient, RAW_INPATIENT, "in").unionByName(src(outpatient, RAW_OUTPATIENT, "out"))
 
 
-def clean_latest(latest: DataFrame) -> DataFrame:
-    """Cleans newest records: dates parsed, claim length added, inpatient
-    claims lacking a provider or an amount left out."""
-    kept = latest.filter(
-        (F.col("kind") == "out") | (F.col("Provider").isNotNull() & F.col("InscClaimAmtReimbursed").isNotNull())
-    )
-    dated = kept.withColumns({"ClaimStartDt": parse_iso_date("ClaimStartDt"), "ClaimEndDt": parse_iso_date("ClaimEndDt")})
+def clean_records(records: DataFrame) -> DataFrame:
+    """Records with dates parsed and the claim length added."""
+    dated = records.withColumns({"ClaimStartDt": parse_iso_date("ClaimStartDt"), "ClaimEndDt": parse_iso_date("ClaimEndDt")})
     return dated.select(
         "kind", "ClaimID", "Provider", "BeneID", "ClaimStartDt", "ClaimEndDt",
         F.datediff("ClaimEndDt", "ClaimStartDt").alias("ClaimDuration"),
@@ -63,6 +59,13 @@ def clean_latest(latest: DataFrame) -> DataFrame:
     )
 
 
+def usable_claims(latest: DataFrame) -> DataFrame:
+    """Newest records without inpatient claims that lack a provider or an
+    amount. Only the newest record decides, so they stay in the table."""
+    return latest.select(*CLEAN_COLUMNS).filter(
+        (F.col("kind") == "out") | (F.col("Provider").isNotNull() & F.col("InscClaimAmtReimbursed").isNotNull()))
+
+
 def provider_totals(latest: DataFrame) -> DataFrame:
     """Claims, inpatient claims, reimbursement and last arrival per provider."""
     return latest.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(
@@ -80,7 +83,7 @@ def ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint:
     table = KeyedClaimsTable(spark, table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(clean_records(batch), batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact()
 
@@ -144,73 +147,21 @@ def latest_batch_table(spark: SparkSession, path: str) -> DataFrame | None:
     return None if best is None else spark.read.parquet(f"{path}/batch={best}")
 
 
-DELTA_SCHEMA = ("Provider string, d_claims long, d_inpatient long, d_amount double, "
-                "added_at timestamp")
-CLAIM_STATE_SCHEMA = "Provider string, kind string, amount double, received_at timestamp"
-
-
-def _claim_version_deltas(key, batches, state):
-    """Per ClaimID: when a newer version arrives, retract the counted one and
-    add the new one. Copies and older versions change nothing."""
-    import pandas as pd
-
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.loc[pdf["received_at"].idxmax()]
-            if newest is None or top["received_at"] > newest["received_at"]:
-                newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not (newest["received_at"] > pd.Timestamp(old[3])):
-        return
-    rows = []
-    if old is not None and old[0] is not None:
-        rows.append((old[0], -1, -int(old[1] == "in"), -(old[2] or 0.0), None))
-    if newest["Provider"] is not None and not pd.isna(newest["Provider"]):
-        amount = newest["InscClaimAmtReimbursed"]
-        amount = 0.0 if amount is None or pd.isna(amount) else float(amount)
-        rows.append((newest["Provider"], 1, int(newest["kind"] == "in"), amount, newest["received_at"]))
-    amt = newest["InscClaimAmtReimbursed"]
-    state.update((
-        None if newest["Provider"] is None or pd.isna(newest["Provider"]) else newest["Provider"],
-        newest["kind"], None if amt is None or pd.isna(amt) else float(amt), newest["received_at"],
-    ))
-    if rows:
-        yield pd.DataFrame(rows, columns=["Provider", "d_claims", "d_inpatient", "d_amount", "added_at"])
-
-
-def provider_total_deltas(stream: DataFrame) -> DataFrame:
-    """Changes to per-provider totals caused by each arriving claim version.
-
-    The newest counted version of every ClaimID lives in Spark's
-    checkpointed state store, partitioned by ClaimID across executors; a
-    micro-batch only touches the claims it carries.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_by_value(__name__)
-    cols = stream.select("ClaimID", "Provider", "kind", "InscClaimAmtReimbursed", "received_at")
-    return cols.groupBy("ClaimID").applyInPandasWithState(
-        _claim_version_deltas, DELTA_SCHEMA, CLAIM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def maintain_provider_totals(spark: SparkSession, stream: DataFrame, deltas_path: str, checkpoint: str,
-                             available_now: bool = True):
-    """Runs the incremental totals query: each micro-batch's per-provider
-    deltas are written once under its batch id (a replayed batch rewrites
-    the same folder)."""
-    deltas = provider_total_deltas(stream)
+def maintain_provider_totals(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
+                             available_now: bool = True, compact_every: int = 50):
+    """Runs the totals query: each micro-batch updates the keyed table of
+    newest records and writes the totals anew under its batch id, so a
+    replayed batch or a claim that moves to another provider leaves no trace."""
+    table = KeyedClaimsTable(spark, f"{path}/newest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("Provider").agg(
-            F.sum("d_claims").alias("d_claims"), F.sum("d_inpatient").alias("d_inpatient"),
-            F.sum("d_amount").alias("d_amount"), F.max("added_at").alias("added_at"),
-        ).write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_id}")
+        records = batch.select("ClaimID", "kind", "Provider", "InscClaimAmtReimbursed", "received_at")
+        table.upsert(latest_version(records), batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            table.compact()
+        provider_totals(table.current(with_versions=False)).write.mode("overwrite").parquet(f"{path}/totals/batch={batch_id}")
 
-    w = deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     q = w.start()
     if available_now:
@@ -218,29 +169,6 @@ def maintain_provider_totals(spark: SparkSession, stream: DataFrame, deltas_path
     return q
 
 
-def provider_totals_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame | None:
-    """Current totals: the committed per-batch deltas summed per provider.
-
-    ``last_received_at`` is the latest arrival added to the provider; it can
-    only run ahead of the exact value when a correction moves a claim to
-    another provider.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(deltas_path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    batches = [st.getPath().toString() for st in fs.listStatus(p)
-               if st.getPath().getName().startswith("batch=")
-               and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not batches:
-        return None
-    d = spark.read.option("basePath", deltas_path).parquet(*batches)
-    totals = d.groupBy("Provider").agg(
-        F.sum("d_claims").alias("claims"), F.sum("d_inpatient").alias("inpatient_claims"),
-        F.sum("d_amount").cast("double").alias("reimbursed"), F.max("added_at").alias("last_received_at"),
-    )
-    return totals.filter(F.col("claims") > 0).select(
-        "Provider", F.col("claims").cast("bigint"), F.col("inpatient_claims").cast("bigint"), "reimbursed",
-        "last_received_at")
+def current_provider_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """The totals after the last committed micro-batch."""
+    return latest_batch_table(spark, f"{path}/totals")

@@ -15,16 +15,17 @@ from claimguard.schemas import RAW_INPATIENT, RAW_OUTPATIENT, struct_of
 
 def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     df = spark.createDataFrame(
-        [("0066", " V58 ", 12000.0, dt.date(2009, 1, 2), None), ("E880.1", None, None, None, 3)],
+        [("0066", " V58 ", 12000.0, dt.date(2009, 1, 2), None), ("E880.1", None, None, None, 3),
+         ('a "b",\\\r\nc', "é\nd", 0.1, None, None)],
         "code string, other string, amount double, day date, n int",
     )
     out = str(tmp_path / "csv")
     csv_sink(df.repartition(2), out)
     back = read_csv_text(spark, out).collect()
     assert sorted((r.code, r.other, r.amount, r.day) for r in back) == [
-        ("0066", " V58 ", "12000.0", "2009-01-02"), ("E880.1", None, None, None)]
+        ("0066", " V58 ", "12000.0", "2009-01-02"), ("E880.1", None, None, None), ('a "b",\\\r\nc', "é\nd", "0.1", None)]
     typed = csv_typed_scan(spark, out, {"amount": T.DoubleType()}, dates=["day"])
-    assert {r.code: r.amount for r in typed.collect()} == {"0066": 12000.0, "E880.1": None}
+    assert {r.code: r.amount for r in typed.collect()} == {"0066": 12000.0, "E880.1": None, 'a "b",\\\r\nc': 0.1}
 
 
 def test_csv_unknown_format_is_an_error(spark, tmp_path):
@@ -84,7 +85,7 @@ def test_stream_ingest_newest_version_wins(spark, tmp_path):
     cs.ingest(spark, cs.claim_record_stream(spark, (inp, None), (outp, None)), f"{base}/t", f"{base}/cp")
     _write_batch(spark, outp, [old], RAW_OUTPATIENT)
     table, _ = cs.ingest(spark, cs.claim_record_stream(spark, (inp, None), (outp, None)), f"{base}/t", f"{base}/cp")
-    rows = cs.clean_latest(table.current(with_versions=False)).collect()
+    rows = cs.usable_claims(table.current(with_versions=False)).collect()
     assert [(r.ClaimID, r.InscClaimAmtReimbursed, r.ClaimDuration) for r in rows] == [("C1", 15.0, 2)]
 
 
@@ -100,9 +101,9 @@ def test_incremental_totals_replace_corrections_across_restarts(spark, tmp_path)
 
     def run():
         s = cs.claim_record_stream(spark, (inp, None), (outp, None))
-        cs.maintain_provider_totals(spark, s, f"{base}/deltas", f"{base}/cp")
+        cs.maintain_provider_totals(spark, s, base, f"{base}/cp", compact_every=2)
         return {r.Provider: (r.claims, r.inpatient_claims, r.reimbursed, r.last_received_at)
-                for r in cs.provider_totals_from_deltas(spark, f"{base}/deltas").collect()}
+                for r in cs.current_provider_totals(spark, base).collect()}
 
     assert run() == {"PRV00001": (1, 0, 10.0, t0)}
     late = t0 + dt.timedelta(days=365)
@@ -110,6 +111,9 @@ def test_incremental_totals_replace_corrections_across_restarts(spark, tmp_path)
     assert run() == {"PRV00001": (2, 0, 15.0, late)}
     _write_batch(spark, outp, [v1], RAW_OUTPATIENT)
     assert run() == {"PRV00001": (2, 0, 15.0, late)}
+    moved = late + dt.timedelta(days=1)
+    _write_batch(spark, outp, [{**v1, "Provider": "PRV00002", "received_at": moved}], RAW_OUTPATIENT)
+    assert run() == {"PRV00001": (1, 0, 0.0, other["received_at"]), "PRV00002": (1, 0, 10.0, moved)}
 
 
 def test_compaction_keeps_newest_and_version_counts(spark, tmp_path):
@@ -126,3 +130,19 @@ def test_compaction_keeps_newest_and_version_counts(spark, tmp_path):
     assert cur == {"C1": (12.0, 2), "C2": (6.0, 2), "C3": (1.0, 1)}
     t.compact()
     assert {r.ClaimID: (r.amount, r.versions) for r in t.current().collect()} == cur
+
+
+def test_streaming_jobs_read_files_and_folders_alike(spark, sf0001, tmp_path):
+    import shutil
+    from claimguard.plans import streaming_jobs as jobs
+
+    for name in ("inpatient", "outpatient"):
+        (tmp_path / "parts").mkdir(exist_ok=True)
+        (tmp_path / "files").mkdir(exist_ok=True)
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / "files")
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / "parts" / f"{name}.parquet"))
+    for job in (jobs.streaming_claims_ingest, jobs.streaming_provider_totals, jobs.streaming_late_claims):
+        results = [sorted(map(str, job(spark, str(tmp_path / layout)).collect())) for layout in ("files", "parts", "parts")]
+        assert results[0] and results[0] == results[1] == results[2]
+        (tmp_path / "nothing").mkdir(exist_ok=True)
+        assert job(spark, str(tmp_path / "nothing")).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from claimguard.plans import tuning
 from claimguard.sources.parquet import path_exists
-from claimguard.session import work_dir
+from claimguard.plans.claims import MERGE_INPUTS, input_dir
 
 
 def test_holdout_grid_marks_first_best_and_resumes(spark, sf001):
@@ -16,7 +16,7 @@ def test_holdout_grid_marks_first_best_and_resumes(spark, sf001):
     again = tuning.grid_search_holdout(spark, sf001, grid=grid, rounds=3, parallelism=2).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in first]
     import json
-    path = work_dir(spark, "grid_search_holdout", sf001, json.dumps(grid, sort_keys=True), "3")
+    path = input_dir(spark, "grid_search_holdout", sf001, MERGE_INPUTS, json.dumps(grid, sort_keys=True), "3")
     assert path_exists(spark, f"{path}/best_model")
 
 
