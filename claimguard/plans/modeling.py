@@ -17,13 +17,15 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from claimguard import __version__
 from claimguard.operators import features, merging, metrics, preprocessing, sampling, shap, training
 from claimguard.operators.explain import top_contributors
 from claimguard.plans.claims import MERGE_INPUTS, cached_table, claims_with_patients_table, input_dir, provider_feature_frame
 from claimguard.plans.quality import valid_scoring_ids
+from claimguard.schemas import CATEGORICAL_FEATURES
+from claimguard.sources.csv import csv_inferred_scan, csv_single_file_sink
 from claimguard.sources.parquet import is_complete, write_table
 
 log = logging.getLogger(__name__)
@@ -267,8 +269,6 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
 def grouped_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
     """Exact AUC per group; each group's distinct scores are ranked in the
     group's own window partition."""
-    from pyspark.sql import Window
-
     h = df.groupBy(group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
@@ -400,3 +400,36 @@ def provider_results_table(spark: SparkSession, root: str, out: str | None = Non
     described = explain.describe_top_features(with_values, read_raw(spark, root, "feature_glossary"))
     table = described.join(raw, KEY, "left")
     return write_table(table, out or input_dir(spark, "provider_results", root, [*SCORING_INPUTS, "feature_glossary"]))
+
+
+def feature_drift(trained: DataFrame, scored: DataFrame, columns: list[str]) -> DataFrame:
+    """Per feature: values and means on both sides, and the largest gap between
+    the shares of values up to any number (values rounded to six decimals)."""
+    def long(df: DataFrame, side: int) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+        return df.select(F.lit(side).alias("side"), F.inline(values))
+
+    both = long(trained, 0).unionByName(long(scored, 1))
+    here = lambda side: F.count_if((F.col("side") == side) & F.col("value").isNotNull())
+    mean = lambda side: F.avg(F.when(F.col("side") == side, F.col("value")))
+    totals = both.groupBy("feature").agg(here(0).alias("train_values"), here(1).alias("scored_values"),
+                                         mean(0).alias("train_mean"), mean(1).alias("scored_mean"))
+    steps = both.filter("value IS NOT NULL").groupBy("feature", F.round("value", 6).alias("value")).agg(here(0).alias("a"), here(1).alias("b"))
+    upto = Window.partitionBy("feature").orderBy("value")  # a feature has no more values than there are providers
+    shares = steps.select("feature", F.sum("a").over(upto).alias("a"), F.sum("b").over(upto).alias("b")).join(totals, "feature")
+    gap = F.abs(F.try_divide("a", "train_values") - F.try_divide("b", "scored_values"))
+    return totals.join(shares.groupBy("feature").agg(F.max(gap).alias("distance")), "feature", "left")
+
+
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the providers to score look like those the model learned from."""
+    numeric = [c for c in features.FEATURE_ORDER if c not in CATEGORICAL_FEATURES]
+    return feature_drift(split_features(spark, root).filter("split = 'train'"), scoring_features(spark, root), numeric)
+
+
+def publish_predictions_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes the explained predictions as one headed CSV file and reads it
+    back with inferred types, as the lookup service does."""
+    folder = out or input_dir(spark, "published_predictions", root, SCORING_INPUTS)
+    csv_single_file_sink(explain_provider_scores(spark, root), folder)
+    return csv_inferred_scan(spark, folder)
