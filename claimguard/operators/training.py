@@ -71,8 +71,9 @@ def assemble_features(cols: list[str]) -> VectorAssembler:
 
 
 # Row sampling depends on the place of each row, so training rows always lie
-# in this many partitions, by provider.
-PARTITIONS = 8
+# in this many partitions, by provider. A provider is less than a kilobyte, and
+# each boosting round runs several jobs, so few partitions do.
+PARTITIONS = 2
 
 
 def in_fixed_order(df: DataFrame, key: str = "Provider") -> DataFrame:

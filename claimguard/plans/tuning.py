@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimguard.operators import metrics, training
+from claimguard.operators import metrics, shap, training
 from claimguard.plans.claims import MERGE_INPUTS, input_dir
 from claimguard.plans.modeling import KEY, LABEL, ensure_model, stratified_folds
 from claimguard.sources.parquet import is_complete, path_exists
@@ -36,11 +36,17 @@ def _fit_score(train: DataFrame, valid: DataFrame, cols: list[str], p: training.
         F.col(LABEL).alias("label"), F.col("Fraud_Probability").alias("score"))
     if metric == "auc":
         return metrics.roc_auc(scored).first().auc
-    if metric == "recall":
-        return metrics.binary_metrics(scored, threshold, inclusive=False).first().recall
     return metrics.binary_metrics(scored, threshold, inclusive=False).first().f1
 
 
+def staged_recall(model, held: DataFrame, cols: list[str], rounds: list[int]) -> list[float]:
+    """Recall of the fraud class (probability > 0.5) after each number of rounds."""
+    ensemble = shap.ensemble_from_model(held.sparkSession, training.gbt_stage(model))
+    fraud = shap.staged_margin_column(held, ensemble, cols, [KEY, LABEL]).filter(F.col(LABEL) == 1)
+    found = fraud.agg(F.count(F.lit(1)), *[F.count_if(F.col("margins")[r - 1] > 0).alias(f"r{r}") for r in rounds]).first()
+    return [n / found[0] if found[0] else 0.0 for n in found[1:]]
+
+
 def _finished(spark: SparkSession, path: str) -> DataFrame | None:
     """All finished trials: one committed folder ``t=<id>`` per trial."""
     if not path_exists(spark, path):
@@ -125,15 +131,21 @@ def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k:
     done = {(r.combo, r.fold) for r in done_df.select("combo", "fold").collect()} if done_df is not None else set()
     parts = {f: (_ordered(train.filter(F.col("fold") != f)), _ordered(train.filter(F.col("fold") == f))) for f in range(k)}
 
+    # Boosting adds one tree after another, so the longest fit also holds the shorter ones.
+    longest = max(grid["rounds"])
+    alike: dict[tuple, list[tuple[int, int]]] = {}
+    for ci, (rounds, *rest) in enumerate(combos, start=1):
+        alike.setdefault(tuple(rest), []).append((ci, rounds))
+
     def run(task):
-        ci, (rounds, d, lr, rs, fs), f = task
-        p = training.TreeParams(rounds, d, lr, rs, fs, None)
+        (d, lr, rs, fs), wanted, f = task
         fit, held = parts[f]
-        rec = _fit_score(fit, held, cols, p, "recall")
-        _append(spark, f"{path}/fold_trials", dict(combo=ci, fold=f, rounds=rounds, max_depth=d, learning_rate=lr,
-                                                   row_sample=rs, feature_sample=fs, recall=rec), schema, f"{ci}_{f}")
+        model = training.fit_classifier(fit, cols, training.TreeParams(longest, d, lr, rs, fs, None), LABEL)
+        for (ci, rounds), recall in zip(wanted, staged_recall(model, held, cols, [r for _, r in wanted])):
+            _append(spark, f"{path}/fold_trials", dict(combo=ci, fold=f, rounds=rounds, max_depth=d, learning_rate=lr,
+                                                       row_sample=rs, feature_sample=fs, recall=recall), schema, f"{ci}_{f}")
 
-    todo = [(ci, c, f) for ci, c in enumerate(combos, start=1) for f in range(k) if (ci, f) not in done]
+    todo = [(rest, left, f) for rest, same in alike.items() for f in range(k) if (left := [(c, r) for c, r in same if (c, f) not in done])]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
     for held in (train, *(df for pair in parts.values() for df in pair)):

@@ -27,6 +27,19 @@ def test_cv_grid_averages_folds(spark, sf001):
     assert all(0.0 <= r.mean_recall <= 1.0 for r in rows)
 
 
+def test_a_long_fit_holds_the_shorter_one(spark, sf001):
+    from pyspark.sql import functions as F
+    from claimguard.operators import metrics, training
+    from claimguard.plans import modeling
+
+    rows = modeling.preprocess_provider_features(spark, sf001)
+    cols = modeling._feature_cols(rows)
+    fits = {n: training.train_classifier(rows, cols, training.TreeParams(n, 2, 0.05, 0.8, 0.8, None)) for n in (2, 6)}
+    scored = {n: training.predict_probability(m, rows).select(F.col("PotentialFraud").alias("label"), F.col("Fraud_Probability").alias("score"))
+              for n, m in fits.items()}
+    assert tuning.staged_recall(fits[6], rows, cols, [2, 6]) == [metrics.binary_metrics(scored[n], 0.5, inclusive=False).first().recall for n in (2, 6)]
+
+
 def test_budgeted_search_draws_are_stable(spark, sf001):
     assert tuning.draw_trials(5) == tuning.draw_trials(5)
     assert tuning.draw_trials(3) == tuning.draw_trials(5)[:3]
