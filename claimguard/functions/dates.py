@@ -19,8 +19,3 @@ def parse_iso_date(col: Column | str) -> Column:
 def days_between(end: str, start: str) -> Column:
     """Whole days from ``start`` to ``end``; null when either is null."""
     return F.datediff(F.col(end), F.col(start))
-
-
-def iso_text(col: str) -> Column:
-    """Date to ``yyyy-MM-dd`` text."""
-    return F.date_format(F.col(col), "yyyy-MM-dd")

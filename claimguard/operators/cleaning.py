@@ -12,15 +12,13 @@ import warnings
 from pyspark.sql import Column, DataFrame, functions as F
 
 from claimguard.functions.codes import strip_space
-from claimguard.functions.dates import days_between, iso_text, parse_iso_date
+from claimguard.functions.dates import days_between, parse_iso_date
 from claimguard.schemas import (
     AGE_CUTOFF,
     CHRONIC_CONDITIONS,
     CLEAN_BENEFICIARY_COLUMNS,
     CLEAN_INPATIENT_COLUMNS,
     CLEAN_OUTPATIENT_COLUMNS,
-    PHYSICIAN_FILLER,
-    PHYSICIAN_ROLES,
 )
 
 
@@ -83,33 +81,6 @@ def beneficiary_alive(dod: str = "DOD", cutoff: str = AGE_CUTOFF) -> Column:
     return (effective_end(dod, cutoff) == F.lit(cutoff).cast("date")).cast("int")
 
 
-def arrange_columns(df: DataFrame, drop=(), rename=None, order=None) -> DataFrame:
-    """Drops, renames and orders columns in one projection."""
-    rename = rename or {}
-    kept = [c for c in df.columns if c not in set(drop)]
-    cols = {rename.get(c, c): F.col(c) for c in kept}
-    names = order if order is not None else list(cols)
-    return df.select([cols[n].alias(n) for n in names])
-
-
-def select_columns(df: DataFrame, contains: str | None = None, dtype: str | None = None) -> list[str]:
-    """Names of columns whose name contains a fragment and/or whose Spark
-    type name starts with ``dtype`` (e.g. ``'int'``, ``'double'``, ``'string'``)."""
-    out = []
-    for f in df.schema.fields:
-        if contains is not None and contains not in f.name:
-            continue
-        if dtype is not None and not f.dataType.simpleString().startswith(dtype):
-            continue
-        out.append(f.name)
-    return out
-
-
-def fill_physicians(df: DataFrame, cols=tuple(PHYSICIAN_ROLES), filler: str = PHYSICIAN_FILLER) -> DataFrame:
-    """A missing physician becomes the placeholder text in every role."""
-    return df.fillna(filler, subset=list(cols))
-
-
 def claim_quarter(col: str = "ClaimStartDt", year: int = 2009) -> Column:
     """Quarter 1-4 for dates in ``year``, 0 for the year before, else null."""
     d = F.col(col)
@@ -118,11 +89,6 @@ def claim_quarter(col: str = "ClaimStartDt", year: int = 2009) -> Column:
     )
 
 
-def format_dates(df: DataFrame, cols) -> DataFrame:
-    """Dates to ISO text; names the frame lacks are skipped."""
-    return df.withColumns({c: iso_text(c) for c in cols if c in df.columns})
-
-
 def clean_inpatient(raw: DataFrame, observation=None) -> DataFrame:
     """Typed, de-duplicated inpatient claims with claim and stay lengths.
 

@@ -47,7 +47,6 @@ PRUNE_PRESETS["all"] = sorted(set(
 ))
 
 MISSING_CATEGORY = "MISSING"
-BROADCAST_VOCAB_ROWS = 1_000_000
 
 _NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 
@@ -70,11 +69,6 @@ def impute_mean(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
     })
 
 
-def impute_category(df: DataFrame, cols) -> DataFrame:
-    """Categories as text with gaps filled by ``MISSING``."""
-    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(MISSING_CATEGORY)) for c in cols})
-
-
 def standard_scale(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     """(x - mean) / population deviation; a constant column gives 0."""
     out = {}
@@ -127,15 +121,12 @@ def fit_vocabularies(train: DataFrame, cols, key: str = "Provider") -> DataFrame
 def encode_categoricals(df: DataFrame, vocab: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Replaces each categorical column by its code; missing and unseen
     values get the column's vocabulary size (one past the last code)."""
-    n = vocab.count()
     out = df
     for c, k in sizes.items():
         v = vocab.filter(F.col("feature") == c)
         numeric = isinstance(df.schema[c].dataType, _NUMERIC_TYPES) if c in df.columns else False
         match_col = "num" if numeric else "txt"
         v = v.select(F.col(match_col).alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        if n <= BROADCAST_VOCAB_ROWS:
-            v = F.broadcast(v)
         if c not in out.columns:
             out = out.withColumn(c, F.lit(k).cast("int"))
             continue

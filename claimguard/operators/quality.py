@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from claimguard.functions.codes import normalize_code, strip_space
 
-# Largest catalogue (distinct codes) that is broadcast to claim scans; a
-# bigger one is joined with a shuffle instead.
-BROADCAST_CATALOG_ROWS = 2_000_000
 
 
 def normalized_codes(df: DataFrame, cols: list[str], name: str = "code") -> DataFrame:
@@ -34,12 +31,6 @@ def catalog_codes(catalog: DataFrame, code_col: str) -> DataFrame:
     return catalog.select(normalize_code(code_col).alias("code")).distinct()
 
 
-def _small(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcasts ``df`` when it is known to hold at most ``limit`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def catalog_lookup(catalog: DataFrame, code_col: str, codes: DataFrame, codes_col: str = "code") -> DataFrame:
     """Catalogue rows (unchanged) whose normalised code occurs in ``codes``."""
     wanted = codes.select(F.col(codes_col).alias("_code")).distinct()
@@ -51,10 +42,9 @@ def validate_codes(occurrences: DataFrame, catalog: DataFrame, code_col: str, oc
     """Marks each occurrence ``both`` (in the catalogue) or ``left_only``.
 
     Duplicate catalogue codes never multiply rows: the catalogue is reduced
-    to its distinct codes first, and broadcast when its size allows.
+    to its distinct codes first.
     """
     known = catalog_codes(catalog, code_col).select(F.col("code").alias("_kcode"), F.lit(True).alias("_known"))
-    known = _small(known, BROADCAST_CATALOG_ROWS)
     joined = occurrences.join(known, F.col(occ_col) == F.col("_kcode"), "left").drop("_kcode")
     return joined.withColumn(
         "status", F.when(F.col("_known"), F.lit("both")).otherwise(F.lit("left_only"))
@@ -111,7 +101,6 @@ def code_validation_report(claims: DataFrame, dx_catalog: DataFrame, proc_catalo
         .unionByName(catalog_codes(proc_catalog, proc_code_col).withColumn("kind", F.lit("proc")))
         .select(F.col("kind").alias("_kind"), F.col("code").alias("_kcode"), F.lit(True).alias("_known"))
     )
-    known = _small(known, BROADCAST_CATALOG_ROWS)
     checked = occ.join(known, (F.col("kind") == F.col("_kind")) & (F.col("code") == F.col("_kcode")), "left")
     is_dx, ok = F.col("kind") == "dx", F.coalesce(F.col("_known"), F.lit(False))
     return checked.agg(
@@ -200,21 +189,15 @@ def codebook(df: DataFrame, n: int = 10) -> DataFrame:
 
 def table_profile(merged: DataFrame) -> DataFrame:
     """Size, distinct providers, claims and patients, and fraud counts; one row."""
+    distinct = lambda c: merged.select(c).distinct().select(F.count(c)).scalar()  # together they would copy every row
     return merged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.lit(len(merged.columns)).cast("bigint").alias("columns"),
-        F.count_distinct("Provider").alias("providers"),
-        F.count_distinct("ClaimID").alias("claims"),
-        F.count_distinct("BeneID").alias("patients"),
         F.count_if(F.col("kind") == "in").alias("inpatient_claims"),
         F.count_if(F.col("PotentialFraud") == 1).alias("fraud_claims"),
         F.count_if(F.col("PotentialFraud").isNull()).alias("unlabelled_claims"),
-    )
-
-
-def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
-    """The first n rows in a stated order."""
-    return df.orderBy(*order_by).limit(n)
+    ).select("rows", "columns", distinct("Provider").alias("providers"), distinct("ClaimID").alias("claims"),
+             distinct("BeneID").alias("patients"), "inpatient_claims", "fraud_claims", "unlabelled_claims")
 
 
 def duplicate_claims_report(raw: DataFrame, table: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from claimguard import __version__
 from claimguard.operators import features, merging, metrics, preprocessing, sampling, shap, training
 from claimguard.operators.explain import top_contributors
+from claimguard.operators.ordering import with_running_totals
 from claimguard.plans.claims import MERGE_INPUTS, cached_table, claims_with_patients_table, input_dir, provider_feature_frame
 from claimguard.plans.quality import valid_scoring_ids
 from claimguard.schemas import CATEGORICAL_FEATURES
@@ -252,7 +253,7 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     store = ensure_model(spark, root)
     ens, cols = _ensemble(spark, store)
     test = spark.read.parquet(store.prepared).filter(F.col("split") == "test")
-    staged = shap.staged_margin_column(test, ens, cols, [KEY, LABEL])
+    staged = shap.staged_margin_column(test, ens, cols, [KEY, LABEL]).checkpoint()
     per_round = staged.select(KEY, F.col(LABEL).alias("label"), F.posexplode("margins").alias("pos", "margin"))
     per_round = per_round.select(
         (F.col("pos") + 1).cast("int").alias("round"), "label",
@@ -267,18 +268,25 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grouped_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
-    """Exact AUC per group; each group's distinct scores are ranked in the
-    group's own window partition."""
+    """Exact AUC per group, from running totals over (group, score)."""
     h = df.groupBy(group, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    )
-    w = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    h = h.withColumn("below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    a = h.groupBy(group).agg(
-        F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("_a"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-    )
-    return a.select(group, F.try_divide(F.col("_a"), F.col("P").cast("double") * F.col("N")).alias("auc"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    below = F.col("cum_neg") - F.col("neg")  # negatives of lower scores, and of all groups before
+    a = with_running_totals(h, [F.col(group), F.col(score)], ["neg"]).groupBy(group).agg(
+        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_a"), F.min(below).alias("_before"),
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return a.select(group, F.try_divide(F.col("_a") - F.col("_before") * F.col("P"), F.col("P").cast("double") * F.col("N")).alias("auc"))
+
+
+def most_frequent(df: DataFrame, cols: list[str], k: int) -> dict[str, list[int]]:
+    """The ``k`` most frequent codes of each column, ties to the smaller code."""
+    codes = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("code")) for c in cols])))
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "code"))
+    top = codes.groupBy("feature", "code").count().withColumn("rank", rank).filter(F.col("rank") <= k)
+    out: dict[str, list[int]] = {c: [] for c in cols}
+    for r in top.orderBy("feature", "rank").collect():
+        out[r.feature].append(r.code)
+    return out
 
 
 # ------------------------------------------------------ scoring new rows
@@ -342,21 +350,23 @@ def train_categorical(spark: SparkSession, root: str) -> DataFrame:
     store = ensure_model(spark, root, train=False)
     f = spark.read.parquet(f"{store.root}/features")
     fitted = preprocessing.FittedPreprocessor.load(spark, store.preprocessor)
-    prepared = fitted.transform(f, scale=False).cache()
+    prepared = fitted.transform(f, scale=False)
     cats, nums = fitted.categorical, fitted.numeric
-    # Codes run 0..k (k = missing or unseen), plus one slot for a value the
-    # training rows never showed.
-    bins = max([params.max_bins, *[k + 2 for k in fitted.sizes.values()]])
+    # Rare, missing and unseen values share category 0, so the bins do not grow with the data.
+    bins = params.max_bins
+    kept = most_frequent(prepared.filter(F.col("split") == "train"), cats, bins - 2)
+    prepared = prepared.withColumns({c: F.array_position(F.array(*[F.lit(x) for x in codes]), F.col(c)).cast("int") for c, codes in kept.items()})
     assembler_cat = VectorAssembler(inputCols=cats, outputCol="cat_vec")
     indexer = VectorIndexer(inputCol="cat_vec", outputCol="cat_idx", maxCategories=bins - 1, handleInvalid="keep")
     full = VectorAssembler(inputCols=["cat_idx", *nums], outputCol="features")
-    gbt = training.classifier(training.TreeParams(**{**params.as_dict(), "max_bins": bins}))
-    data = training.training_frame(prepared, LABEL, params)
+    gbt = training.classifier(params)
+    data = training.training_frame(training.in_fixed_order(prepared), LABEL, params).cache()
     model = Pipeline(stages=[assembler_cat, indexer, full, gbt]).fit(data.filter(F.col("split") == "train"))
     scored = model.transform(data.filter(F.col("split") == "test"))
     out = scored.select(KEY, LABEL, shap_probability().alias("probability"))
-    prepared.unpersist()
-    return out
+    written = write_table(out, f"{store.root}/categorical_holdout")
+    data.unpersist()
+    return written
 
 
 def shap_probability():

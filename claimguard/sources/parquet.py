@@ -33,8 +33,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
-
-
-def load_stage(spark: SparkSession, root: str, stage: str) -> DataFrame:
-    """Reads a stage table written under ``root`` (e.g. ``clean_inpatient``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{stage}")

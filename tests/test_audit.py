@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 from claimguard.plans.audit import overlapping_stays
 from claimguard.plans.modeling import feature_drift

@@ -41,3 +41,15 @@ def test_row_order_does_not_change_the_model(spark):
         model = training.train_classifier(df, ["x", "y"], params)
         scored.append({r.Provider: r.Fraud_Probability for r in training.predict_probability(model, rows).collect()})
     assert scored[0] == scored[1]
+
+
+def test_auc_per_group(spark):
+    rows = [(g, y, s) for g in (1, 2, 3) for y, s in ((1, 0.9), (0, 0.4), (1, 0.4), (0, 0.1 * g), (0, 0.95))]
+    got = {r.g: round(r.auc, 9) for r in modeling.grouped_auc(spark.createDataFrame(rows, "g int, y int, s double"), "g", "y", "s").collect()}
+    pairs = lambda g: [(p > n) + 0.5 * (p == n) for h, y, p in rows if h == g and y for k, z, n in rows if k == g and not z]
+    assert got == {g: round(sum(pairs(g)) / 6, 9) for g in (1, 2, 3)}
+
+
+def test_most_frequent_codes(spark):
+    df = spark.createDataFrame([(1, 5), (1, 4), (2, 4), (3, 5), (3, 6)], "a int, b int")
+    assert modeling.most_frequent(df, ["a", "b"], 2) == {"a": [1, 3], "b": [4, 5]}
