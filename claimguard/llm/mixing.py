@@ -81,8 +81,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     n_blocks, n_words = of_source(blocks, "bigint"), of_source(sizes, "bigint")
     uses = (plan.filter(F.col("rank") < max_repeats * n_blocks)
             .groupBy("source", (F.col("rank") % n_blocks).alias("block")).agg(F.count("slot").alias("uses")))
-    number = F.create_map(*[F.lit(x) for i, s in enumerate(names) if s is not None for x in (s, i)]) if names != [None] else None
-    numbered = sized.withColumn("source", F.coalesce(number[F.col("source")] if number is not None else F.lit(None), F.lit(len(names) - 1)))
+    known = F.array(*[F.lit(s) for s in names if s is not None]).cast("array<string>")
+    number = F.coalesce(F.array_position(known, F.col("source").cast("string")) - 1, F.lit(len(names) - 1))
+    numbered = sized.withColumn("source", number.cast("int"))
     streams = with_running_totals(numbered, [F.col("source"), F.xxhash64("doc_id"), F.col("doc_id")], ["size"])
     before = [sum(sizes[:i]) for i in range(len(sizes))]
     start = F.col("cum_size") - F.col("size") - of_source(before, "bigint")
