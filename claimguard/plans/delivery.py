@@ -1,4 +1,5 @@
-"""Jobs that start from delivered files: CSV claims and the reference files."""
+"""Jobs that start from delivered files: CSV claims, code catalogues and
+the feature dictionary."""
 
 from __future__ import annotations
 
