@@ -19,7 +19,7 @@ from claimguard.llm.text import small_batches
 
 KINDS = ("email", "ip", "card", "phone", "url_login", "account", "secret")
 SCHEMES = ("http://", "https://", "ftp://")
-ACCOUNT_CUES = ("iban", "account no", "account number", "acct", "passport", "ssn", "kontonummer")
+ACCOUNT_CUES = ("account no", "account number", "acct", "passport", "ssn", "kontonummer")
 SECRET_CUES = ("token", "api_key", "apikey", "secret", "password")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -28,16 +28,18 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]*@")
-_ACCOUNT = re.compile(r"[\s:#.=]{0,4}((?=[A-Za-z-]{0,4}[0-9])[A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
-_SECRET = re.compile(r"""\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_/+=.-]{16,})""")
+_IBAN = re.compile(r"[\s:#.=]{0,4}([A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30})")
+# Groups of digits, or one run of letters and digits with four digits or more.
+_ACCOUNT = re.compile(r"[\s:#.=]{0,4}([0-9](?:[ -]?[0-9]){5,18}(?![A-Za-z0-9])|(?=(?:[A-Za-z]{0,20}[0-9]){4})[A-Za-z0-9]{6,20}(?![A-Za-z0-9]))")
+_SECRET = re.compile(r"""\s{0,3}[:=]\s{0,3}["']?((?=[A-Za-z_/+=.-]*[0-9])[A-Za-z0-9_/+=.-]{16,})""")
 
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, cues in (("at", "@"), ("plus", "+"), ("digit", "0123456789"), ("scheme", SCHEMES), ("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
+    for kind, cues in (("at", "@"), ("plus", "+"), ("digit", "0123456789"), ("scheme", SCHEMES), ("iban", ("iban",)), ("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
         for cue in cues:
-            found.add_word(cue, kind)
+            found.add_word(cue, (kind, len(cue)))
     found.make_automaton()
     return found
 
@@ -50,6 +52,17 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """End of the longest account number with right check digits (its remainder
+    by 97 is 1) that begins at ``start``; words after it may have been read along."""
+    for stop in range(end, start + 14, -1):
+        plain = text[start:stop].replace(" ", "").replace("-", "")
+        if text[stop - 1].isalnum() and not text[stop:stop + 1].isalnum() and len(plain) >= 15:
+            if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return stop
+    return None
+
+
 def _digits(text: str) -> str:
     return text.replace(" ", "").replace("-", "").replace("(", "").replace(")", "").replace(".", "").replace("+", "")
 
@@ -68,7 +81,7 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans: list[tuple[str, int, int]] = []
     done = {"email": 0, "ip": 0, "card": 0, "phone": 0}
-    for end, anchor in _anchors().iter(_ascii_lower(text)):
+    for end, (anchor, width) in _anchors().iter(_ascii_lower(text)):
         if anchor == "digit":
             if end >= done["ip"]:
                 m = _IP.match(text, end)
@@ -101,9 +114,16 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
         elif anchor == "scheme":
             if m := _LOGIN.match(text, end + 1):
                 spans.append(("url_login", end + 1, m.end() - 1))
-        elif m := (_ACCOUNT if anchor == "account" else _SECRET).match(text, end + 1):
-            if not spans or spans[-1] != (anchor, *m.span(1)):
-                spans.append((anchor, *m.span(1)))
+        elif anchor == "secret":
+            if m := _SECRET.match(text, end + 1):
+                spans.append(("secret", *m.span(1)))
+        elif text[max(0, end - width):end - width + 1].isalnum():
+            continue  # the cue is only the end of a word
+        elif anchor == "iban":
+            if (m := _IBAN.match(text, end + 1)) and (stop := _iban_end(text, *m.span(1))):
+                spans.append(("account", m.start(1), stop))
+        elif m := _ACCOUNT.match(text, end + 1):
+            spans.append(("account", *m.span(1)))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
