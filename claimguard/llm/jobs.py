@@ -29,7 +29,8 @@ def encode_documents(spark: SparkSession, folder: str, model_path: str | None =
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=3)
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=3).select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -94,4 +95,4 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
-    return mixing.mix(read_table(spark, folder, "documents"))
+    return mixing.mix(read_table(spark, folder, "documents")).drop("key")

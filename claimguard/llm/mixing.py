@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from claimguard.llm.text import words
+from claimguard.llm.text import document_key, words
 from claimguard.operators.ordering import with_running_totals
 from claimguard.session import shared_dir
 
@@ -54,8 +54,9 @@ def schedule(spark, slot_shares: list[float]) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, slots: int = SLOTS) -> DataFrame:
-    """``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``taken``:
-    the words of the document that the mix takes, repeats counted.
+    """``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken``
+    (the words of the document that the mix takes, repeats counted) and
+    ``key``, the document's key.
 
     Sources count by code point, a null source last, with ``weights``
     repeating. A null text has no words and none are taken. Repeated rows are
@@ -64,12 +65,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")).checkpoint()
+    sized = docs.select("doc_id", document_key().alias("key"), "source", F.size(words(F.col("text"))).cast("bigint").alias("size")).checkpoint()
     totals = {r["source"]: r["n"] or 0 for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
     sizes = [totals[s] for s in names]
     if not sum(sizes):
-        return sized.select("doc_id", "size", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("taken"))
+        return sized.select("doc_id", "size", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("taken"), "key")
     aims = targets(sizes, weights, max_repeats)
     block = max(1, -(-sum(sizes) // slots))
     blocks = [max(1, round(n / block)) if n else 0 for n in sizes]
@@ -84,15 +85,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     known = F.array(*[F.lit(s) for s in names if s is not None]).cast("array<string>")
     number = F.coalesce(F.array_position(known, F.col("source").cast("string")) - 1, F.lit(len(names) - 1))
     numbered = sized.withColumn("source", number.cast("int"))
-    streams = with_running_totals(numbered, [F.col("source"), F.xxhash64("doc_id"), F.col("doc_id")], ["size"])
+    streams = with_running_totals(numbered, [F.col("source"), F.xxhash64("doc_id"), F.col("key")], ["size"])
     before = [sum(sizes[:i]) for i in range(len(sizes))]
     start = F.col("cum_size") - F.col("size") - of_source(before, "bigint")
-    placed = streams.select("doc_id", "source", "size", start.alias("start"), n_blocks.alias("nb"), n_words.alias("source_size"),
+    placed = streams.select("doc_id", "key", "source", "size", start.alias("start"), n_blocks.alias("nb"), n_words.alias("source_size"),
                             of_source(aims, "double").alias("target"))
     first, last = (F.expr(f"(({w} + 1) * nb - 1) div source_size") for w in ("start", "(start + size - 1)"))
     parts = placed.filter("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
     inside = F.expr("least(start + size, ((block + 1) * source_size) div nb) - greatest(start, (block * source_size) div nb)")
-    taken = (parts.join(uses, ["source", "block"], "left").groupBy("doc_id", "source", "size", "start", "source_size", "target")
+    taken = (parts.join(uses, ["source", "block"], "left").groupBy("doc_id", "key", "source", "size", "start", "source_size", "target")
              .agg(F.sum(inside * F.coalesce("uses", F.lit(0))).alias("taken")))
-    columns = ["doc_id", "size", "source_size", "target", "taken"]
+    columns = ["doc_id", "size", "source_size", "target", "taken", "key"]
     return taken.select(*columns).unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint")).select(*columns))

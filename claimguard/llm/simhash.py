@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from claimguard.llm.components import connected_components
-from claimguard.llm.text import small_batches
+from claimguard.llm.text import document_key, small_batches
 from claimguard.session import shared_dir
 
 HASH_SEED = 42
@@ -55,15 +55,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed long."""
+    """``key`` (the document's key) and ``fp``, the fingerprint as a signed long."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             values = np.array([fingerprint(t, shingle) for t in b.column("text").to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([b.column("key"), pa.array(values.view(np.int64))], ["key", "fp"])
 
     small_batches()
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(per_batch, "doc_id bigint, fp bigint")
+    return docs.select(document_key().alias("key"), "text").mapInArrow(per_batch, "key struct<doc_id: bigint, text_hash: bigint>, fp bigint")
 
 
 def _blocks(count: int) -> list[int]:
@@ -84,7 +84,7 @@ def _near(fp: np.ndarray, coords: np.ndarray, a, b, max_bits: int) -> np.ndarray
     return ok[np.bitwise_count(fp[left] ^ fp[right]) <= max_bits]
 
 
-def _links_of(bucket: np.ndarray, fp: np.ndarray, node: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _links_of(bucket: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links inside each run of equal ``bucket`` values. Small runs give each
     of their links; a large run gives one link per member and component."""
     coords = np.bitwise_count(fp[:, None] ^ PIVOTS).astype(np.int8)
@@ -97,8 +97,8 @@ def _links_of(bucket: np.ndarray, fp: np.ndarray, node: np.ndarray, max_bits: in
         if not len(a):
             break
         hit = a[_near(fp, coords, a, a + step, max_bits)]
-        left.append(node[hit])
-        right.append(node[hit + step])
+        left.append(fp[hit])
+        right.append(fp[hit + step])
     for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
         rest = np.arange(start, start + size)
         while len(rest):
@@ -109,18 +109,18 @@ def _links_of(bucket: np.ndarray, fp: np.ndarray, node: np.ndarray, max_bits: in
                 if len(hit):
                     found = rest[hit]
                     queue.extend(found)
-                    left.append(np.full(len(found), node[seed]))
-                    right.append(node[found])
+                    left.append(np.full(len(found), fp[seed]))
+                    right.append(fp[found])
                     rest = np.delete(rest, hit)
-    empty = np.zeros(0, dtype=np.int64)
-    return np.concatenate([empty, *left]), np.concatenate([empty, *right])
+    empty = np.zeros(0, dtype=np.uint64)
+    return np.concatenate([empty, *left]).view(np.int64), np.concatenate([empty, *right]).view(np.int64)
 
 
 def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints ``fp``, by their
-    ``node`` numbers, enough of them to connect every component."""
+    """Links ``a``, ``b`` between distinct fingerprints ``fp``, enough of them
+    to connect every component."""
     masks = [x | y for x, y in combinations(_blocks(max_bits + 2), 2)]
-    keyed = prints.select("fp", "node", F.posexplode(F.array(*[
+    keyed = prints.select("fp", F.posexplode(F.array(*[
         F.xxhash64(F.col("fp").bitwiseAND(F.lit(_signed(m))), F.lit(i)) for i, m in enumerate(masks)])).alias("_t", "bucket"))
     large = (keyed.groupBy("bucket").count().filter(F.col("count") > BUCKET_ROWS)
              .select("bucket", F.ceil(F.col("count") / BUCKET_ROWS).cast("int").alias("parts")))
@@ -128,18 +128,18 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda q: F.xxhash64("bucket", F.least(part, q), F.greatest(part, q)))
     met = (keyed.join(large, "bucket", "left")
-           .select("fp", "node", F.explode(F.when(F.col("parts").isNull(), F.array("bucket")).otherwise(cells)).alias("bucket"))
+           .select("fp", F.explode(F.when(F.col("parts").isNull(), F.array("bucket")).otherwise(cells)).alias("bucket"))
            .repartition("bucket").sortWithinPartitions("bucket"))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * 3
+        held: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * 2
 
         def flush(rows: list[np.ndarray]) -> pa.RecordBatch:
-            a, b = _links_of(rows[0], rows[1].view(np.uint64), rows[2], max_bits)
+            a, b = _links_of(rows[0], rows[1].view(np.uint64), max_bits)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         for batch in batches:
-            held = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("bucket", "fp", "node"))]
+            held = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("bucket", "fp"))]
             if len(held[0]) >= 1 << 16:  # the last bucket may go on in the next batch
                 whole = int(np.searchsorted(held[0], held[0][-1]))
                 if whole:
@@ -152,17 +152,25 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest ``doc_id`` reachable over links.
-
-    A null or empty text has fingerprint 0 and is linked like any other.
-    Repeated rows give repeated results; an empty table gives none. Other
+    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest ``doc_id`` reachable over links,
+    ``key``, the document's key, and ``first``, whether it stands for its
+    component.
+
+    A null or empty text has fingerprint 0 and is linked like any other. Links
+    join texts, not ids, so different texts under one id stay apart. A null
+    id counts as the largest. One key in each component is ``first``; repeated
+    rows share it and give repeated results. An empty table gives none. Other
     columns are ignored.
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("node")).checkpoint()
-    groups = connected_components(links(distinct, max_bits))
-    found = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    least = F.min(F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")).alias("least")
+    distinct = prints.groupBy("fp").agg(least).checkpoint()
+    groups = connected_components(links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    member = distinct.join(groups, "fp", "left").select("fp", "least", F.coalesce("component", "fp").alias("component"))
+    heads = member.groupBy("component").agg(F.min("least").alias("head"))
+    found = member.join(heads, "component").select("fp", F.col("head.key").alias("head"))
     return prints.join(found, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("key.doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("head.doc_id").alias("component_id"), "key", (F.col("key") == F.col("head")).alias("first"))

@@ -28,6 +28,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def document_key() -> Column:
+    """Tells documents apart even where ids are null or used twice: the id and
+    a hash of the text. Only repeated rows share a key."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body``
     uses it inside lambdas."""

@@ -71,10 +71,11 @@ def _record(page: dict, date: str) -> bytes:
     url = "".join(c if " " < c else f"%{ord(c):02X}" for c in page["url"] or "urn:none")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
+    name = lambda page_id: f"<urn:page:{'none' if page_id is None else page_id}>"
     head = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page['page_id']}>",
+        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {name(page['page_id'])}",
         f"WARC-Date: {date}", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha256:{page['digest']}",
-        *([f"WARC-Refers-To: <urn:page:{page['refers_to']}>", f"WARC-Profile: {REVISIT_PROFILE}"] if revisit else []),
+        *([f"WARC-Refers-To: {name(page['refers_to'])}", f"WARC-Profile: {REVISIT_PROFILE}"] if revisit else []),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 1, mtime=0)
 
@@ -97,7 +98,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Of pages with equal payloads of ``REVISIT_BYTES`` or more, the one with the
     smallest ``page_id`` is a response and the others revisit it. A null html
-    is an empty payload; a null url is written as ``urn:none``. Spark's own
+    is an empty payload; a null url is written as ``urn:none``. A page with a
+    null ``page_id`` is always a response, to which none refers. Spark's own
     writer commits the files, so any store it writes to will do and a lost
     task leaves nothing behind. Other columns are ignored.
     """
@@ -131,7 +133,8 @@ def _parsed(record: bytes) -> dict:
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     response = fields["WARC-Type"] == "response"
     length = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"]
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    page = lambda field: fields.get(field, "none").strip("<>").rpartition(":")[2]
+    number = lambda field: None if page(field) == "none" else int(page(field))
     return {
         "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"), "payload": payload if response else None,

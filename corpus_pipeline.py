@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.llm import jobs, language, mixing, personal, pieces, simhash
-from claimguard.llm.text import SPACE, read_table
+from claimguard.llm.text import SPACE, document_key, read_table
 from claimguard.session import shared_dir
 
 
@@ -26,9 +26,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each near-duplicate group,
+    once where its row is repeated."""
+    kept = simhash.near_duplicates(docs).filter("first").select(F.col("key").alias("_key"))
+    return docs.withColumn("_key", document_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +39,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mixes the sources to their target weights: a document comes as often as
-    the mix takes it in full, and once more cut after the words still due."""
-    due = mixing.mix(docs).filter("taken > 0").select(
-        "doc_id", F.expr("taken div size").cast("int").alias("_full"), F.expr("taken % size").cast("int").alias("_rest"))
+    the mix takes it in full, and once more cut after the words still due.
+    Repeated rows count as one document that is taken as often as all of them."""
+    due = mixing.mix(docs).filter("taken > 0").groupBy(F.col("key").alias("_key"), "size").agg(F.sum("taken").alias("taken")).select(
+        "_key", F.expr("taken div size").cast("int").alias("_full"), F.expr("taken % size").cast("int").alias("_rest"))
     copies = F.concat(F.array_repeat(F.lit(0), F.col("_full")), F.when(F.col("_rest") > 0, F.array("_rest")).otherwise(F.array().cast("array<int>")))
     words = F.split("text", f"(?<={SPACE[:-1]})(?=[^{SPACE[1:-1]})")
     cut = F.array_join(F.slice(words, F.lit(1), F.col("_words") + F.when(F.col("text").rlike(f"^{SPACE}"), 1).otherwise(0)), "")
-    mixed = docs.join(due, "doc_id").withColumn("_words", F.explode(copies))
+    mixed = docs.withColumn("_key", document_key()).join(due, "_key").dropDuplicates(["_key"]).withColumn("_words", F.explode(copies))
     return (mixed.withColumn("text", F.when(F.col("_words") == 0, F.col("text")).otherwise(cut))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
 

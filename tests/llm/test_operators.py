@@ -63,11 +63,16 @@ def test_links_inside_large_buckets(spark, monkeypatch):
     base = int(rng.integers(2**62))
     prints = {base} | {base ^ (1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(0, 64, (60, 2))}
     prints |= {base ^ (0xFFFF << 20) ^ ((1 << 3 * i) - 1) for i in range(12)} | {int(x) for x in rng.integers(0, 2**62, 50)}
-    nodes = dict(enumerate(sorted(prints)))
-    rows = [(simhash._signed(v), i) for i, v in nodes.items()]
-    found = components.connected_components(simhash.links(spark.createDataFrame(rows, "fp long, node long"))).collect()
-    got = {i: i for i in nodes} | {r.node: r.component for r in found}
-    assert got == plain_components(nodes)
+    rows = [(simhash._signed(v),) for v in prints]
+    found = components.connected_components(simhash.links(spark.createDataFrame(rows, "fp long"))).collect()
+    assert {v: v for v in prints} | {r.node: r.component for r in found} == plain_components({v: v for v in prints})
+
+
+def test_near_duplicates_without_ids_or_with_repeated_ids(spark):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (None, "v w x y z"), (4, "a b c d e"), (9, "k l m n o"), (9, "p q r s t"), (1, "p q r s t")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id, r.first) for r in got) == Counter(
+        [(None, 4, False)] * 2 + [(None, None, True), (4, 4, True), (9, 9, True), (9, 1, False), (1, 1, True)])
 
 
 def test_long_chain_is_one_component(spark):
@@ -132,15 +137,15 @@ def test_fingerprint_ignores_order(spark):
 # Web archives
 
 def test_archives_round_trip(spark, folders, tmp_path, monkeypatch):
-    made = [(3, None, None), (1, "u\r\nx", "é" * 60), (2, "u", "é" * 60), (2, "u", "é" * 60), (9, "v", "short"), (8, "v", "short"), (7, "w", "\r\n\r\n" * 40)]
+    made = [(3, None, None), (1, "u\r\nx", "é" * 60), (2, "u", "é" * 60), (2, "u", "é" * 60), (None, "u", "é" * 60), (None, "x", "z" * 200), (9, "v", "short"), (8, "v", "short"), (7, "w", "\r\n\r\n" * 40)]
     for n, pages in enumerate((spark.read.parquet(f"{folders[-1]}/pages.parquet"), spark.createDataFrame(made, "page_id long, url string, html string"),
                                spark.createDataFrame([], "page_id long, url string, html string"))):
         warc.write_archives(pages, to := str(tmp_path / f"a{n}"), archive_bytes=100_000)
         rows = [(r.page_id, (r.html or "").encode()) for r in pages.collect()]
         first = {}
-        for i, p in sorted(rows):
+        for i, p in sorted(r for r in rows if r[0] is not None):
             first.setdefault(p, i)
-        want = Counter((i, len(p), hashlib.sha256(p).hexdigest(), first[p] if len(p) >= 100 and first[p] != i else None) for i, p in rows)
+        want = Counter((i, len(p), hashlib.sha256(p).hexdigest(), first[p] if i is not None and len(p) >= 100 and first[p] != i else None) for i, p in rows)
         got = warc.read_archives(spark, to).collect()
         assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in got) == want
         assert all((r.record_type == "revisit") == (r.refers_to is not None) == (r.payload is None) for r in got)
@@ -251,6 +256,17 @@ def test_base_spans(spark, folders):
         assert [s for s in personal.spans_of(text) if s[0] in jobs.BASE_KINDS] == plain_spans(text), text
 
 
+def test_spans_beyond_the_base_kinds():
+    """Made up data: numbers end where they do, and plain words after a cue stay."""
+    found = lambda text: [(k, text[a:b]) for k, a, b in personal.spans_of(text) if k not in jobs.BASE_KINDS]
+    assert found("IBAN: GB82 WEST 1234 5698 7654 32 is mine") == [("account", "GB82 WEST 1234 5698 7654 32")]
+    assert found("iban GB83WEST12345698765432") == []
+    assert found("account number 12-34567-8 since 2019; Passport C01X00T47.") == [("account", "12-34567-8"), ("account", "C01X00T47")]
+    assert found("passport 12 days of travel, classnames 12345678, secret: internationalisation") == []
+    assert found("see https://joe:pw@host.org/x, access_token=0123456789abcdef") == [("url_login", "joe:pw"), ("secret", "0123456789abcdef")]
+    assert found("iban") == found("") == found("account no") == []
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "mail me@x.org now"), (2, None), (3, "token = 0123456789abcdef0123")], "doc_id long, text string")  # made up data
     got = {r.doc_id: r.t for r in docs.select("doc_id", personal.redacted(F.col("text")).alias("t")).collect()}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import corpus_pipeline as pipeline
+from pyspark.sql import functions as F
+
 from claimguard.llm import mixing, simhash
 
 
@@ -29,6 +31,16 @@ def test_stages(spark, folders, odd_docs):
         assert got == {r.doc_id: r.taken for r in mixing.mix(clean.dropDuplicates(["doc_id"])).collect() if r.taken}
 
 
+def test_documents_without_ids_stay(spark):
+    rows = [(None, "a b c d e", "x"), (None, "a b c d e", "y"), (None, "v w x y z", "x"), (9, "k l m n o", None), (9, "p q r s t", "x"), (9, "p q r s t", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    single = pipeline.one_of_each(spark, docs, "")
+    assert sorted(r.text for r in single.collect()) == ["a b c d e", "k l m n o", "p q r s t", "v w x y z"]
+    words = lambda d, column: d.agg(F.sum(column)).first()[0]
+    mixed = pipeline.weighted_sources(spark, docs, "")
+    assert words(mixed, F.size(F.split("text", " "))) == words(mixing.mix(docs), "taken")
+
+
 def test_run(spark, folders):
     out = pipeline.run(spark, folders[0])
     assert out.columns == ["doc_id", "lang", "source", "token_ids"] and out.filter("size(token_ids) = 0").count() == 0
