@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 from claimguard.session import shared_dir
 
 DIGITS, KEY_LENGTH = 3, 32
-# Runs of keys that one task sorts, in each shard.
-RUNS_PER_SHARD = 4
+# A shard is sorted in runs, one task each: as many as fill the session's
+# shuffle partitions, between these bounds. The first round of counts settles
+# the cuts between the runs of a shard.
+MIN_RUNS_PER_SHARD, MAX_RUNS = 4, 1024
 
 
-def _splitters(rows: DataFrame, count: int, tolerance: float) -> list[str]:
-    """``count - 1`` keys that cut the bytes into near equal parts."""
+def _splitters(rows: DataFrame, shards: int, runs: int, tolerance: float) -> list[str]:
+    """Keys that cut the bytes into ``shards`` parts, equal but for a share
+    ``tolerance`` of one, and each of these into ``runs`` roughly equal ones."""
+    count = shards * runs
     total = rows.agg(F.sum("size")).first()[0] or 0
-    slack = tolerance * total / count
     found: dict[int, str] = {}
     gaps = {"": (0, list(range(1, count)))}  # prefix of a gap: bytes below it, boundaries sought inside
     for depth in range(DIGITS, KEY_LENGTH + DIGITS, DIGITS):
@@ -38,6 +41,7 @@ def _splitters(rows: DataFrame, count: int, tolerance: float) -> list[str]:
             ordered = sorted(bins.get(gap, []))
             for k in sought:
                 target, at = total * k / count, below
+                slack = total / count / 2 if k % runs else tolerance * total / shards
                 for p, n in ordered:
                     if at + n >= target or p == ordered[-1][0]:
                         if target - at <= min(slack, at + n - target):
@@ -52,7 +56,7 @@ def _splitters(rows: DataFrame, count: int, tolerance: float) -> list[str]:
     return [found[k] for k in sorted(found)]
 
 
-def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.002) -> DataFrame:
+def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.0005) -> DataFrame:
     """``doc_id``, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and
     ``slot``, the gapless place in the shard, from 0.
 
@@ -66,16 +70,17 @@ def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.002) -> DataFr
     rows = docs.select(
         "doc_id", (F.octet_length(data) + 1).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"),
         F.concat(digits(F.coalesce("text", F.lit(""))), digits("doc_id")).alias("key")).checkpoint()
-    cuts = _splitters(rows, shards * RUNS_PER_SHARD, tolerance)
-    run = sum(((F.col("key") >= c).cast("int") for c in cuts), F.lit(0))
-    placed = rows.withColumn("run", run)
+    tasks = min(MAX_RUNS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs = max(MIN_RUNS_PER_SHARD, tasks // shards)
+    cuts = F.array(*[F.lit(c) for c in _splitters(rows, shards, runs, tolerance)]).cast("array<string>")
+    placed = rows.withColumn("run", F.size(F.filter(cuts, lambda c: c <= F.col("key"))))
     counts = {r["run"]: r["count"] for r in placed.groupBy("run").count().collect()}
     before, offsets = 0, []
-    for i in range(shards * RUNS_PER_SHARD):
-        before = 0 if i % RUNS_PER_SHARD == 0 else before
+    for i in range(shards * runs):
+        before = 0 if i % runs == 0 else before
         offsets.append(before)
         before += counts.get(i, 0)
     place = F.row_number().over(Window.partitionBy("run").orderBy("key", "doc_id"))
     start = F.get(F.array(*[F.lit(x).cast("bigint") for x in offsets]), F.col("run"))
-    return placed.select("doc_id", "size", "text_crc32", F.floor(F.col("run") / RUNS_PER_SHARD).cast("int").alias("shard"),
+    return placed.select("doc_id", "size", "text_crc32", F.floor(F.col("run") / runs).cast("int").alias("shard"),
                          (start + place - 1).alias("slot"))
