@@ -46,22 +46,27 @@ def likeness(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
 
 
 def _with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Documents beside the text of the next one by ``doc_id`` (after the
-    last, the first), in ``parts`` ranges of ids.
+    """Documents beside the text of the next one by ``doc_id`` and text (after
+    the last, the first), in ``parts`` ranges of ids, numbered in each range.
 
     The first document of a range is also sent to the range before it, as its
-    end, so that no range needs another one.
+    end, so that no range needs another one. Only equal rows tie in the order,
+    so a range computed again gets the same numbers.
     """
-    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10_000)).first()
+    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10_000),
+                     F.count_if(F.col("doc_id").isNull())).first()
     firsts = sorted({found[0], *(found[1] or [])}) if found[0] is not None else [0]
     starts = F.array(*[F.lit(x).cast("bigint") for x in firsts])
     part = F.greatest(F.size(F.filter(starts, lambda s: s <= F.col("doc_id"))) - 1, F.lit(0))
+    # Null ids come first of all.
+    opens = F.col("doc_id").eqNullSafe(F.lit(None if found[2] else firsts[0]).cast("bigint")) | (F.coalesce(F.array_position(starts, F.col("doc_id")), F.lit(0)) > 1)
     spread = docs.withColumn("_part", F.coalesce(part, F.lit(0))).select(
-        "*", F.explode(F.when(F.array_contains(starts, F.col("doc_id")), F.array(F.lit(False), F.lit(True)))
-                       .otherwise(F.array(F.lit(False)))).alias("_guest"))
+        "*", F.explode(F.when(opens, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("_guest"))
     here = F.when(F.col("_guest"), F.pmod(F.col("_part") - 1, F.lit(len(firsts)))).otherwise(F.col("_part"))
-    order = Window.partitionBy("_part").orderBy("_guest", "doc_id")
-    return spread.withColumn("_part", here).repartition(max(parts, 2), "_part").withColumn("_next", F.lead("text").over(order))
+    order = Window.partitionBy("_part").orderBy("_guest", "doc_id", "text")
+    return (spread.withColumn("_part", here).repartition(max(parts, 2), "_part")
+            .select("*", F.lead("text").over(order).alias("_next"), F.row_number().over(order).alias("_row"), F.lag("_guest", 1, False).over(order).alias("_more"))
+            .filter("NOT (_guest AND _more)").drop("_more"))
 
 
 def fingerprint_edits(docs: DataFrame, edit_share: int = 4, parts: int | None = None) -> DataFrame:
@@ -73,7 +78,8 @@ def fingerprint_edits(docs: DataFrame, edit_share: int = 4, parts: int | None =
     ``edited_fingerprint`` (digests of the summed vectors), ``near_edited`` and
     ``near_next`` (likeness to the edited text and to the next document), and
     the vector itself. A null text counts as empty. Rows that share a
-    ``doc_id`` follow each other. Other columns are ignored.
+    ``doc_id`` follow each other by text, and repeated rows are documents of
+    their own. Other columns are ignored.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
@@ -81,16 +87,16 @@ def fingerprint_edits(docs: DataFrame, edit_share: int = 4, parts: int | None =
     n = F.length("text")
     swap = F.floor(n / edit_share).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - swap), F.substring(F.coalesce("_next", F.lit("")), F.lit(1), swap))
-    both = rows.select("_part", "_guest", "doc_id", n.cast("bigint").alias("n_chars"), "text", edited.alias("edited")).select(
-        "_part", "_guest", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+    both = rows.select("_part", "_row", "_guest", "doc_id", n.cast("bigint").alias("n_chars"), "text", edited.alias("edited")).select(
+        "_part", "_row", "_guest", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.explode(F.array(F.struct(F.lit(0).alias("v"), pieces(F.col("text")).alias("p")),
                           F.struct(F.lit(1).alias("v"), pieces(F.col("edited")).alias("p")))).alias("t"))
-    key = ["_part", "_guest", "doc_id", "n_chars", "edited_sha256", "v"]
+    key = ["_part", "_row", "_guest", "doc_id", "n_chars", "edited_sha256", "v"]
     sums = lane_sums(F.col("piece"))
     summed = (both.select(*key[:-1], "t.v", F.explode_outer("t.p").alias("piece")).groupBy(*key)
               .agg(F.count("piece").alias("n"), *[F.coalesce(s, F.lit(0)).alias(f"s{i}") for i, s in enumerate(sums)])
               .select(*key, "n", F.array(*[f"s{i}" for i in range(len(sums))]).alias("sum")))
-    order = Window.partitionBy("_part").orderBy("_guest", "doc_id", "edited_sha256", "v")
+    order = Window.partitionBy("_part").orderBy("_row", "v")
     ahead = summed.select("*", *[F.lead(c, k).over(order).alias(f"{c}{k}") for k in (1, 2) for c in ("n", "sum")])
     digest = lambda c: F.sha2(F.array_join(F.col(c).cast("array<string>"), ",").cast("binary"), 256)
     return ahead.filter("v = 0 AND NOT _guest").select(

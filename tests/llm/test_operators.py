@@ -128,6 +128,19 @@ def test_edits(spark, folders, odd_docs):
         assert len(rows) < 100 or np.mean([r.near_edited for r in got.values()]) > np.mean([r.near_next for r in got.values()]) + 0.4
 
 
+def test_edits_of_repeated_rows(spark, odd_docs):
+    made = [(1, "a b c d. e f"), (2, "x y"), (2, "g h i j k l m"), (None, None), (None, ""), (None, "abc"), (None, "abcd efgh")]
+    for docs in (odd_docs, spark.createDataFrame(made * 5, "doc_id long, text string"), spark.createDataFrame(made[3:] * 3, "doc_id long, text string")):
+        rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+        edited = [text[:len(text) - len(text) // 4] + after[:len(text) // 4] for (_, text), (_, after) in zip(rows, rows[1:] + rows[:1])]
+        texts = sorted({t for _, t in rows} | set(edited))
+        alone = {texts[r.doc_id]: r.fingerprint for r in multiset.fingerprint_edits(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+        digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+        got = multiset.fingerprint_edits(docs, parts=3).collect()
+        assert Counter((r.doc_id, r.n_chars, r.edited_sha256, r.fingerprint, r.edited_fingerprint) for r in got) == Counter(
+            (i, len(t), digest(e), alone[t], alone[e]) for (i, t), e in zip(rows, edited))
+
+
 def test_fingerprint_ignores_order(spark):
     docs = spark.createDataFrame([(1, "A b. C d.\nE f."), (2, "E f. A b.\nC d."), (3, "A b. C d.")], "doc_id long, text string")
     f = {r.doc_id: r.fingerprint for r in multiset.fingerprint_edits(docs).collect()}
