@@ -75,10 +75,11 @@ def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[
 
 
 def language_of(text: Column, profiles: dict[str, list[int]]) -> Column:
-    """A struct of ``lang`` and ``score``: the nearest language and, from 0 to
-    1, how well the n-grams keep their places. A null text, one without a
-    letter, or a call without profiles gives ``und`` and 0. Ties go to the
-    language whose name sorts first."""
+    """A struct of ``lang``, ``score`` and ``lettered``: the nearest language,
+    from 0 to 1 how well the n-grams keep their places, and whether the text
+    has any letter. A null text, one without a letter, or a call without
+    profiles gives ``und`` and 0. Ties go to the language whose name sorts
+    first."""
     small_batches()
     langs = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(np.array(profiles[k], dtype=np.int64) for k in langs)]))
@@ -86,21 +87,20 @@ def language_of(text: Column, profiles: dict[str, list[int]]) -> Column:
     for i, k in enumerate(langs):
         place[i, np.searchsorted(known, profiles[k])] = np.arange(len(profiles[k]))
 
-    def nearest(value: str | None) -> tuple[str, float]:
-        if not value or not langs:
-            return UNDETERMINED, 0.0
+    def nearest(value: str | None) -> tuple[str, float, bool]:
+        lettered = any(map(str.isalpha, value or ""))
+        if not lettered or not langs:
+            return UNDETERMINED, 0.0, lettered
         gram = _top(*_ngrams(value))
-        if not (gram > 32).any() or not any(map(str.isalpha, value)):
-            return UNDETERMINED, 0.0
         at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
         hit = known[at] == gram
         away = np.abs(np.where(hit, place[:, at], PROFILE_SIZE) - np.arange(len(gram)))
         away = np.where(hit & (place[:, at] < PROFILE_SIZE), away, PROFILE_SIZE).sum(axis=1)
         best = int(away.argmin())
-        return langs[best], 1.0 - float(away[best]) / (PROFILE_SIZE * len(gram))
+        return langs[best], 1.0 - float(away[best]) / (PROFILE_SIZE * len(gram)), True
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, lettered boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score", "lettered"])
 
     return predict.asNondeterministic()(text)  # so that a filter on the result does not predict again

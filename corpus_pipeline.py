@@ -19,10 +19,11 @@ from claimguard.session import shared_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents written in a language; those without any letter go.
-    ``lang`` becomes the predicted language."""
+    ``lang`` becomes the predicted language, or ``und`` where no document has a
+    label to learn from."""
     found = language.language_of(F.col("text"), language.learn_profiles(docs))
-    marked = docs.withColumn("lang", found.lang)
-    return marked.filter(F.col("lang") != language.UNDETERMINED)
+    marked = docs.withColumn("_found", found).filter("_found.lettered")
+    return marked.withColumn("lang", F.col("_found.lang")).drop("_found")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

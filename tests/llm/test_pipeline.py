@@ -16,8 +16,7 @@ def test_stages(spark, folders, odd_docs):
         rows = docs.collect()
         lettered = pipeline.known_language(spark, docs, "").cache()
         assert lettered.columns == columns
-        if any(r.text and r.lang for r in rows):
-            assert Counter(r.text for r in lettered.collect()) == Counter(r.text for r in rows if any(map(str.isalpha, r.text or "")))
+        assert Counter(r.text for r in lettered.collect()) == Counter(r.text for r in rows if any(map(str.isalpha, r.text or "")))
         single = pipeline.one_of_each(spark, lettered, "").cache()
         groups = {r.component_id for r in simhash.near_duplicates(lettered).collect()}
         assert {r.doc_id for r in single.collect()} == groups and single.columns == columns
@@ -31,6 +30,13 @@ def test_stages(spark, folders, odd_docs):
         assert got == {r.doc_id: r.taken for r in mixing.mix(clean.dropDuplicates(["doc_id"])).collect() if r.taken}
 
 
+def test_documents_without_language_labels_stay(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.known_language(spark, docs, "").collect()
+    assert Counter(r.text for r in kept) == Counter(r.text for r in docs.collect() if any(map(str.isalpha, r.text or "")))
+    assert {r.lang for r in kept} == {"und"}
+
+
 def test_documents_without_ids_stay(spark):
     rows = [(None, "a b c d e", "x"), (None, "a b c d e", "y"), (None, "v w x y z", "x"), (9, "k l m n o", None), (9, "p q r s t", "x"), (9, "p q r s t", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
