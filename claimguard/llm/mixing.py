@@ -1,24 +1,28 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Each source's documents are put in a hashed order and their words form one
-stream, cut into blocks of about equal size. The mix is a schedule of slots.
-Slot ``i`` owns the point ``i`` of the golden-ratio sequence, which falls into
-one source's share of the unit interval. As these points are spread evenly,
-every stretch of the schedule has close to the target mix. A source's k-th
-slot takes its k-th block, starting over after the last.
+stream, which starts over after its end. The mix is a schedule of slots. Slot
+``i`` owns the point ``i`` of the golden-ratio sequence, which falls into one
+source's share of the unit interval. As these points are spread evenly, every
+stretch of the schedule has close to the target mix. The words due from a source
+are cut evenly over the slots that it got, so it gives its target to the word.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from claimguard.llm.text import document_key, words
 from claimguard.operators.ordering import with_running_totals
 from claimguard.session import shared_dir
 
-# Slots of the schedule if no source were taken twice; the schedule never grows beyond a few times this.
+# Slots of the schedule, besides the fewest that a source is due.
 SLOTS = 1 << 18
-GOLDEN = 2654435769  # 2^32 divided by the golden ratio
+# The widest gap between the first n points is below 2 / n, so a source due two slots gets one at least.
+LEAST_SLOTS = 2
+GOLDEN, POINTS = 1836311903, 2971215073  # neighbouring Fibonacci numbers, whose ratio keeps the gaps even for any n below them
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 
@@ -47,10 +51,10 @@ def schedule(spark, slot_shares: list[float]) -> DataFrame:
     total, ends = sum(slot_shares), []
     for s in slot_shares:
         ends.append((ends[-1] if ends else 0.0) + s / total)
-    point = (F.col("id") * GOLDEN).bitwiseAND(F.lit(0xFFFFFFFF)) / float(1 << 32)
+    point = F.col("id") * GOLDEN % POINTS / float(POINTS)
     source = F.size(F.filter(F.array(*[F.lit(e) for e in ends[:-1]]).cast("array<double>"), lambda e: e <= point))
     rank = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1  # no more rows than the schedule has
-    return spark.range(round(total)).select(F.col("id").alias("slot"), source.alias("source")).withColumn("rank", rank)
+    return spark.range(math.ceil(total)).select(F.col("id").alias("slot"), source.alias("source")).withColumn("rank", rank)
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, slots: int = SLOTS) -> DataFrame:
@@ -59,7 +63,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     ``key``, the document's key.
 
     Sources count by code point, a null source last, with ``weights``
-    repeating. A null text has no words and none are taken. Repeated rows are
+    repeating; each gives its target, rounded to a word. A null text has no words and none are taken. Repeated rows are
     documents of their own; an empty table gives no rows. The number of
     sources must fit on the driver. Other columns are ignored.
     """
@@ -72,28 +76,31 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     if not sum(sizes):
         return sized.select("doc_id", "size", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("taken"), "key")
     aims = targets(sizes, weights, max_repeats)
-    block = max(1, -(-sum(sizes) // slots))
-    blocks = [max(1, round(n / block)) if n else 0 for n in sizes]
-    plan = schedule(spark, [t * b / n if n else 0.0 for t, b, n in zip(aims, blocks, sizes)])
+    due = [round(t) for t in aims]
+    plan = schedule(spark, [max(LEAST_SLOTS, n * slots / sum(sizes)) if n else 0.0 for n in due])
+    got = {r["source"]: r["count"] for r in plan.groupBy("source").count().collect()}
 
     def of_source(values: list, kind: str):
         return F.get(F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>"), F.col("source"))
 
-    n_blocks, n_words = of_source(blocks, "bigint"), of_source(sizes, "bigint")
-    uses = (plan.filter(F.col("rank") < max_repeats * n_blocks)
-            .groupBy("source", (F.col("rank") % n_blocks).alias("block")).agg(F.count("slot").alias("uses")))
     known = F.array(*[F.lit(s) for s in names if s is not None]).cast("array<string>")
     number = F.coalesce(F.array_position(known, F.col("source").cast("string")) - 1, F.lit(len(names) - 1))
     numbered = sized.withColumn("source", number.cast("int"))
     streams = with_running_totals(numbered, [F.col("source"), F.xxhash64("doc_id"), F.col("key")], ["size"])
     before = [sum(sizes[:i]) for i in range(len(sizes))]
     start = F.col("cum_size") - F.col("size") - of_source(before, "bigint")
-    placed = streams.select("doc_id", "key", "source", "size", start.alias("start"), n_blocks.alias("nb"), n_words.alias("source_size"),
-                            of_source(aims, "double").alias("target"))
-    first, last = (F.expr(f"(({w} + 1) * nb - 1) div source_size") for w in ("start", "(start + size - 1)"))
-    parts = placed.filter("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
-    inside = F.expr("least(start + size, ((block + 1) * source_size) div nb) - greatest(start, (block * source_size) div nb)")
-    taken = (parts.join(uses, ["source", "block"], "left").groupBy("doc_id", "key", "source", "size", "start", "source_size", "target")
-             .agg(F.sum(inside * F.coalesce("uses", F.lit(0))).alias("taken")))
+    placed = streams.select("doc_id", "key", "source", "size", start.alias("start"), of_source(sizes, "bigint").alias("source_size"),
+                            of_source(aims, "double").alias("target"), of_source(due, "bigint").alias("due"),
+                            of_source([got.get(i, 0) for i in range(len(sizes))], "bigint").alias("slots"))
+    # A document's words in each pass over its source, and the slots that they fall into.
+    passes = placed.filter("size > 0 AND start < due").select(
+        "*", F.explode(F.expr("sequence(0, (due - 1 - start) div source_size)")).alias("pass")).withColumns(
+        {"from": F.expr("start + pass * source_size"), "to": F.expr("least(start + pass * source_size + size, due)")})
+    first, last = (F.expr(f"(({w} + 1) * slots - 1) div due") for w in ("`from`", "(`to` - 1)"))
+    parts = passes.select("*", F.explode(F.sequence(first, last)).alias("rank"))
+    inside = F.expr("least(`to`, ((rank + 1) * due) div slots) - greatest(`from`, (rank * due) div slots)")
+    taken = (parts.join(plan, ["source", "rank"]).groupBy("doc_id", "key", "source", "size", "start", "source_size", "target")
+             .agg(F.sum(inside).alias("taken")))
     columns = ["doc_id", "size", "source_size", "target", "taken", "key"]
-    return taken.select(*columns).unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint")).select(*columns))
+    rest = placed.filter("size = 0 OR start >= due").withColumn("taken", F.lit(0).cast("bigint"))
+    return taken.select(*columns).unionByName(rest.select(*columns))

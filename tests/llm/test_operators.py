@@ -303,6 +303,21 @@ def test_mix(spark, folders, odd_docs):
         assert sorted(got) == sorted(mixing.mix(docs.repartition(3)).collect())
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 40_000, "b": 9, "c": 90, "d": 1, "e": 700, "f": 5_000, "g": 33}
+    rows = [(i, s, "w " * min(10, n - i)) for s, n in sizes.items() for i in range(0, n, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for slots in (1, 20, 300):
+        got = mixing.mix(docs, slots=slots).groupBy("source_size").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+        assert len(got) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 for r in got)
+
+
+def test_every_source_due_two_slots_gets_one():
+    for n in [*range(2, 400), 5_000, 300_000, 832_040]:
+        points = np.sort(np.arange(n) * mixing.GOLDEN % mixing.POINTS / mixing.POINTS)
+        assert np.diff([*points, 1.0]).max() < mixing.LEAST_SLOTS / n
+
+
 def test_targets_share_excess():
     assert mixing.targets([10, 10, 1000]) == [30.0, 30.0, 960.0]
     assert mixing.targets([0, 5]) == [0.0, 5.0]
