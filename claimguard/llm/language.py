@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from claimguard.llm.text import small_batches
 
 PROFILE_SIZE = 300
-# Documents per language, about, from which its profile is counted.
+# Different texts per language, about, from which its profile is counted.
 SAMPLE_DOCS = 2000
 UNDETERMINED = "und"
 
@@ -47,16 +47,19 @@ def _top(gram: np.ndarray, count: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, list[int]]:
     """Each language's n-grams, most frequent first, from ``text`` and ``lang``.
 
-    About ``sample_docs`` documents a language are read, chosen by a hash of
-    their text; rows with a null text or language are left out.
+    About ``sample_docs`` different texts a language are read, chosen by a hash
+    and each counted once, so that copies neither fill the sample nor leave it
+    empty. Rows with a null text or language are left out, and so are languages
+    without any letter.
     """
     small_batches()
     rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(texts).collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_docs / n))])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -68,9 +71,9 @@ def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = (sample.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", rank).filter(F.col("rank") <= PROFILE_SIZE))
-    out: dict[str, list[int]] = {k: [] for k in sorted(sizes)}
+    out: dict[str, list[int]] = {}
     for r in top.orderBy("lang", "rank").collect():
-        out[r["lang"]].append(r["gram"])
+        out.setdefault(r["lang"], []).append(r["gram"])
     return out
 
 

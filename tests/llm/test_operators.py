@@ -244,6 +244,15 @@ def test_texts_without_letters(spark, odd_docs):
     assert language.learn_profiles(odd_docs.limit(0)) == {}
 
 
+def test_profiles_of_repeated_texts(spark):
+    few = F.when(F.col("id") % 2 == 0, F.struct(F.lit("en").alias("lang"), F.lit("the cat and the hat").alias("text"))).otherwise(
+        F.struct(F.lit("de").alias("lang"), F.lit("der Hund und die Katze").alias("text")))
+    once = language.learn_profiles(spark.range(2).select(few.alias("r")).select("r.*"))
+    assert set(once) == {"de", "en"} and language.learn_profiles(spark.range(1000).select(few.alias("r")).select("r.*"), sample_docs=5) == once
+    bare = spark.createDataFrame([("xx", "12 34"), ("yy", "!")], "lang string, text string")
+    assert language.learn_profiles(bare) == {}
+
+
 # Personal data
 
 def luhn(s):
