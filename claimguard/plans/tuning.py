@@ -1,63 +1,97 @@
 """Hyper-parameter search for the boosted-tree classifier.
 
-Every search fits Spark GBT models on the prepared provider table, several
-fits at a time from a thread pool (Spark runs their jobs concurrently; on
-small provider tables a fit is mostly scheduling latency, so more fits in
-flight than cores keeps the executors busy).
-Finished trials are appended to a trials table in the shared folder as
-they complete, so a stopped search resumes without repeating work; the
-best settings are then refitted.
+The models of a search are fitted on the prepared provider table many at a time
+(``boost_together``), so a search takes about as many Spark jobs as a few single
+fits. The trials that were fitted together are appended to a trials table in the
+shared folder when they finish, so a stopped search resumes without repeating
+them; the best settings are then refitted as the model to keep.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimguard.operators import metrics, shap, training
+from claimguard.functions.numeric import zero_if_undefined
+from claimguard.operators import training
+from claimguard.operators.boosting import Candidate, boost_together
 from claimguard.plans.claims import MERGE_INPUTS, input_dir
-from claimguard.plans.modeling import KEY, LABEL, ensure_model, stratified_folds
+from claimguard.plans.modeling import KEY, LABEL, ensure_model, grouped_auc, stratified_folds
 from claimguard.sources.parquet import is_complete, path_exists
 
-def _ordered(df: DataFrame) -> DataFrame:
-    """Rows as the classifier wants them, held in memory for many fits."""
-    return training.in_fixed_order(df).cache()
+TRAIN, TEST = 0, 1  # folds of a search that holds out the rows marked 'test'
 
 
-def _fit_score(train: DataFrame, valid: DataFrame, cols: list[str], p: training.TreeParams, metric: str,
-               threshold: float = 0.5) -> float | None:
-    model = training.fit_classifier(train, cols, p, LABEL)
-    scored = training.predict_probability(model, valid).select(
-        F.col(LABEL).alias("label"), F.col("Fraud_Probability").alias("score"))
-    if metric == "auc":
-        return metrics.roc_auc(scored).first().auc
-    return metrics.binary_metrics(scored, threshold, inclusive=False).first().f1
-
-
-def staged_recall(model, held: DataFrame, cols: list[str], rounds: list[int]) -> list[float]:
-    """Recall of the fraud class (probability > 0.5) after each number of rounds."""
-    ensemble = shap.ensemble_from_model(held.sparkSession, training.gbt_stage(model))
-    fraud = shap.staged_margin_column(held, ensemble, cols, [KEY, LABEL]).filter(F.col(LABEL) == 1)
-    found = fraud.agg(F.count(F.lit(1)), *[F.count_if(F.col("margins")[r - 1] > 0).alias(f"r{r}") for r in rounds]).first()
-    return [n / found[0] if found[0] else 0.0 for n in found[1:]]
-
-
-def _finished(spark: SparkSession, path: str) -> DataFrame | None:
-    """All finished trials: one committed folder ``t=<id>`` per trial."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).drop("t")
-
-
-def _append(spark: SparkSession, path: str, row: dict, schema: str, trial_id: str) -> None:
-    """Records one finished trial in its own folder, so concurrent trials never
-    share a commit and a rerun of the same trial replaces it."""
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/t={trial_id}")
+def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The prepared providers, held-out ones in fold 1, and the model's columns."""
+    prepared = spark.read.parquet(ensure_model(spark, root, train=False).prepared)
+    cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
+    return prepared.withColumn("fold", F.when(F.col("split") == "test", TEST).otherwise(TRAIN)), cols
+
+
+def _held_scores(table: DataFrame, models: list[Candidate]) -> DataFrame:
+    """``model`` (its place), ``label`` and ``margin`` of the rows held out from each model."""
+    held = F.array(*[F.lit(m.held_fold) for m in models])
+    scores = table.select(F.col(LABEL).alias("label"), "fold", F.posexplode("margins").alias("model", "margin"))
+    return scores.filter(F.get(held, F.col("model")) == F.col("fold")).select("model", "label", "margin")
+
+
+def f1_by_model(scores: DataFrame) -> DataFrame:
+    """F1 of the fraud class at probability > 0.5; 0 when undefined."""
+    fraud, found = F.col("label") == 1, F.col("margin") > 0
+    tp, other = F.count_if(fraud & found), F.count_if(fraud != found)
+    return scores.groupBy("model").agg(zero_if_undefined(2 * tp, 2 * tp + other).alias("metric"))
+
+
+def recall_by_model(scores: DataFrame) -> DataFrame:
+    """Recall of the fraud class at probability > 0.5; 0 when there is none."""
+    fraud = F.col("label") == 1
+    return scores.groupBy("model").agg(zero_if_undefined(F.count_if(fraud & (F.col("margin") > 0)), F.count_if(fraud)).alias("metric"))
+
+
+def auc_by_model(scores: DataFrame) -> DataFrame:
+    """Area under the ROC curve."""
+    return grouped_auc(scores, "model", "label", "margin").withColumnRenamed("auc", "metric")
+
+
+def _run_trials(rows: DataFrame, cols: list[str], trials: list[tuple[dict, Candidate]], schema: str, metric: str,
+                measure: Callable[[DataFrame], DataFrame], path: str, together: int, deadline: float | None = None) -> DataFrame:
+    """Fits and scores the trials that the table at ``path`` lacks, ``together``
+    at a time, until the deadline. A trial is its row (``rounds`` among it or in
+    its candidate) and its model; trials that differ only in ``rounds`` share one fit."""
+    spark = rows.sparkSession
+    finished = lambda: spark.read.schema(f"{schema}, {metric} double").parquet(f"{path}/trials/*") if path_exists(spark, f"{path}/trials") else None
+    key = lambda row: json.dumps({k: v for k, v in row.items()}, sort_keys=True)
+    names = [c.split()[0] for c in schema.split(", ")]
+    before = finished()
+    done = {key(r.asDict()) for r in before.select(*names).collect()} if before is not None else set()
+    alike: dict[Candidate, list[dict]] = {}
+    for row, model in trials:
+        if key(row) not in done:
+            alike.setdefault(model, []).append(row)
+    left = list(alike)
+    for i in range(0, len(left), together):
+        models = left[i:i + together]
+        tag = hashlib.sha1("".join(key(r) for m in models for r in alike[m]).encode()).hexdigest()[:12]
+        wanted = {r: [(n, row) for n, m in enumerate(models) for row in alike[m] if row.get("rounds", m.params.rounds) == r]
+                  for r in sorted({row.get("rounds", m.params.rounds) for m in models for row in alike[m]})}
+        tables = boost_together(rows, cols, models, list(wanted), f"{path}/fits/{tag}", KEY, LABEL, deadline=deadline)
+        if tables is None:
+            break
+        scored = None
+        for r, of_round in wanted.items():
+            settings = spark.createDataFrame([{"model": n, **row} for n, row in of_round], f"model int, {schema}")
+            part = settings.join(measure(_held_scores(tables[r], models)), "model", "left").withColumnRenamed("metric", metric).drop("model")
+            scored = part if scored is None else scored.unionByName(part)
+        scored.coalesce(1).write.mode("overwrite").parquet(f"{path}/trials/{tag}")
+    after = finished()
+    return after if after is not None else spark.createDataFrame([], f"{schema}, {metric} double")
 
 
 def _best_flag(trials: DataFrame, order_col: str, metric: str) -> DataFrame:
@@ -68,44 +102,32 @@ def _best_flag(trials: DataFrame, order_col: str, metric: str) -> DataFrame:
         "best", F.col("_best").isNotNull()).drop("_best")
 
 
+def _keep_best(result: DataFrame, path: str, rows: DataFrame, cols: list[str], params: Callable) -> DataFrame:
+    """Refits the best trial's settings on ``rows`` and saves the model, once."""
+    best = result.filter("best").first()
+    if best is not None and not is_complete(rows.sparkSession, f"{path}/best_model/metadata"):
+        training.train_classifier(rows, cols, params(best), LABEL).write().overwrite().save(f"{path}/best_model")
+    return result
+
+
 HOLDOUT_GRID = dict(max_depth=[4, 6, 8], learning_rate=[0.01, 0.1], row_sample=[0.6, 0.8], feature_sample=[0.6, 0.8])
 
 
 def grid_search_holdout(spark: SparkSession, root: str, grid: dict | None = None, rounds: int = 100,
-                        pos_weight: float = 8.5, parallelism: int = 16) -> DataFrame:
+                        pos_weight: float = 8.5, parallelism: int = 24) -> DataFrame:
     """Hold-out AUC of every grid combination (trial 1.. in nesting order),
-    with ``best`` for the first highest; refits the best on all labelled rows."""
+    with ``best`` for the first highest; refits the best on all labelled rows.
+    ``parallelism`` models are fitted together."""
     grid = grid or HOLDOUT_GRID
-    store = ensure_model(spark, root, train=False)
-    prepared = spark.read.parquet(store.prepared)
-    cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
-    train, test = _ordered(prepared.filter(F.col("split") == "train")), _ordered(prepared.filter(F.col("split") == "test"))
-    combos = list(itertools.product(grid["max_depth"], grid["learning_rate"], grid["row_sample"], grid["feature_sample"]))
+    rows, cols = _prepared(spark, root)
     path = input_dir(spark, "grid_search_holdout", root, MERGE_INPUTS, json.dumps(grid, sort_keys=True), str(rounds))
-    schema = "trial int, max_depth int, learning_rate double, row_sample double, feature_sample double, auc double"
-    done_df = _finished(spark, f"{path}/trials")
-    done = {r.trial for r in done_df.select("trial").collect()} if done_df is not None else set()
-
-    def run(i_combo):
-        i, (d, lr, rs, fs) = i_combo
-        p = training.TreeParams(rounds, d, lr, rs, fs, pos_weight)
-        auc = _fit_score(train, test, cols, p, "auc")
-        _append(spark, f"{path}/trials", dict(trial=i, max_depth=d, learning_rate=lr, row_sample=rs,
-                                              feature_sample=fs, auc=auc), schema, str(i))
-
-    todo = [(i, c) for i, c in enumerate(combos, start=1) if i not in done]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, todo))
-    for held in (train, test):
-        held.unpersist()
-    trials = _finished(spark, f"{path}/trials")
-    result = _best_flag(trials, "trial", "auc").orderBy("trial")
-    best = result.filter("best").first()
-    if best is not None and not path_exists(spark, f"{path}/best_model"):
-        p = training.TreeParams(rounds, best.max_depth, best.learning_rate, best.row_sample, best.feature_sample,
-                                pos_weight)
-        training.train_classifier(prepared, cols, p, LABEL).write().overwrite().save(f"{path}/best_model")
-    return result
+    fit = lambda t: training.TreeParams(rounds, t["max_depth"], t["learning_rate"], t["row_sample"], t["feature_sample"], pos_weight)
+    names = ["max_depth", "learning_rate", "row_sample", "feature_sample"]
+    trials = [dict(trial=i, **dict(zip(names, c))) for i, c in enumerate(itertools.product(*[grid[n] for n in names]), start=1)]
+    found = _run_trials(rows, cols, [(t, Candidate(fit(t), TEST)) for t in trials],
+                        "trial int, max_depth int, learning_rate double, row_sample double, feature_sample double",
+                        "auc", auc_by_model, path, parallelism)
+    return _keep_best(_best_flag(found, "trial", "auc").orderBy("trial"), path, rows, cols, fit)
 
 
 CV_GRID = dict(rounds=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1, 0.3],
@@ -113,53 +135,25 @@ CV_GRID = dict(rounds=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1,
 
 
 def grid_search_cv(spark: SparkSession, root: str, grid: dict | None = None, k: int = 5,
-                   parallelism: int = 16) -> DataFrame:
+                   parallelism: int = 180) -> DataFrame:
     """Mean five-fold recall of the fraud class (probability > 0.5) per grid
-    combination on the training split; refits the best on all training rows."""
+    combination on the training split; refits the best on all training rows.
+
+    Boosting adds one tree after another, so the longest fit also holds the
+    shorter ones. ``parallelism`` models are fitted together."""
     grid = grid or CV_GRID
-    store = ensure_model(spark, root, train=False)
-    prepared = spark.read.parquet(store.prepared)
-    cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
-    folds = stratified_folds(spark, root).select(KEY, "fold")
-    train = prepared.filter(F.col("split") == "train").join(folds, KEY).cache()
-    combos = list(itertools.product(grid["rounds"], grid["max_depth"], grid["learning_rate"],
-                                    grid["row_sample"], grid["feature_sample"]))
+    rows, cols = _prepared(spark, root)
+    train = rows.filter(F.col("split") == "train").drop("fold").join(stratified_folds(spark, root).select(KEY, "fold"), KEY)
     path = input_dir(spark, "grid_search_cv", root, MERGE_INPUTS, json.dumps(grid, sort_keys=True), str(k))
-    schema = ("combo int, fold int, rounds int, max_depth int, learning_rate double, row_sample double, "
-              "feature_sample double, recall double")
-    done_df = _finished(spark, f"{path}/fold_trials")
-    done = {(r.combo, r.fold) for r in done_df.select("combo", "fold").collect()} if done_df is not None else set()
-    parts = {f: (_ordered(train.filter(F.col("fold") != f)), _ordered(train.filter(F.col("fold") == f))) for f in range(k)}
-
-    # Boosting adds one tree after another, so the longest fit also holds the shorter ones.
-    longest = max(grid["rounds"])
-    alike: dict[tuple, list[tuple[int, int]]] = {}
-    for ci, (rounds, *rest) in enumerate(combos, start=1):
-        alike.setdefault(tuple(rest), []).append((ci, rounds))
-
-    def run(task):
-        (d, lr, rs, fs), wanted, f = task
-        fit, held = parts[f]
-        model = training.fit_classifier(fit, cols, training.TreeParams(longest, d, lr, rs, fs, None), LABEL)
-        for (ci, rounds), recall in zip(wanted, staged_recall(model, held, cols, [r for _, r in wanted])):
-            _append(spark, f"{path}/fold_trials", dict(combo=ci, fold=f, rounds=rounds, max_depth=d, learning_rate=lr,
-                                                       row_sample=rs, feature_sample=fs, recall=recall), schema, f"{ci}_{f}")
-
-    todo = [(rest, left, f) for rest, same in alike.items() for f in range(k) if (left := [(c, r) for c, r in same if (c, f) not in done])]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, todo))
-    for held in (train, *(df for pair in parts.values() for df in pair)):
-        held.unpersist()
-    per_fold = _finished(spark, f"{path}/fold_trials")
-    combos_df = per_fold.groupBy("combo", "rounds", "max_depth", "learning_rate", "row_sample", "feature_sample").agg(
-        F.avg("recall").alias("mean_recall"))
-    result = _best_flag(combos_df, "combo", "mean_recall")
-    best = result.filter("best").first()
-    if best is not None and not path_exists(spark, f"{path}/best_model"):
-        p = training.TreeParams(best.rounds, best.max_depth, best.learning_rate, best.row_sample, best.feature_sample, None)
-        training.train_classifier(train, cols, p, LABEL).write().overwrite().save(f"{path}/best_model")
-    return result.orderBy("combo").select("rounds", "max_depth", "learning_rate", "row_sample", "feature_sample",
-                                          "mean_recall", "best")
+    fit = lambda t, rounds=None: training.TreeParams(rounds or t["rounds"], t["max_depth"], t["learning_rate"], t["row_sample"], t["feature_sample"], None)
+    names = ["rounds", "max_depth", "learning_rate", "row_sample", "feature_sample"]
+    combos = [dict(combo=i, **dict(zip(names, c))) for i, c in enumerate(itertools.product(*[grid[n] for n in names]), start=1)]
+    per_fold = _run_trials(train, cols, [({**t, "fold": f}, Candidate(fit(t, max(grid["rounds"])), f)) for t in combos for f in range(k)],
+                           "combo int, rounds int, max_depth int, learning_rate double, row_sample double, feature_sample double, fold int",
+                           "recall", recall_by_model, path, parallelism)
+    mean = per_fold.groupBy("combo", *names).agg(F.avg("recall").alias("mean_recall"))
+    result = _keep_best(_best_flag(mean, "combo", "mean_recall"), path, train, cols, fit)
+    return result.orderBy("combo").select(*names, "mean_recall", "best")
 
 
 SEARCH_SPACE = dict(max_depth=(3, 10), learning_rate=(0.01, 0.3), row_sample=(0.5, 1.0), feature_sample=(0.5, 1.0),
@@ -185,43 +179,20 @@ def draw_trials(n: int, seed: int = 42, space: dict | None = None) -> list[dict]
 
 
 def budgeted_search(spark: SparkSession, root: str, n_trials: int = 50, timeout: float = 3600.0,
-                    rounds: int = 100, seed: int = 42, parallelism: int = 16) -> DataFrame:
+                    rounds: int = 100, seed: int = 42, parallelism: int = 50) -> DataFrame:
     """Random search for the best hold-out F1 (probability > 0.5), stopping
     at ``n_trials`` or ``timeout`` seconds; resumes from the trials table and
-    refits the best settings."""
-    store = ensure_model(spark, root, train=False)
-    prepared = spark.read.parquet(store.prepared)
-    cols = [c for c in prepared.columns if c not in (KEY, LABEL, "split")]
-    train, test = _ordered(prepared.filter(F.col("split") == "train")), _ordered(prepared.filter(F.col("split") == "test"))
+    refits the best settings. ``parallelism`` trials are fitted together; those
+    still growing at the end of the time do not count."""
+    rows, cols = _prepared(spark, root)
     path = input_dir(spark, "budgeted_search", root, MERGE_INPUTS, str(seed), str(rounds))
-    schema = ("trial int, max_depth int, learning_rate double, row_sample double, feature_sample double, "
-              "pos_weight double, f1 double")
-    done_df = _finished(spark, f"{path}/trials")
-    done = {r.trial for r in done_df.select("trial").collect()} if done_df is not None else set()
     began = f"{path}/began"  # the limit counts from the first start, however often the search is resumed
     if not is_complete(spark, began):
         spark.createDataFrame([(time.time(),)], "at double").write.mode("overwrite").parquet(began)
     deadline = spark.read.parquet(began).first().at + timeout
-
-    def run(t):
-        if time.time() > deadline:
-            return
-        p = training.TreeParams(rounds, t["max_depth"], t["learning_rate"], t["row_sample"], t["feature_sample"],
-                                t["pos_weight"])
-        f1 = _fit_score(train, test, cols, p, "f1", 0.5)
-        _append(spark, f"{path}/trials", {**t, "f1": f1}, schema, str(t["trial"]))
-
-    todo = [t for t in draw_trials(n_trials, seed) if t["trial"] not in done]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, todo))
-    for held in (train, test):
-        held.unpersist()
-    trials = _finished(spark, f"{path}/trials")
-    result = _best_flag(trials, "trial", "f1").orderBy("trial")
-    best = result.filter("best").first()
-    if best is not None and not path_exists(spark, f"{path}/best_model"):
-        p = training.TreeParams(rounds, best.max_depth, best.learning_rate, best.row_sample, best.feature_sample,
-                                best.pos_weight)
-        training.train_classifier(prepared.filter(F.col("split") == "train"), cols, p, LABEL).write().overwrite().save(
-            f"{path}/best_model")
-    return result
+    fit = lambda t: training.TreeParams(rounds, t["max_depth"], t["learning_rate"], t["row_sample"], t["feature_sample"], t["pos_weight"])
+    found = _run_trials(rows, cols, [(t, Candidate(fit(t), TEST)) for t in draw_trials(n_trials, seed)],
+                        "trial int, max_depth int, learning_rate double, row_sample double, feature_sample double, pos_weight double",
+                        "f1", f1_by_model, path, parallelism, deadline)
+    result = _best_flag(found, "trial", "f1").orderBy("trial")
+    return _keep_best(result, path, rows.filter(F.col("split") == "train"), cols, fit)

@@ -28,16 +28,9 @@ def test_cv_grid_averages_folds(spark, sf001):
 
 
 def test_a_long_fit_holds_the_shorter_one(spark, sf001):
-    from pyspark.sql import functions as F
-    from claimguard.operators import metrics, training
-    from claimguard.plans import modeling
-
-    rows = modeling.preprocess_provider_features(spark, sf001)
-    cols = modeling._feature_cols(rows)
-    fits = {n: training.train_classifier(rows, cols, training.TreeParams(n, 2, 0.05, 0.8, 0.8, None)) for n in (2, 6)}
-    scored = {n: training.predict_probability(m, rows).select(F.col("PotentialFraud").alias("label"), F.col("Fraud_Probability").alias("score"))
-              for n, m in fits.items()}
-    assert tuning.staged_recall(fits[6], rows, cols, [2, 6]) == [metrics.binary_metrics(scored[n], 0.5, inclusive=False).first().recall for n in (2, 6)]
+    grid = lambda *rounds: dict(rounds=list(rounds), max_depth=[2], learning_rate=[0.05], row_sample=[0.8], feature_sample=[0.8])
+    both = tuning.grid_search_cv(spark, sf001, grid=grid(2, 6)).collect()
+    assert [[r.mean_recall for r in tuning.grid_search_cv(spark, sf001, grid=grid(n)).collect()] for n in (2, 6)] == [[r.mean_recall] for r in both]
 
 
 def test_budgeted_search_draws_are_stable(spark, sf001):
@@ -49,3 +42,5 @@ def test_budgeted_search_draws_are_stable(spark, sf001):
         assert t["pos_weight"] in (5.0, 10.0, 15.0, 20.0)
     rows = tuning.budgeted_search(spark, sf001, n_trials=2, rounds=2, parallelism=2).collect()
     assert [r.trial for r in rows] == [0, 1] and sum(r.best for r in rows) == 1
+    more = tuning.budgeted_search(spark, sf001, n_trials=3, rounds=2).collect()
+    assert [r.asDict() | {"best": None} for r in more[:2]] == [r.asDict() | {"best": None} for r in rows] and len(more) == 3
