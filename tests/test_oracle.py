@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from claimguard.plans import audit, claims, modeling, quality
+from claimguard.plans import audit, claims, modeling, quality, timeline
 from claimguard.plans.oracle import oracle_queries
 
 from compare import assert_same
 
-MODULES = [claims, quality, modeling, audit]
+MODULES = [claims, quality, modeling, audit, timeline]
 
 
 def job(name: str):
