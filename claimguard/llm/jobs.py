@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimguard.llm import chat, language, mixing, multiset, personal, pieces, quality, sharding, simhash, warc
+from claimguard.llm import chat, language, mixing, multiset, negatives, neighbours, personal, pieces, quality, resampling, sharding, simhash, warc
 from claimguard.llm.text import read_table
 from claimguard.session import shared_dir
 
@@ -96,3 +96,18 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     return mixing.mix(read_table(spark, folder, "documents")).drop("key")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows to every fiftieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def hard_negative_vectors(rows: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector."""
+    return negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws the documents that are most like the benchmark texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
