@@ -16,4 +16,4 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingestion jobs
 """
 
-__version__ = "0.1.3"
+__version__ = "0.2.0"

@@ -22,8 +22,7 @@ from claimguard.operators.ordering import with_rank
 from claimguard.schemas import CATEGORICAL_FEATURES
 
 # Feature-pruning presets: the default drops four weak most-frequent codes; the
-# packaged preset also drops two demographic modes and the first diagnosis code;
-# the low-importance presets drop features that carried little importance.
+# packaged preset also drops two demographic modes and the first diagnosis code.
 PRUNE_PRESETS = {
     "none": [],
     "default": [
@@ -35,16 +34,7 @@ PRUNE_PRESETS = {
         "ClmDiagnosisCode_3_Most_Frequent", "AttendingPhysician_Most_Frequent",
         "State_mode", "County_mode", "ClmDiagnosisCode_1_Most_Frequent",
     ],
-    "low_importance": [
-        "State_mode", "County_mode", "OPAnnualReimbursementAmt_mean", "OPAnnualReimbursementAmt_max",
-        "perc_allocated_used", "DeductibleAmtPaid_sum",
-    ],
-    "low_importance_more": ["ClmDiagnosisCode_1_Most_Frequent", "ClaimDuration_mean", "ChronicCond_Cancer_mean"],
 }
-PRUNE_PRESETS["all"] = sorted(set(
-    PRUNE_PRESETS["default"] + PRUNE_PRESETS["packaged"] + PRUNE_PRESETS["low_importance"] + PRUNE_PRESETS["low_importance_more"]
-    + ["avg_cost_per_claim", "perc_chronic_alz", "prv_avg_claims"]
-))
 
 MISSING_CATEGORY = "MISSING"
 
@@ -78,19 +68,34 @@ def standard_scale(df: DataFrame, stats: dict[str, tuple[float, float]]) -> Data
     return df.withColumns(out)
 
 
-def clip_outliers(df: DataFrame, cols, lower: float = 0.01, upper: float = 0.99, accuracy: int = 10000) -> DataFrame:
+def value_sketches(df: DataFrame, cols, k: int = 1000) -> DataFrame:
+    """``feature`` and ``sketch``: a KLL quantile sketch of each column's values, all
+    from one pass. Sketches of more rows can be merged in (``merged_sketches``)
+    without reading the old ones again. Ranks are off by about 0.3% for the default ``k``."""
+    one = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), k).alias(c) for c in cols])
+    return one.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("sketch")) for c in cols])))
+
+
+def merged_sketches(*parts: DataFrame) -> DataFrame:
+    """Sketches over the rows of all parts together."""
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("feature").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+
+
+def clip_outliers(df: DataFrame, cols, lower: float = 0.01, upper: float = 0.99, fitted: DataFrame | None = None) -> DataFrame:
     """Caps each column at its lower and upper quantiles; missing stays missing.
 
-    All quantiles come from one aggregation pass (``percentile_approx``).
-    """
-    bounds = df.agg(*[F.percentile_approx(c, [lower, upper], accuracy).alias(c) for c in cols])
-    out = {}
-    for c in cols:
-        b = bounds.select(F.col(c)).scalar()
-        lo, hi = b[0], b[1]
-        x = F.col(c)
-        out[c] = F.when(x.isNull(), x).when(x < lo, lo).when(x > hi, hi).otherwise(x)
-    return df.withColumns(out)
+    The quantiles are those of ``fitted`` (``value_sketches`` of the training rows) or,
+    without it, of ``df`` itself. A column without any value stays as it is."""
+    sketches = (fitted if fitted is not None else value_sketches(df, cols)).filter(F.col("feature").isin(*cols))
+    filled = F.when(F.kll_sketch_get_n_double("sketch") > 0, F.col("sketch"))
+    bounds = {r.feature: (r.low, r.high) for r in sketches.select(
+        "feature", *[F.kll_sketch_get_quantile_double(filled, F.lit(q)).alias(n) for q, n in ((lower, "low"), (upper, "high"))]).collect()}
+    clipped = {c: F.when(F.col(c).isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), F.col(c).cast("double"))))
+               for c, (lo, hi) in bounds.items() if lo is not None}
+    return df.withColumns(clipped)
 
 
 def _category_cells(df: DataFrame, cols, key: str) -> DataFrame:

@@ -224,7 +224,7 @@ def duplicate_claims_report(raw: DataFrame, table: str) -> DataFrame:
 
 
 # A provider ID: "PRV" and five digits.
-PROVIDER_ID_PATTERN = r"^PRV[0-9]{5}$"
+PROVIDER_ID_PATTERN = r"\APRV[0-9]{5}\z"
 
 
 def validate_provider_ids(df: DataFrame, col: str = "Provider") -> DataFrame:

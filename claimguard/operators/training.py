@@ -21,7 +21,11 @@ from claimguard.operators.sampling import with_class_weight
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Boosting settings; defaults are the final tuned configuration."""
+    """Boosting settings; defaults are the final tuned configuration.
+
+    ``partitions`` is the number of tasks in each step of a fit. The sampled rows
+    follow from it, so keep it to get the same model again; some 100,000
+    providers in each make good use of a cluster."""
 
     rounds: int = 100
     max_depth: int = 4
@@ -31,6 +35,7 @@ class TreeParams:
     pos_weight: float | None = 8.5
     max_bins: int = 32
     seed: int = 42
+    partitions: int = 4
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -70,15 +75,10 @@ def assemble_features(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error")
 
 
-# Row sampling depends on the place of each row, so training rows always lie
-# in this many partitions, by provider. A provider is less than a kilobyte, and
-# each boosting round runs several jobs, so few partitions do.
-PARTITIONS = 2
-
-
-def in_fixed_order(df: DataFrame, key: str = "Provider") -> DataFrame:
-    """The same rows at the same places, however ``df`` is laid out."""
-    return df.repartition(PARTITIONS, key).sortWithinPartitions(key)
+def in_fixed_order(df: DataFrame, key: str = "Provider", partitions: int = FINAL.partitions) -> DataFrame:
+    """The same rows at the same places, however ``df`` is laid out, because row
+    sampling depends on the place of each row."""
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_classifier(ordered: DataFrame, feature_cols: list[str], params: TreeParams = FINAL,
@@ -90,7 +90,7 @@ def fit_classifier(ordered: DataFrame, feature_cols: list[str], params: TreePara
 def train_classifier(df: DataFrame, feature_cols: list[str], params: TreeParams = FINAL,
                      label: str = "PotentialFraud", key: str = "Provider") -> PipelineModel:
     """Fits assembler and boosted trees on ``df`` (already the training rows)."""
-    data = in_fixed_order(df, key).cache()
+    data = in_fixed_order(df, key, params.partitions).cache()
     try:
         return fit_classifier(data, feature_cols, params, label)
     finally:

@@ -87,6 +87,18 @@ def encode_categoricals(spark: SparkSession, root: str, out: str | None = None)
     return preprocessing.encode_categoricals(f.select(KEY, *cats), vocab, sizes).select(KEY, *cats)
 
 
+def clip_outliers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Numeric features of labelled providers, capped at the 1% and 99% quantiles
+    of the training providers. The quantile sketches are kept, so later
+    providers are capped alike and new training rows can be merged in."""
+    f = split_features(spark, root)
+    numeric = [c for c in features.FEATURE_ORDER if c not in CATEGORICAL_FEATURES]
+    folder = out or input_dir(spark, "value_sketches", root, MERGE_INPUTS)
+    if not is_complete(spark, folder):
+        preprocessing.value_sketches(f.filter(F.col("split") == "train"), numeric).write.mode("overwrite").parquet(folder)
+    return preprocessing.clip_outliers(f, numeric, fitted=spark.read.parquet(folder)).select(KEY, "split", *numeric)
+
+
 @dataclass
 class ModelStore:
     """Paths of one trained model's artefacts."""
@@ -425,9 +437,11 @@ def feature_drift(trained: DataFrame, scored: DataFrame, columns: list[str]) ->
     totals = both.groupBy("feature").agg(here(0).alias("train_values"), here(1).alias("scored_values"),
                                          mean(0).alias("train_mean"), mean(1).alias("scored_mean"))
     steps = both.filter("value IS NOT NULL").groupBy("feature", F.round("value", 6).alias("value")).agg(here(0).alias("a"), here(1).alias("b"))
-    upto = Window.partitionBy("feature").orderBy("value")  # a feature has no more values than there are providers
-    shares = steps.select("feature", F.sum("a").over(upto).alias("a"), F.sum("b").over(upto).alias("b")).join(totals, "feature")
-    gap = F.abs(F.try_divide("a", "train_values") - F.try_divide("b", "scored_values"))
+    # Running totals go on from feature to feature, so those before a feature are taken off.
+    running = with_running_totals(steps, [F.col("feature"), F.col("value")], ["a", "b"])
+    before = running.groupBy("feature").agg(*[F.min(F.col(f"cum_{c}") - F.col(c)).alias(f"_{c}") for c in "ab"])
+    shares = running.join(before, "feature").join(totals, "feature")
+    gap = F.abs(F.try_divide(F.col("cum_a") - F.col("_a"), "train_values") - F.try_divide(F.col("cum_b") - F.col("_b"), "scored_values"))
     return totals.join(shares.groupBy("feature").agg(F.max(gap).alias("distance")), "feature", "left")
 
 

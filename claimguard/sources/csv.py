@@ -22,8 +22,8 @@ MISSING_TOKENS = ("", "NA")
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _read_text(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    df = spark.read.options(**DIALECT, multiLine=True, encoding=encoding, mode="PERMISSIVE").csv(path)
+def _read_text(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
+    df = spark.read.options(**DIALECT, multiLine=line_breaks, encoding=encoding, mode="PERMISSIVE").csv(path)
     return df.toDF(*[c.strip() for c in df.columns])
 
 
@@ -32,13 +32,16 @@ def _missing_to_null(c: str):
 
 
 def csv_typed_scan(spark: SparkSession, path: str | list[str], types: dict[str, T.DataType],
-                   dates=(), encoding: str = "UTF-8") -> DataFrame:
+                   dates=(), encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """Reads CSV files with declared types by column name and parsed dates.
 
+    Fields may hold line breaks, so one task reads a whole file. Where none does,
+    ``line_breaks=False`` lets Spark split large files over tasks.
+
     Unlisted columns stay text. Numbers are read through double so that
     ``1.0`` becomes the integer 1; unparseable values become null.
     """
-    df = _read_text(spark, path, encoding)
+    df = _read_text(spark, path, encoding, line_breaks)
     out = []
     for c in df.columns:
         v = _missing_to_null(c)
@@ -78,15 +81,16 @@ def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return found
 
 
-def csv_multifile_scan(spark: SparkSession, folder: str, types: dict | None = None, dates=()) -> DataFrame:
+def csv_multifile_scan(spark: SparkSession, folder: str, types: dict | None = None, dates=(), line_breaks: bool = True) -> DataFrame:
     """Reads the CSV part files of a folder, matching columns by name.
+    ``line_breaks`` is that of ``csv_typed_scan``.
 
     Spark applies one header to all files of a read, so files are read
     together by header. Empty files are skipped; no file at all is an error."""
     groups = _files_by_header(spark, folder)
     if not groups:
         raise FileNotFoundError(f"no CSV files with a header in {folder}")
-    frames = [csv_typed_scan(spark, groups[h], types or {}, dates) for h in sorted(groups)]
+    frames = [csv_typed_scan(spark, groups[h], types or {}, dates, line_breaks=line_breaks) for h in sorted(groups)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

@@ -8,7 +8,7 @@ after a restart:
 * ``ingest`` upserts every micro-batch into a keyed claims table (newest
   record per ClaimID wins, see ``KeyedClaimsTable``);
 * ``maintain_provider_totals`` keeps the newest record of every claim in
-  such a table and the totals per provider over these records;
+  Spark's state store and adds up what each batch changes for its providers;
 * ``arrival_monitor`` keeps per-arrival-day counts in Spark's checkpointed
   state store and rewrites the (small) day table after each batch.
 
@@ -18,12 +18,18 @@ stop; a scheduler restarts the same job for the next arrivals.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimguard.functions.dates import parse_iso_date
-from claimguard.operators.cleaning import latest_version
+from claimguard.functions.workers import ship_by_value
 from claimguard.operators.upsert import KeyedClaimsTable
 from claimguard.schemas import RAW_INPATIENT, RAW_OUTPATIENT, struct_of
+from claimguard.sources.parquet import is_complete
 
 STREAM_COLUMNS = ["kind", "ClaimID", "Provider", "BeneID", "ClaimStartDt", "ClaimEndDt",
                   "InscClaimAmtReimbursed", "DeductibleAmtPaid", "received_at"]
@@ -66,16 +72,6 @@ def usable_claims(latest: DataFrame) -> DataFrame:
         (F.col("kind") == "out") | (F.col("Provider").isNotNull() & F.col("InscClaimAmtReimbursed").isNotNull()))
 
 
-def provider_totals(latest: DataFrame) -> DataFrame:
-    """Claims, inpatient claims, reimbursement and last arrival per provider."""
-    return latest.filter(F.col("Provider").isNotNull()).groupBy("Provider").agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.count_if(F.col("kind") == "in").alias("inpatient_claims"),
-        F.coalesce(F.sum("InscClaimAmtReimbursed"), F.lit(0.0)).cast("double").alias("reimbursed"),
-        F.max("received_at").alias("last_received_at"),
-    )
-
-
 def ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
            available_now: bool = True, compact_every: int = 50):
     """Runs the ingestion query; returns the keyed claims table. Every
@@ -130,38 +126,86 @@ def arrival_monitor(spark: SparkSession, stream: DataFrame, out_path: str, check
     return q
 
 
-def latest_batch_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The output of the highest committed batch under ``path``."""
+def committed(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
+    """Numbers of the finished folders ``<prefix><number>`` under ``path``, in order."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            best = n if best is None or n > best else best
-    return None if best is None else spark.read.parquet(f"{path}/batch={best}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and is_complete(spark, f"{path}/{n}"))
+
+
+def latest_batch_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The output of the highest committed batch under ``path`` (below ``before``)."""
+    done = [n for n in committed(spark, path) if before is None or n < before]
+    return spark.read.parquet(f"{path}/batch={done[-1]}") if done else None
+
+
+_CHANGE = "Provider string, inpatient boolean, amount double, at long, sign int"
+
+
+def _replace(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps a claim's newest record as its state. A newer one takes back what
+    the old one added to its provider and adds its own part."""
+    old = new = state.get if state.exists else None
+    for pdf in records:
+        for r in pdf[["Provider", "inpatient", "amount", "at"]].itertuples(index=False):
+            if new is None or r.at > new[3]:
+                new = (r.Provider, bool(r.inpatient), None if pd.isna(r.amount) else float(r.amount), int(r.at))
+    if new is not old:
+        state.update(new)
+        yield pd.DataFrame([(*r, sign) for r, sign in ((old, -1), (new, 1)) if r is not None], columns=[c.split()[0] for c in _CHANGE.split(", ")])
+
+
+def _ledger(spark: SparkSession, path: str, upto: int) -> DataFrame:
+    """Arrival times of the records that count (``n`` of them) up to a batch:
+    the last summary before it and the changes since."""
+    sums = [n for n in committed(spark, f"{path}/arrivals") if n <= upto][-1:]
+    later = [n for n in committed(spark, f"{path}/changes") if n <= upto and (not sums or n > sums[0])]
+    parts = [spark.read.parquet(f"{path}/arrivals/batch={n}") for n in sums]
+    if later:
+        parts.append(spark.read.schema(_CHANGE).parquet(*[f"{path}/changes/batch={n}" for n in later]).select("Provider", "at", F.col("sign").cast("bigint").alias("n")))
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("Provider", "at").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
 def maintain_provider_totals(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
                              available_now: bool = True, compact_every: int = 50):
-    """Runs the totals query: each micro-batch updates the keyed table of
-    newest records and writes the totals anew under its batch id, so a
-    replayed batch or a claim that moves to another provider leaves no trace."""
-    table = KeyedClaimsTable(spark, f"{path}/newest")
+    """Runs the totals query. Spark's state store keeps the newest record of
+    each claim, so a micro-batch works on its own claims only: it gives the
+    changes of their providers, which are added to the totals (one row for each
+    provider) under the batch's id. A replayed batch gives the same changes and
+    starts from the totals before it.
+
+    Sums can be taken back, the latest arrival cannot. Where a provider loses the
+    claim that arrived last, the next one is looked up in the changes so far, which
+    are summed up every ``compact_every`` batches.
+    """
+    records = stream.select("ClaimID", "Provider", (F.col("kind") == "in").alias("inpatient"), F.col("InscClaimAmtReimbursed").alias("amount"),
+                            F.unix_micros("received_at").alias("at"))
+    ship_by_value(__name__)
+    changes = records.groupBy("ClaimID").applyInPandasWithState(
+        _replace, _CHANGE, "Provider string, inpatient boolean, amount double, at long", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("ClaimID", "kind", "Provider", "InscClaimAmtReimbursed", "received_at")
-        table.upsert(latest_version(records), batch_id)
+        batch.write.mode("overwrite").parquet(f"{path}/changes/batch={batch_id}")
+        new = spark.read.schema(_CHANGE).parquet(f"{path}/changes/batch={batch_id}").filter("Provider IS NOT NULL").select(
+            "Provider", F.col("sign").cast("bigint").alias("claims"), F.when(F.col("inpatient"), F.col("sign")).otherwise(0).cast("bigint").alias("inpatient_claims"),
+            (F.col("amount").cast("decimal(20,4)") * F.col("sign")).cast("decimal(38,4)").alias("reimbursed"),
+            F.when(F.col("sign") > 0, F.col("at")).alias("last"), F.when(F.col("sign") < 0, F.col("at")).alias("gone"))
+        before = latest_batch_table(spark, f"{path}/totals", before=batch_id)
+        both = new if before is None else before.withColumn("gone", F.lit(None).cast("bigint")).unionByName(new)
+        totals = both.groupBy("Provider").agg(
+            F.sum("claims").alias("claims"), F.sum("inpatient_claims").alias("inpatient_claims"), F.sum("reimbursed").cast("decimal(38,4)").alias("reimbursed"),
+            F.max("last").alias("last"), F.max("gone").alias("gone")).filter("claims > 0")
+        lost = totals.filter("gone >= last").select("Provider")
+        if not lost.isEmpty():
+            found = _ledger(spark, path, batch_id).join(lost, "Provider", "left_semi").groupBy("Provider").agg(F.max("at").alias("found"))
+            totals = totals.join(found, "Provider", "left").withColumn("last", F.coalesce("found", "last")).drop("found")
+        totals.drop("gone").write.mode("overwrite").parquet(f"{path}/totals/batch={batch_id}")
         if batch_id % compact_every == compact_every - 1:
-            table.compact()
-        provider_totals(table.current(with_versions=False)).write.mode("overwrite").parquet(f"{path}/totals/batch={batch_id}")
+            _ledger(spark, path, batch_id).write.mode("overwrite").parquet(f"{path}/arrivals/batch={batch_id}")
 
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     q = w.start()
     if available_now:
@@ -171,4 +215,7 @@ def maintain_provider_totals(spark: SparkSession, stream: DataFrame, path: str,
 
 def current_provider_totals(spark: SparkSession, path: str) -> DataFrame | None:
     """The totals after the last committed micro-batch."""
-    return latest_batch_table(spark, f"{path}/totals")
+    totals = latest_batch_table(spark, f"{path}/totals")
+    return None if totals is None else totals.select(
+        "Provider", "claims", "inpatient_claims", F.coalesce(F.col("reimbursed").cast("double"), F.lit(0.0)).alias("reimbursed"),
+        F.timestamp_micros("last").alias("last_received_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimguard.operators import explain, reports
-from claimguard.operators.preprocessing import clip_outliers
+from claimguard.operators.preprocessing import clip_outliers, merged_sketches, value_sketches
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,14 @@ def test_clipping_moves_outliers_to_the_bounds(spark):
     values = spark.createDataFrame([(float(i),) for i in range(101)] + [(None,)], "x double")
     got = [r.x for r in clip_outliers(values, ["x"], 0.1, 0.9).collect()]
     assert (min(x for x in got if x is not None), max(x for x in got if x is not None), got.count(None)) == (10.0, 90.0, 1)
+
+
+def test_clipping_bounds_come_from_the_fitted_rows(spark):
+    n = 20_000
+    halves = [spark.range(i * n // 2, (i + 1) * n // 2).selectExpr("double(id) AS x", "double(NULL) AS y") for i in range(2)]
+    fitted = merged_sketches(*[value_sketches(h, ["x", "y"]) for h in halves])
+    new = spark.createDataFrame([(-5.0, 1.0), (1e9, 2.0), (n / 2, None), (None, 4.0)], "x double, y double")
+    got = clip_outliers(new, ["x", "y"], fitted=fitted).collect()
+    low, high = got[0].x, got[1].x
+    assert abs(low - 0.01 * n) < 0.005 * n and abs(high - 0.99 * n) < 0.005 * n  # ranks within half a percent
+    assert [r.x for r in got[2:]] == [n / 2, None] and [r.y for r in got] == [1.0, 2.0, None, 4.0]
