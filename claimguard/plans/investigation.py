@@ -1,5 +1,5 @@
-"""Jobs for those who follow up the scores: case files, and how early the
-model would have recognised fraud."""
+"""Jobs for those who follow up the scores: case files, how early the model would
+have recognised fraud, and providers tied to known fraud by their physicians."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import cleaning, features, merging, preprocessing, training
 from claimguard.operators.history import midnight
+from claimguard.operators.network import linked_risk
 from claimguard.plans.audit import claim_audit_findings
 from claimguard.plans.claims import MERGE_INPUTS, clean_beneficiary_frame, clean_labels_frame, combine_claims, input_dir
 from claimguard.plans.modeling import KEY, LABEL, SCORING_INPUTS, ensure_model, explain_provider_scores, score_unlabelled_providers, stratified_split
 from claimguard.plans.timeline import claims_during_stay
+from claimguard.schemas import PHYSICIAN_ROLES
 from claimguard.sources.parquet import is_complete
 from claimguard.sources.tables import read_raw
 
@@ -80,3 +82,15 @@ def score_history(spark: SparkSession, root: str, dates: list[str] | None = None
             scored.join(known.select(KEY, F.col("TotalClaims").cast("bigint")), KEY).select(
                 F.lit(date).cast("date").alias("as_of"), KEY, F.col(LABEL).cast("int"), "TotalClaims", "Fraud_Probability").write.mode("overwrite").parquet(f"{folder}/{date}")
     return spark.read.parquet(*[f"{folder}/{date}" for date in as_of])
+
+
+def linked_provider_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How closely shared physicians tie each provider to known fraudulent ones,
+    labelled or not. A seed without any physician keeps its start."""
+    claims = combine_claims(spark, root).filter("Provider IS NOT NULL").select("Provider", *PHYSICIAN_ROLES)
+    named = claims.select(F.col("Provider").alias("a"), F.explode(F.array_distinct(F.array(*PHYSICIAN_ROLES))).alias("b")).filter("b IS NOT NULL")
+    providers = claims.select("Provider").distinct().join(clean_labels_frame(spark, root).select("Provider", LABEL), "Provider", "left").checkpoint()
+    seeds = providers.filter(F.col(LABEL) == 1).select(F.col("Provider").alias("a"))
+    scores = linked_risk(named.groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")), seeds)
+    alone = F.when(F.col(LABEL) == 1, 0.15 / F.greatest(providers.filter(F.col(LABEL) == 1).select(F.count(F.lit(1))).scalar(), F.lit(1))).otherwise(0.0)
+    return providers.join(scores.withColumnRenamed("a", "Provider"), "Provider", "left").select("Provider", LABEL, F.coalesce("score", alone).alias("score"))
