@@ -32,17 +32,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def gathered(rows: DataFrame, value: Column) -> DataFrame:
+    """``conv_id`` and ``t``, the sorted values of each conversation. Rows with a
+    null ``conv_id`` belong to none and stay apart, each on its own."""
+    known = rows.filter("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(value)).alias("t"))
+    return known.unionByName(rows.filter("conv_id IS NULL").select("conv_id", F.array(value).alias("t")))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Examples ``conv_id``, ``example`` (from 0), ``formatted``,
     ``loss_start`` (code points before the trainable text) and ``loss_length``.
 
     Turns are taken in order of ``turn``, equal ones by role and text. A null
-    text or role counts as empty; repeated rows are turns of their own. Rows
-    with a null ``conv_id`` form one conversation. Other columns are ignored.
+    text or role counts as empty; repeated rows are turns of their own. Each row
+    with a null ``conv_id`` is a conversation of its own. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    per_turn = turns.select("conv_id", F.struct("turn", role.alias("role"), text.alias("text")).alias("t"))
-    per_conv = per_turn.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t")).select(
+    per_conv = gathered(turns, F.struct("turn", role.alias("role"), text.alias("text"))).select(
         "conv_id",
         F.transform("t", lambda t: F.struct(
             (t.role == TRAINED_ROLE).alias("trained"),

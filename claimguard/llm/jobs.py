@@ -38,9 +38,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     rows = chat.format_conversations(turns)
     read = rows.select("conv_id", "example", F.length("formatted").cast("bigint").alias("chars"), "loss_length",
                        chat.trainable_text(F.col("formatted"), F.col("loss_start"), F.col("loss_length")).alias("loss"), "formatted")
-    per_conv = read.groupBy("conv_id").agg(
-        F.max_by("formatted", "example").alias("whole"), F.sum("chars").alias("formatted_chars"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "loss"))), lambda r: r.loss), "").alias("loss"))
+    last = F.max_by("formatted", "example").alias("whole"), F.sum("chars").alias("formatted_chars")
+    losses = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "loss"))), lambda r: r.loss), "").alias("loss")
+    # A turn without a conversation has a single example.
+    per_conv = read.filter("conv_id IS NOT NULL").groupBy("conv_id").agg(*last, losses).unionByName(
+        read.filter("conv_id IS NULL").select("conv_id", F.col("formatted").alias("whole"), F.col("chars").alias("formatted_chars"), "loss"))
     turn_list = per_conv.withColumn("turns", chat.read_turns(F.col("whole")))
     text = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     digest = lambda c: F.sha2(c.cast("binary"), 256)
@@ -50,7 +52,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Additive fingerprints of every document and of an edited copy of it."""
-    return multiset.fingerprint_edits(read_table(spark, folder, "documents"))
+    return multiset.fingerprint_edits(read_table(spark, folder, "documents")).drop("vector")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +62,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, to).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def document_quality(spark: SparkSession, folder: str, policy: str = "v2") -> DataFrame:
-    """Measurements, failed rules and the verdict of a policy for every document."""
+def document_quality(spark: SparkSession, folder: str, policy: str = "v3") -> DataFrame:
+    """Measurements, failed rules and the verdict of a policy for every document,
+    and the rule that alone decides it, if one does."""
     return quality.ledger(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.fails(quality.BASE_RULES).alias("base_failed"),
-        (~quality.fails(set(quality.BASE_RULES) | set(quality.POLICIES[policy]))).alias("kept"), "failed")
+        (~quality.fails(set(quality.BASE_RULES) | set(quality.POLICIES[policy]))).alias("kept"), "failed", quality.sole_rule().alias("sole_rule"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +98,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
-    return mixing.mix(read_table(spark, folder, "documents")).drop("key")
+    return mixing.mix(read_table(spark, folder, "documents")).drop("key", "places")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ stream, which starts over after its end. The mix is a schedule of slots. Slot
 source's share of the unit interval. As these points are spread evenly, every
 stretch of the schedule has close to the target mix. The words due from a source
 are cut evenly over the slots that it got, so it gives its target to the word.
+Documents written in order of their slots follow the mix all along.
 """
 
 from __future__ import annotations
@@ -59,8 +60,10 @@ def schedule(spark, slot_shares: list[float]) -> DataFrame:
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, slots: int = SLOTS) -> DataFrame:
     """``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken``
-    (the words of the document that the mix takes, repeats counted) and
-    ``key``, the document's key.
+    (the words of the document that the mix takes, repeats counted), ``key``,
+    the document's key, and ``places``: for each time that the mix takes the
+    document, in order, the first ``slot`` of the schedule that holds it and the
+    ``words`` taken from its start, fewer than all where the target ends.
 
     Sources count by code point, a null source last, with ``weights``
     repeating; each gives its target, rounded to a word. A null text has no words and none are taken. Repeated rows are
@@ -73,8 +76,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     totals = {r["source"]: r["n"] or 0 for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
     sizes = [totals[s] for s in names]
+    nowhere = F.array().cast("array<struct<slot: bigint, words: bigint>>")
     if not sum(sizes):
-        return sized.select("doc_id", "size", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("taken"), "key")
+        return sized.select("doc_id", "size", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("bigint").alias("taken"), "key", nowhere.alias("places"))
     aims = targets(sizes, weights, max_repeats)
     due = [round(t) for t in aims]
     plan = schedule(spark, [max(LEAST_SLOTS, n * slots / sum(sizes)) if n else 0.0 for n in due])
@@ -99,8 +103,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     first, last = (F.expr(f"(({w} + 1) * slots - 1) div due") for w in ("`from`", "(`to` - 1)"))
     parts = passes.select("*", F.explode(F.sequence(first, last)).alias("rank"))
     inside = F.expr("least(`to`, ((rank + 1) * due) div slots) - greatest(`from`, (rank * due) div slots)")
-    taken = (parts.join(plan, ["source", "rank"]).groupBy("doc_id", "key", "source", "size", "start", "source_size", "target")
-             .agg(F.sum(inside).alias("taken")))
-    columns = ["doc_id", "size", "source_size", "target", "taken", "key"]
-    rest = placed.filter("size = 0 OR start >= due").withColumn("taken", F.lit(0).cast("bigint"))
+    document = ["doc_id", "key", "source", "size", "start", "source_size", "target"]
+    each = parts.join(plan, ["source", "rank"]).groupBy(*document, "pass").agg(F.min("slot").alias("slot"), F.sum(inside).alias("words"))
+    taken = each.groupBy(*document).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("places"))
+    columns = ["doc_id", "size", "source_size", "target", "taken", "key", "places"]
+    rest = placed.filter("size = 0 OR start >= due").withColumns({"taken": F.lit(0).cast("bigint"), "places": nowhere})
     return taken.select(*columns).unionByName(rest.select(*columns))

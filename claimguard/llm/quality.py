@@ -17,12 +17,20 @@ RULES = {
     "few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
-    "long_or_short_words": "word_chars < 2 * n_words OR word_chars > 12 * n_words",
+    "long_or_short_words": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_capitals > word_chars",
+    "repeated_passages": "5 * n_passage_words > n_words",
+    "repeated_line_text": "10 * dup_line_chars > 3 * n_line_chars",
+    "bullet_lines": "10 * n_bullet_lines > 9 * n_lines",
+    "cut_off_lines": "10 * n_ellipsis_lines > 3 * n_lines",
+    "words_without_letters": "5 * n_lettered_words < 4 * n_words",
 }
+BULLET = r"^[\x20\x09-\x0D]*[-*•‣◦–]"
+ELLIPSIS = r"(\.\.\.|…)[\x20\x09-\x0D]*$"
+LETTERED = r"[^\x20\x09-\x0D\p{L}]*+\p{L}[^\x20\x09-\x0D]*+"  # a word with a letter in it
 BASE_RULES = ("few_words", "repeated_words")
-POLICIES = {"v1": BASE_RULES, "v2": tuple(RULES)}
+POLICIES = {"v1": BASE_RULES, "v2": tuple(RULES)[:6], "v3": tuple(RULES)}
 
 
 def mask(rules) -> int:
@@ -30,8 +38,14 @@ def mask(rules) -> int:
     return sum(1 << names.index(r) for r in rules)
 
 
-def _repeated_words(found: Column) -> Column:
-    """Words that lie in a three-word window occurring twice or more.
+def _threes(hashes: Column, step: int) -> Column:
+    """Hashes of each three values that lie ``step`` apart."""
+    return bind(hashes, lambda w: F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2 * step, F.lit(0))),
+                                              lambda x, i: F.xxhash64(x, F.get(w, i + step), F.get(w, i + 2 * step))))
+
+
+def _repeated_words(windows: Column, width: int) -> Column:
+    """Words that lie in a window of ``width`` words occurring twice or more.
 
     Windows are hashed and sorted as longs whose low bits hold the window's
     place, so equal windows become neighbours without a join or a shuffle.
@@ -49,12 +63,9 @@ def _repeated_words(found: Column) -> Column:
 
         packed = F.transform(h, lambda x, i: x.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("bigint")))
         at = F.sort_array(F.transform(bind(F.sort_array(packed), places), lambda x: x.bitwiseAND(low)))
-        start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
-        return F.aggregate(at, start, lambda s, p: F.struct(p.alias("last"), (s.n + F.least(F.lit(3), p - s.last)).alias("n")), lambda s: s.n)
+        start = F.struct(F.lit(-width).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
+        return F.aggregate(at, start, lambda s, p: F.struct(p.alias("last"), (s.n + F.least(F.lit(width), p - s.last)).alias("n")), lambda s: s.n)
 
-    hashes = F.transform(found, lambda w: F.xxhash64(w))
-    windows = bind(hashes, lambda w: F.transform(
-        F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
     return bind(windows, covered)
 
 
@@ -66,12 +77,20 @@ def ledger(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    measured = docs.select("doc_id", text.alias("text"), words(F.col("text")).alias("w"), lines.alias("lines")).select(
-        "doc_id", F.size("w").cast("bigint").alias("n_words"), F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"),
+    windows = _threes(F.transform("w", lambda w: F.xxhash64(w)), 1)
+    chars = lambda c: F.length(F.array_join(c, "")).cast("bigint")
+    lines_like = lambda pattern: F.size(F.filter("lines", lambda line: line.rlike(pattern))).cast("bigint")
+    parts = docs.select("doc_id", text.alias("text"), words(F.col("text")).alias("w"), lines.alias("lines"))
+    measured = parts.select("*", windows.alias("windows"), F.array_distinct("lines").alias("different")).select(
+        "doc_id", F.size("w").cast("bigint").alias("n_words"), chars("w").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("w")).alias("n_repeat_words"), F.size("lines").cast("bigint").alias("n_lines"),
-        F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"))
+        (F.size("lines") - F.size("different")).cast("bigint").alias("n_dup_lines"),
+        _repeated_words(F.col("windows"), 3).alias("n_repeat_words"), F.size("lines").cast("bigint").alias("n_lines"),
+        F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
+        _repeated_words(_threes(F.col("windows"), 3), 9).alias("n_passage_words"),
+        chars("lines").alias("n_line_chars"), (chars("lines") - chars("different")).alias("dup_line_chars"),
+        lines_like(BULLET).alias("n_bullet_lines"), lines_like(ELLIPSIS).alias("n_ellipsis_lines"),
+        F.regexp_count("text", F.lit(LETTERED)).cast("bigint").alias("n_lettered_words"))
     bits = sum((F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())), F.lit(0))
     return measured.withColumn("failed", bits.cast("bigint"))
 
@@ -81,6 +100,12 @@ def fails(policy_rules) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask(policy_rules))) != 0
 
 
+def sole_rule() -> Column:
+    """The rule without which a ledger row would pass all rules; null where
+    none or several failed."""
+    return F.element_at(F.create_map(*[F.lit(x) for i, r in enumerate(RULES) for x in (1 << i, r)]), F.col("failed").cast("int"))
+
+
 def ablation(rows: DataFrame, policy_rules) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that fail
     it alone and would be kept without it."""

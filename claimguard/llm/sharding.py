@@ -1,8 +1,8 @@
 """Shards of near equal size by histogram sort.
 
-Documents are ordered by a key: the hash of the text, then that of the id, as
-hexadecimal digits. Equal texts so stay together unless a shard ends among
-them. The bytes below evenly spaced candidate boundaries are counted exactly
+Documents are ordered by a key: the hash of the text, then that of the id, then
+that of a row number, as hexadecimal digits. Equal texts so stay together unless
+a shard ends among them, and even equal rows can be parted. The bytes below evenly spaced candidate boundaries are counted exactly
 over all partitions; where a count is not yet close enough to its target, the
 next round counts three digits deeper inside that one gap. When every
 boundary meets the tolerance, rows move once, to their place.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from claimguard.session import shared_dir
 
-DIGITS, KEY_LENGTH = 3, 32
+DIGITS, KEY_LENGTH = 3, 48
 # A shard is sorted in runs, one task each: as many as fill the session's
 # shuffle partitions, between these bounds. The first round of counts settles
 # the cuts between the runs of a shard.
@@ -69,7 +69,8 @@ def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.0005) -> DataF
     digits = lambda c: F.lower(F.lpad(F.hex(F.xxhash64(c)), 16, "0"))
     rows = docs.select(
         "doc_id", (F.octet_length(data) + 1).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"),
-        F.concat(digits(F.coalesce("text", F.lit(""))), digits("doc_id")).alias("key")).checkpoint()
+        F.concat(digits(F.coalesce("text", F.lit(""))), digits("doc_id"),
+                 digits(F.monotonically_increasing_id())).alias("key")).checkpoint()  # which fixes the row numbers
     tasks = min(MAX_RUNS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     runs = max(MIN_RUNS_PER_SHARD, tasks // shards)
     cuts = F.array(*[F.lit(c) for c in _splitters(rows, shards, runs, tolerance)]).cast("array<string>")

@@ -23,6 +23,7 @@ from claimguard.llm.text import small_batches
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 ARCHIVE_BYTES = 16 << 20
+READ_BYTES = 8 << 20  # neighbouring records fetched together
 # Payloads below this size are always stored, even if equal to another.
 REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -66,6 +67,19 @@ def members(read_at: ReadAt, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
+def stored_records(read_at: ReadAt, size: int, read_bytes: int = READ_BYTES) -> Iterator[bytes]:
+    """The records of an archive of ``size`` bytes in order. One read fetches a
+    stretch of about ``read_bytes``; a longer record is fetched whole."""
+    found = members(read_at, size)
+    (start, length), (base, total) = found[INDEX], found[RECORDS]
+    held, held_at = b"", 0
+    for line in read_at(start, length).splitlines():
+        at, n = map(int, line.split())
+        if at + n > held_at + len(held):
+            held, held_at = read_at(base + at, min(max(n, read_bytes), total - at)), at
+        yield held[at - held_at:at - held_at + n]
+
+
 def _record(page: dict, date: str) -> bytes:
     payload, revisit = page["payload"], page["refers_to"] is not None
     url = "".join(c if " " < c else f"%{ord(c):02X}" for c in page["url"] or "urn:none")
@@ -147,8 +161,7 @@ SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigint, pay
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the archives in ``folder``, each fetched by its
-    byte range. A revisit has no payload of its own, but its size and digest."""
+    """One row per record of the archives in ``folder``, fetched by byte ranges. A revisit has no payload of its own, but its size and digest."""
     arrow = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                        ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
@@ -157,13 +170,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for uri, size in zip(b.column("path").to_pylist(), b.column("length").to_pylist()):
                 store, path = fs.FileSystem.from_uri(uri if "://" in uri else uri.replace(":/", ":///", 1))
                 with store.open_input_file(path) as f:
-                    found = members(lambda at, n: f.read_at(n, at), size)
-                    start, length = found[INDEX]
-                    base = found[RECORDS][0]
                     held = []
-                    for line in f.read_at(length, start).splitlines():
-                        at, n = map(int, line.split())
-                        held.append(_parsed(f.read_at(n, base + at)))
+                    for record in stored_records(lambda at, n: f.read_at(n, at), size):
+                        held.append(_parsed(record))
                         if len(held) == 1000:
                             yield pa.RecordBatch.from_pylist(held, schema=arrow)
                             held = []

@@ -110,6 +110,12 @@ def test_each_reply_has_its_own_example(spark):
     assert got == [(first, "b"), (first + "### user: c</turn>\n### assistant: d</turn>\n", "d")]
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    turns = spark.range(500).select(F.lit(None).cast("bigint").alias("conv_id"), F.lit(1).alias("turn"), F.lit("assistant").alias("role"), F.lit("hello").alias("text"))
+    got = jobs.conversation_digests(turns).collect()
+    assert len(got) == 500 and {(r.n_turns, r.loss_chars, r.formatted_chars) for r in got} == {(1, 5, len("### assistant: hello</turn>\n"))}
+
+
 # Additive fingerprints
 
 def test_edits(spark, folders, odd_docs):
@@ -147,6 +153,60 @@ def test_fingerprint_ignores_order(spark):
     assert f[1] == f[2] != f[3]
 
 
+def plain_vector(text):
+    """Pieces and lane sums in plain Python. A number is hashed as its four bytes widened to eight, and seeds the piece's hash."""
+    found = re.findall(multiset.PIECE, text or "", re.ASCII)
+    lanes = np.zeros(128, dtype=np.int64)
+    for p in found:
+        for i in range(2):
+            h = xxhash.xxh64_intdigest(p.encode(), spark_int_hash(i))
+            lanes[64 * i:64 * i + 64] += [h >> b & 1 for b in range(64)]
+    return len(found), lanes
+
+
+def spark_int_hash(i, seed=42):
+    return xxhash.xxh64_intdigest(int(i).to_bytes(4, "little"), seed)
+
+
+def plain_likeness(a, b):
+    (n, x), (m, y) = a, b
+    if n == m and (x == y).all():
+        return 1.0
+    x, y = 2.0 * x - n, 2.0 * y - m
+    size = (x * x).sum() + (y * y).sum()
+    return min(1.0, max(0.0, 2 * (x * y).sum() / size)) if size else 0.0
+
+
+def test_vectors_and_likeness(spark, odd_docs):
+    rows = sorted((r.doc_id, r.text or "") for r in odd_docs.dropDuplicates(["doc_id"]).collect())
+    got = {r.doc_id: r for r in multiset.fingerprint_edits(odd_docs.dropDuplicates(["doc_id"]), parts=4).collect()}
+    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        n, lanes = own = plain_vector(text)
+        m = len(text) // 4
+        packed = [int(lanes[64 * k + j] + (lanes[64 * k + j + 32] << 32)) for k in range(2) for j in range(32)]
+        assert (got[i].vector.n, got[i].vector.sum) == (n, packed)
+        assert got[i].fingerprint == hashlib.sha256(",".join(map(str, packed)).encode()).hexdigest()
+        assert got[i].near_next == pytest.approx(plain_likeness(own, plain_vector(after)))
+        assert got[i].near_edited == pytest.approx(plain_likeness(own, plain_vector(text[:len(text) - m] + after[:m])))
+
+
+def test_paragraphs_come_and_go(spark):
+    parts = ["One two three four five. Six!", "seven eight", "", None, "seven eight", "nine " * 30]
+    rows = [(i, "first line\nlast line", p, "first line\n" + (p or "") + "\nlast line") for i, p in enumerate(parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, paragraph string, longer string")
+    vectors = lambda column: multiset.fingerprint_edits(docs.select("doc_id", F.col(column).alias("text"))).select("doc_id", F.col("vector").alias(column + "_vector"))
+    both = docs.join(vectors("text"), "doc_id").join(vectors("longer"), "doc_id")
+    got = both.select("text_vector", "longer_vector", multiset.inserted(F.col("text_vector"), F.col("paragraph")).alias("more"),
+                      multiset.deleted(F.col("longer_vector"), F.col("paragraph")).alias("less")).collect()
+    assert len(got) == len(parts) and all(r.more == r.longer_vector and r.less == r.text_vector for r in got)
+
+
+def test_documents_without_ids_spread_over_ranges(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat(F.hex(F.xxhash64("id")), F.lit(" some text")).alias("text"))
+    sizes = [r["count"] for r in multiset._with_next(docs, 6).groupBy("_part").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 2 * min(sizes)
+
+
 # Web archives
 
 def test_archives_round_trip(spark, folders, tmp_path, monkeypatch):
@@ -164,6 +224,19 @@ def test_archives_round_trip(spark, folders, tmp_path, monkeypatch):
         assert all((r.record_type == "revisit") == (r.refers_to is not None) == (r.payload is None) for r in got)
 
 
+def test_neighbouring_records_are_read_together():
+    records = [bytes([i]) * (50 + 13 * i) for i in range(200)]
+    data, reads = warc._archive(records) + b"\n", []
+
+    def read_at(at, n):
+        reads.append(n)
+        return data[at:at + n]
+
+    assert list(warc.stored_records(read_at, len(data), read_bytes=50_000)) == records
+    assert len(reads) < 20
+    assert list(warc.stored_records(read_at, len(data), read_bytes=1)) == records
+
+
 def test_zip64_directory(tmp_path, monkeypatch):
     import zipfile
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
@@ -207,6 +280,32 @@ def test_policies_and_ablation(spark):
     assert found == {"few_words": (1, 1), "repeated_words": (1, 1)}
 
 
+def test_each_rule_at_its_limit(spark):
+    """Made up measurements and texts, just within each limit and just beyond it."""
+    different = [f"{a}{b}word" for a in "abcdefghij" for b in "abcdefghij"]
+    plain = lambda n: " ".join(different[:n])
+    lines = lambda marked, n, mark: "\n".join([(mark(x) if i < marked else x) for i, x in enumerate(" ".join(different[5 * j:5 * j + 5]) for j in range(n))])
+    cases = {
+        "few_words": (plain(50), plain(49)),
+        "many_symbols": (plain(60) + "#" * 6, plain(60) + "#" * 7),
+        "long_or_short_words": ("\n".join(["abc"[i % 3] + "bcdefghijklmnop"[i // 3 % 15] + "xyz"[i // 45 % 3] for i in range(60)]),
+                                "\n".join(["abc"[i % 3] + "bcdefghijklmnop"[i // 3 % 15] + "xyz"[i // 45 % 3] * (i > 0) for i in range(60)])),
+        "repeated_passages": (" ".join(different[:82] + different[:9]), " ".join(different[:71] + different[:9])),
+        "bullet_lines": (lines(9, 10, lambda x: "- " + x), lines(10, 10, lambda x: "- " + x)),
+        "cut_off_lines": (lines(3, 10, lambda x: x + "..."), lines(4, 10, lambda x: x + "... ")),
+        "words_without_letters": (plain(80) + " " + " ".join(map(str, range(20))), plain(79) + " " + " ".join(map(str, range(20)))),
+        "shouting": (lines(6, 12, str.upper), lines(7, 12, str.upper)),
+        "repeated_line_text": ("\n".join(["same line"] * 4 + [plain(60)]), "\n".join([plain(4)] * 7 + [" ".join(different[4 + 5 * i:9 + 5 * i]) for i in range(8)])),
+    }
+    rows = [(2 * i + k, text) for i, pair in enumerate(cases.values()) for k, text in enumerate(pair)]
+    got = {r.doc_id: r for r in quality.ledger(spark.createDataFrame(rows, "doc_id long, text string")).withColumn("sole", quality.sole_rule()).collect()}
+    for i, rule in enumerate(cases):
+        assert not got[2 * i].failed & quality.mask([rule]), (rule, got[2 * i])
+        assert got[2 * i + 1].failed & quality.mask([rule]), (rule, got[2 * i + 1])
+        if rule not in ("repeated_line_text", "repeated_passages"):  # repeated lines are repeated words too
+            assert got[2 * i + 1].sole == rule, (rule, got[2 * i + 1])
+
+
 # Shards
 
 def test_shards(spark, folders, odd_docs):
@@ -228,6 +327,12 @@ def test_shards_cut_inside_a_group_of_copies(spark):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 40
 
 
+def test_equal_rows_spread_over_shards(spark):
+    docs = spark.range(3200).select(F.lit(1).cast("bigint").alias("doc_id"), F.lit("same text").alias("text"))
+    got = sharding.shard(docs, shards=8).groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots")).collect()
+    assert len(got) == 8 and sum(r.n for r in got) == 3200 and all(r.n == r.slots for r in got) and max(r.n for r in got) - min(r.n for r in got) <= 4
+
+
 # Languages
 
 def test_held_out_accuracy(spark, folders):
@@ -321,6 +426,19 @@ def test_small_sources_meet_their_targets(spark):
         assert len(got) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 for r in got)
 
 
+def test_every_stretch_has_the_target_mix(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "a").when(F.col("id") % 8 > 0, "b").otherwise("c").alias("source"),
+                                    F.repeat(F.lit("word "), (5 + F.col("id") % 11).cast("int")).alias("text"))
+    got = mixing.mix(docs)
+    assert got.filter("taken <> aggregate(places, 0L, (s, p) -> s + p.words) OR exists(places, p -> p.words > size)").count() == 0
+    source = {r.doc_id: r.source for r in docs.collect()}
+    order = sorted((p.slot, p.words, source[r.doc_id]) for r in got.collect() for p in r.places)
+    share = lambda rows: {s: sum(n for _, n, x in rows if x == s) / sum(n for _, n, _ in rows) for s in "abc"}
+    whole = share(order)
+    for i in range(0, len(order) - 400, 400):
+        assert share(order[i:i + 400]) == pytest.approx(whole, abs=0.03)
+
+
 def test_every_source_due_two_slots_gets_one():
     for n in [*range(2, 400), 5_000, 300_000, 832_040]:
         points = np.sort(np.arange(n) * mixing.GOLDEN % mixing.POINTS / mixing.POINTS)
