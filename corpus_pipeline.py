@@ -39,16 +39,16 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mixes the sources to their target weights: a document comes as often as
-    the mix takes it in full, and once more cut after the words still due.
-    Repeated rows count as one document that is taken as often as all of them."""
-    due = mixing.mix(docs).filter("taken > 0").groupBy(F.col("key").alias("_key"), "size").agg(F.sum("taken").alias("taken")).select(
-        "_key", F.expr("taken div size").cast("int").alias("_full"), F.expr("taken % size").cast("int").alias("_rest"))
-    copies = F.concat(F.array_repeat(F.lit(0), F.col("_full")), F.when(F.col("_rest") > 0, F.array("_rest")).otherwise(F.array().cast("array<int>")))
+    """Mixes the sources to their target weights. A document comes once for each
+    time that the mix takes it, cut where the target of its source ends, and
+    documents are written in the order of the schedule, so that every long
+    stretch of a file has the target mix."""
+    due = mixing.mix(docs).select(F.col("key").alias("_key"), F.col("size").alias("_size"), F.explode("places").alias("_place"))
     words = F.split("text", f"(?<={SPACE[:-1]})(?=[^{SPACE[1:-1]})")
     cut = F.array_join(F.slice(words, F.lit(1), F.col("_words") + F.when(F.col("text").rlike(f"^{SPACE}"), 1).otherwise(0)), "")
-    mixed = docs.withColumn("_key", document_key()).join(due, "_key").dropDuplicates(["_key"]).withColumn("_words", F.explode(copies))
-    return (mixed.withColumn("text", F.when(F.col("_words") == 0, F.col("text")).otherwise(cut))
+    mixed = docs.withColumn("_key", document_key()).dropDuplicates(["_key"]).join(due, "_key").withColumn("_words", F.col("_place.words").cast("int"))
+    ordered = mixed.repartitionByRange("_place.slot", "_key").sortWithinPartitions("_place.slot", "_key")
+    return (ordered.withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
 
 
