@@ -81,13 +81,15 @@ def ledger(docs: DataFrame) -> DataFrame:
     chars = lambda c: F.length(F.array_join(c, "")).cast("bigint")
     lines_like = lambda pattern: F.size(F.filter("lines", lambda line: line.rlike(pattern))).cast("bigint")
     parts = docs.select("doc_id", text.alias("text"), words(F.col("text")).alias("w"), lines.alias("lines"))
-    measured = parts.select("*", windows.alias("windows"), F.array_distinct("lines").alias("different")).select(
+    measured = parts.select("*", windows.alias("windows"), F.array_distinct("lines").alias("different")).withColumn(
+        "n_repeat_words", _repeated_words(F.col("windows"), 3)).select(
         "doc_id", F.size("w").cast("bigint").alias("n_words"), chars("w").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size("different")).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("windows"), 3).alias("n_repeat_words"), F.size("lines").cast("bigint").alias("n_lines"),
+        "n_repeat_words", F.size("lines").cast("bigint").alias("n_lines"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
-        _repeated_words(_threes(F.col("windows"), 3), 9).alias("n_passage_words"),
+        # Two equal windows of nine words hold at least ten words in repeated windows of three.
+        F.when(F.col("n_repeat_words") >= 10, _repeated_words(_threes(F.col("windows"), 3), 9)).otherwise(0).alias("n_passage_words"),
         chars("lines").alias("n_line_chars"), (chars("lines") - chars("different")).alias("dup_line_chars"),
         lines_like(BULLET).alias("n_bullet_lines"), lines_like(ELLIPSIS).alias("n_ellipsis_lines"),
         F.regexp_count("text", F.lit(LETTERED)).cast("bigint").alias("n_lettered_words"))

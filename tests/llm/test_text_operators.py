@@ -258,17 +258,18 @@ def test_zip64_directory(tmp_path, monkeypatch):
 def plain_measures(text):
     text = text or ""
     w = WORD.findall(text)
-    seen, hit = Counter(zip(w, w[1:], w[2:])), set()
-    for i in range(len(w) - 2):
-        if seen[tuple(w[i:i + 3])] > 1:
-            hit |= {i, i + 1, i + 2}
+    def repeated(width):
+        windows = [tuple(w[i:i + width]) for i in range(len(w) - width + 1)]
+        seen = Counter(windows)
+        return len({i + k for i, x in enumerate(windows) if seen[x] > 1 for k in range(width)})
+
     lines = [x for x in text.split("\n") if WORD.search(x)]
-    return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(hit)
+    return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated(3), repeated(9), sum(any(map(str.isalpha, x)) for x in w)
 
 
 def test_ledger(spark, folders, odd_docs):
     for docs in all_docs(spark, folders, odd_docs):
-        got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality.ledger(docs).collect())
+        got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.n_passage_words, r.n_lettered_words) for r in quality.ledger(docs).collect())
         assert got == Counter((r.doc_id, *plain_measures(r.text)) for r in docs.collect())
 
 
