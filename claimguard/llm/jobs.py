@@ -65,10 +65,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str, policy: str = "v3") -> DataFrame:
     """Measurements, failed rules and the verdict of a policy for every document,
     and the rule that alone decides it, if one does."""
+    rules = [r for r in quality.RULES if r in quality.BASE_RULES or r in quality.POLICIES[policy]]
     return quality.ledger(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.fails(quality.BASE_RULES).alias("base_failed"),
-        (~quality.fails(set(quality.BASE_RULES) | set(quality.POLICIES[policy]))).alias("kept"), "failed", quality.sole_rule().alias("sole_rule"))
+        (~quality.fails(rules)).alias("kept"), "failed", quality.sole_rule(rules).alias("sole_rule"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ BULLET = r"^[\x20\x09-\x0D]*[-*•‣◦–]"
 ELLIPSIS = r"(\.\.\.|…)[\x20\x09-\x0D]*$"
 LETTERED = r"[^\x20\x09-\x0D\p{L}]*+\p{L}[^\x20\x09-\x0D]*+"  # a word with a letter in it
 BASE_RULES = ("few_words", "repeated_words")
-POLICIES = {"v1": BASE_RULES, "v2": tuple(RULES)[:6], "v3": tuple(RULES)}
+# "v3" leaves repeated passages alone: the ablation showed that this rule by itself
+# turns away good documents that hold one paragraph twice. "strict" applies it.
+POLICIES = {"v1": BASE_RULES, "v2": tuple(RULES)[:6], "v3": tuple(r for r in RULES if r != "repeated_passages"), "strict": tuple(RULES)}
 
 
 def mask(rules) -> int:
@@ -102,10 +104,11 @@ def fails(policy_rules) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask(policy_rules))) != 0
 
 
-def sole_rule() -> Column:
-    """The rule without which a ledger row would pass all rules; null where
+def sole_rule(policy_rules) -> Column:
+    """The rule of a policy without which a ledger row would pass it; null where
     none or several failed."""
-    return F.element_at(F.create_map(*[F.lit(x) for i, r in enumerate(RULES) for x in (1 << i, r)]), F.col("failed").cast("int"))
+    seen = F.col("failed").bitwiseAND(F.lit(mask(policy_rules)))
+    return F.element_at(F.create_map(*[F.lit(x) for i, r in enumerate(RULES) for x in (1 << i, r)]), seen.cast("int"))
 
 
 def ablation(rows: DataFrame, policy_rules) -> DataFrame:

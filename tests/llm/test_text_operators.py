@@ -299,7 +299,7 @@ def test_each_rule_at_its_limit(spark):
         "repeated_line_text": ("\n".join(["same line"] * 4 + [plain(60)]), "\n".join([plain(4)] * 7 + [" ".join(different[4 + 5 * i:9 + 5 * i]) for i in range(8)])),
     }
     rows = [(2 * i + k, text) for i, pair in enumerate(cases.values()) for k, text in enumerate(pair)]
-    got = {r.doc_id: r for r in quality.ledger(spark.createDataFrame(rows, "doc_id long, text string")).withColumn("sole", quality.sole_rule()).collect()}
+    got = {r.doc_id: r for r in quality.ledger(spark.createDataFrame(rows, "doc_id long, text string")).withColumn("sole", quality.sole_rule(quality.POLICIES["strict"])).collect()}
     for i, rule in enumerate(cases):
         assert not got[2 * i].failed & quality.mask([rule]), (rule, got[2 * i])
         assert got[2 * i + 1].failed & quality.mask([rule]), (rule, got[2 * i + 1])
