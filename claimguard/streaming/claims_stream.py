@@ -7,8 +7,8 @@ after a restart:
 
 * ``ingest`` upserts every micro-batch into a keyed claims table (newest
   record per ClaimID wins, see ``KeyedClaimsTable``);
-* ``maintain_provider_totals`` keeps the newest record of every claim in
-  Spark's state store and adds up what each batch changes for its providers;
+* ``maintain_provider_totals`` keeps the newest record of every claim as a
+  table and adds up what each batch changes for its providers;
 * ``arrival_monitor`` keeps per-arrival-day counts in Spark's checkpointed
   state store and rewrites the (small) day table after each batch.
 
@@ -19,14 +19,10 @@ stop; a scheduler restarts the same job for the next arrivals.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimguard.functions.dates import parse_iso_date
-from claimguard.functions.workers import ship_by_value
 from claimguard.operators.upsert import KeyedClaimsTable
 from claimguard.schemas import RAW_INPATIENT, RAW_OUTPATIENT, struct_of
 from claimguard.sources.parquet import is_complete
@@ -144,17 +140,26 @@ def latest_batch_table(spark: SparkSession, path: str, before: int | None = None
 _CHANGE = "Provider string, inpatient boolean, amount double, at long, sign int"
 
 
-def _replace(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a claim's newest record as its state. A newer one takes back what
-    the old one added to its provider and adds its own part."""
-    old = new = state.get if state.exists else None
-    for pdf in records:
-        for r in pdf[["Provider", "inpatient", "amount", "at"]].itertuples(index=False):
-            if new is None or r.at > new[3]:
-                new = (r.Provider, bool(r.inpatient), None if pd.isna(r.amount) else float(r.amount), int(r.at))
-    if new is not old:
-        state.update(new)
-        yield pd.DataFrame([(*r, sign) for r, sign in ((old, -1), (new, 1)) if r is not None], columns=[c.split()[0] for c in _CHANGE.split(", ")])
+_CLAIM = "ClaimID string, record struct<at:long,Provider:string,inpatient:boolean,amount:double>"
+
+
+def _claims(spark: SparkSession, path: str, upto: int) -> DataFrame:
+    """``ClaimID`` and ``record`` of the claims up to a batch: the last summary
+    before its end and the newest records of each batch since."""
+    sums = [n for n in committed(spark, f"{path}/newest") if n <= upto][-1:]
+    later = [n for n in committed(spark, f"{path}/claims") if n <= upto and (not sums or n > sums[0])]
+    folders = [f"{path}/newest/batch={n}" for n in sums] + [f"{path}/claims/batch={n}" for n in later]
+    return spark.read.schema(_CLAIM).parquet(*folders) if folders else spark.createDataFrame([], _CLAIM)
+
+
+def claim_changes(new: DataFrame, before: DataFrame) -> DataFrame:
+    """What new records change: one that is newer than all of its claim ``before``
+    takes back what the old one added to its provider and adds its own part."""
+    sides = before.join(new.select("ClaimID"), "ClaimID", "left_semi").select("ClaimID", F.col("record").alias("old"), F.lit(None).alias("new")).unionByName(
+        new.select("ClaimID", F.lit(None).alias("old"), F.col("record").alias("new")))
+    newer = sides.groupBy("ClaimID").agg(F.max("old").alias("old"), F.max("new").alias("new")).filter("old IS NULL OR new.at > old.at")
+    signed = newer.select(F.inline(F.array(F.struct(F.col("old").alias("record"), F.lit(-1).alias("sign")), F.struct(F.col("new").alias("record"), F.lit(1).alias("sign")))))
+    return signed.filter("record IS NOT NULL").select("record.Provider", "record.inpatient", "record.amount", "record.at", "sign")
 
 
 def _ledger(spark: SparkSession, path: str, upto: int) -> DataFrame:
@@ -170,24 +175,24 @@ def _ledger(spark: SparkSession, path: str, upto: int) -> DataFrame:
 
 def maintain_provider_totals(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
                              available_now: bool = True, compact_every: int = 50):
-    """Runs the totals query. Spark's state store keeps the newest record of
-    each claim, so a micro-batch works on its own claims only: it gives the
+    """Runs the totals query. Each micro-batch writes the newest record of each of
+    its claims and looks up what was known of them before. That gives the
     changes of their providers, which are added to the totals (one row for each
-    provider) under the batch's id. A replayed batch gives the same changes and
-    starts from the totals before it.
+    provider) under the batch's id. A replayed batch reads only what earlier ones
+    wrote, so it gives the same changes and totals.
 
     Sums can be taken back, the latest arrival cannot. Where a provider loses the
-    claim that arrived last, the next one is looked up in the changes so far, which
-    are summed up every ``compact_every`` batches.
+    claim that arrived last, the next one is looked up in the changes so far. These and
+    the claims are summed up every ``compact_every`` batches.
     """
     records = stream.select("ClaimID", "Provider", (F.col("kind") == "in").alias("inpatient"), F.col("InscClaimAmtReimbursed").alias("amount"),
                             F.unix_micros("received_at").alias("at"))
-    ship_by_value(__name__)
-    changes = records.groupBy("ClaimID").applyInPandasWithState(
-        _replace, _CHANGE, "Provider string, inpatient boolean, amount double, at long", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/changes/batch={batch_id}")
+        record = F.struct("at", "Provider", "inpatient", "amount")
+        batch.groupBy("ClaimID").agg(F.max(record).alias("record")).write.mode("overwrite").parquet(f"{path}/claims/batch={batch_id}")
+        arrived = spark.read.schema(_CLAIM).parquet(f"{path}/claims/batch={batch_id}")
+        claim_changes(arrived, _claims(spark, path, batch_id - 1)).write.mode("overwrite").parquet(f"{path}/changes/batch={batch_id}")
         new = spark.read.schema(_CHANGE).parquet(f"{path}/changes/batch={batch_id}").filter("Provider IS NOT NULL").select(
             "Provider", F.col("sign").cast("bigint").alias("claims"), F.when(F.col("inpatient"), F.col("sign")).otherwise(0).cast("bigint").alias("inpatient_claims"),
             (F.col("amount").cast("decimal(20,4)") * F.col("sign")).cast("decimal(38,4)").alias("reimbursed"),
@@ -204,8 +209,9 @@ def maintain_provider_totals(spark: SparkSession, stream: DataFrame, path: str,
         totals.drop("gone").write.mode("overwrite").parquet(f"{path}/totals/batch={batch_id}")
         if batch_id % compact_every == compact_every - 1:
             _ledger(spark, path, batch_id).write.mode("overwrite").parquet(f"{path}/arrivals/batch={batch_id}")
+            _claims(spark, path, batch_id).groupBy("ClaimID").agg(F.max("record").alias("record")).write.mode("overwrite").parquet(f"{path}/newest/batch={batch_id}")
 
-    w = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     q = w.start()
     if available_now:

@@ -116,6 +116,17 @@ def test_incremental_totals_replace_corrections_across_restarts(spark, tmp_path)
     assert run() == {"PRV00001": (1, 0, 0.0, other["received_at"]), "PRV00002": (1, 0, 10.0, moved)}
 
 
+def test_changes_of_a_batch_of_claims(spark):
+    """Made-up claims: new, corrected, moved to another provider, arriving late, and not in the batch."""
+    old = [("C2", (1, "P1", True, 5.0)), ("C2", (2, "P1", True, 6.0)), ("C3", (1, "P1", False, None)), ("C4", (9, "P2", False, 1.0)), ("C5", (1, "P2", False, 1.0))]
+    new = [("C1", (3, "P1", False, 2.0)), ("C2", (3, "P1", True, 7.0)), ("C3", (3, None, False, 4.0)), ("C4", (3, "P2", False, 8.0))]
+    before, batch = (spark.createDataFrame(rows, cs._CLAIM) for rows in (old, new))
+    got = cs.claim_changes(batch, before).collect()
+    assert {(r.Provider, r.inpatient, r.amount, r["at"], r.sign) for r in got} == {
+        ("P1", False, 2.0, 3, 1), ("P1", True, 6.0, 2, -1), ("P1", True, 7.0, 3, 1), ("P1", False, None, 1, -1), (None, False, 4.0, 3, 1)}
+    assert len(got) == 5
+
+
 def test_compaction_keeps_newest_and_version_counts(spark, tmp_path):
     t = KeyedClaimsTable(spark, str(tmp_path / "claims"))
     t0, t1, t2 = dt.datetime(2009, 1, 1), dt.datetime(2009, 6, 1), dt.datetime(2010, 1, 1)
