@@ -1,11 +1,13 @@
 """Boosts many tree models over one table at the same time.
 
-A search for good settings fits the same rows over and over. Here all of its
-models grow together: one Spark job for each tree level adds up, for every
+A search for good settings fits the same rows over and over. Up to
+``ROWS_PER_TASK`` rows, a single Spark job deals the models over the tasks, and
+each task fits its models to the end. With more rows the tasks share the rows,
+and all models grow together: one Spark job for each tree level adds up, for every
 model and open node, the residuals of the rows by feature and value bin, and
 picks each node's best split. So the number of jobs is that of one model, the
 driver sees one row for each node, and no task holds more than a batch of rows
-and the sums of ``MAX_NODES`` nodes.
+and the sums of ``MAX_NODES`` nodes. Both ways give the same models.
 
 The models are those of ``GBTClassifier``: trees of least squared error on the
 residuals of the logistic loss, the first one on the labels -1 and 1 (Friedman,
@@ -19,8 +21,9 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from claimguard.sources.parquet import is_complete, write_table
 
 # Nodes whose sums are added up in one job; a level with more takes several jobs.
 MAX_NODES = 4096
+# Rows that one task may hold to fit a model by itself; some 25 MB for 100 features.
+ROWS_PER_TASK = 100_000
 # Rounds between two written copies of the models' margins. A stopped fit goes on from the last one.
 KEEP_EVERY = 25
 _GRID = float(1 << 20)
@@ -144,10 +149,9 @@ def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.asarray(batch[c].flatten()).reshape(batch.num_rows, -1) for c in ("bins", "margins"))
 
 
-def _residuals(done: _Rounds, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bins (row, feature), and weights and residuals (model, row) for the next
-    trees; a row that a model does not learn from weighs 0."""
-    bins, margins = _columns(batch)
+def _residuals(done: _Rounds, batch: pa.RecordBatch | pa.Table, bins: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and residuals (model, row) for the next trees; a row that a model
+    does not learn from weighs 0."""
     sign = 2.0 * np.asarray(batch["label"]) - 1
     round_ = done.first + len(done.grown)
     if round_ == 0:
@@ -159,7 +163,16 @@ def _residuals(done: _Rounds, batch: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     for i, m in enumerate(done.models):
         drawn = _mixed(hashes ^ _seed(m.params.seed, round_)) / 2.0 ** 64 < m.params.row_sample
         weight[i] = np.where(sign > 0, m.params.pos_weight or 1.0, 1.0) * (drawn & (fold != m.held_fold))
-    return bins, weight, np.round(target * _GRID) / _GRID
+    return weight, np.round(target * _GRID) / _GRID
+
+
+def _bin_sums(bins: np.ndarray, slot: np.ndarray, weight: np.ndarray, target: np.ndarray, slots: int, places: int) -> np.ndarray:
+    """Weights, residuals and squared residuals of a model's rows by the slot of
+    their node (-1: none) and the place of each of their bins."""
+    rows = np.flatnonzero((slot >= 0) & (weight > 0))
+    at = (slot[rows, None] * places + bins[rows]).ravel()
+    w, t = weight[rows], target[rows]
+    return np.stack([np.bincount(at, np.repeat(v, bins.shape[1]), slots * places) for v in (w, w * t, w * t * t)])
 
 
 def _node_sums(done: _Rounds, trees: Trees, nodes: list[tuple[int, int]], offsets: np.ndarray):
@@ -177,16 +190,12 @@ def _node_sums(done: _Rounds, trees: Trees, nodes: list[tuple[int, int]], offset
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bins, weight, target = _residuals(done, batch)
+            bins, margins = _columns(batch)
+            weight, target = _residuals(done, batch, bins, margins)
             reached = trees.nodes_of(bins)
             bins = bins + offsets[:-1]
             for m, sums in total.items():
-                slot = slots[m][reached[m]]
-                rows = np.flatnonzero((slot >= 0) & (weight[m] > 0))
-                at = (slot[rows, None] * places + bins[rows]).ravel()
-                w, t = weight[m][rows], target[m][rows]
-                for i, v in enumerate((w, w * t, w * t * t)):
-                    sums[i] += np.bincount(at, np.repeat(v, bins.shape[1]), sums.shape[1])
+                sums += _bin_sums(bins, slots[m][reached[m]], weight[m], target[m], len(of_model[m]), places)
         out = []
         for m, sums in total.items():
             for node, s in zip(of_model[m], sums.reshape(3, -1, places).swapaxes(0, 1)):
@@ -217,12 +226,34 @@ def _best_split(sums: np.ndarray, offsets: np.ndarray, allowed: np.ndarray) -> t
     return (*total.tolist(), int(feature[best]), int(at[best] - offsets[feature[best]]), *left[:, best].tolist())
 
 
+class _Split(NamedTuple):
+    """A node's total weight, sum and squares, and its best split (``_best_split``)."""
+
+    model: int
+    node: int
+    w: float
+    s: float
+    q: float
+    feature: int
+    cut: int
+    left_w: float
+    left_s: float
+    left_q: float
+
+
+def _allowed(params: TreeParams, round_: int, node: int, features: int) -> np.ndarray:
+    """The features drawn for a node."""
+    rank = np.argsort(_mixed(np.arange(features, dtype=np.uint64) ^ _seed(params.seed, round_, node)))
+    allowed = np.zeros(features, bool)
+    allowed[rank[:int(np.ceil(params.feature_sample * features))]] = True
+    return allowed
+
+
 _SPLIT = "model long, node long, w double, s double, q double, feature long, cut long, left_w double, left_s double, left_q double"
 
 
 def _best_splits(done: _Rounds, offsets: np.ndarray):
     """A function of all rows of ``_node_sums`` for some nodes that gives each one's best split."""
-    names = [c.split()[0] for c in _SPLIT.split(", ")]
     round_, features = done.first + len(done.grown), len(offsets) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,13 +264,9 @@ def _best_splits(done: _Rounds, offsets: np.ndarray):
                 whole[:, np.frombuffer(at, np.int32)] += np.frombuffer(part).reshape(3, -1)
         out = []
         for (m, node), whole in total.items():
-            p = done.models[m].params
-            rank = np.argsort(_mixed(np.arange(features, dtype=np.uint64) ^ _seed(p.seed, round_, node)))
-            allowed = np.zeros(features, bool)
-            allowed[rank[:int(np.ceil(p.feature_sample * features))]] = True
-            out.append((m, node, *_best_split(whole, offsets, allowed)))
+            out.append((m, node, *_best_split(whole, offsets, _allowed(done.models[m].params, round_, node, features))))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], list(_Split._fields))
 
     return run
 
@@ -254,15 +281,16 @@ def _splits(state: DataFrame, tasks: int, done: _Rounds, trees: Trees, nodes: li
     return parts.repartition("model", "node").mapInArrow(best, _SPLIT)
 
 
-def _grow(state: DataFrame, tasks: int, done: _Rounds, offsets: np.ndarray) -> Trees:
-    """The next tree of every model, level by level."""
-    trees, used = Trees.roots(len(done.models)), [1] * len(done.models)
-    open_nodes = [(m, 0) for m in range(len(done.models))]
+def _grow(models: list[Candidate], splits_of: Callable[[Trees, list[tuple[int, int]]], list[_Split]]) -> Trees:
+    """The next tree of every model, level by level; ``splits_of`` finds the best
+    splits of some (model, node) pairs."""
+    trees, used = Trees.roots(len(models)), [1] * len(models)
+    open_nodes = [(m, 0) for m in range(len(models))]
     level = 0
     while open_nodes:
         found = []
         for i in range(0, len(open_nodes), MAX_NODES):
-            found += _splits(state, tasks, done, trees, open_nodes[i:i + MAX_NODES], offsets).collect()
+            found += splits_of(trees, open_nodes[i:i + MAX_NODES])
         level += 1
         splits = Counter(r.model for r in found if r.feature >= 0)
         trees.widen(max(n + 2 * splits[m] for m, n in enumerate(used)))
@@ -276,7 +304,7 @@ def _grow(state: DataFrame, tasks: int, done: _Rounds, offsets: np.ndarray) -> T
             for child, w, s, q in ((left, r.left_w, r.left_s, r.left_q), (left + 1, r.w - r.left_w, r.s - r.left_s, r.q - r.left_q)):
                 trees.value[r.model, child] = s / w
                 # A node whose residuals are all alike needs no further look.
-                if level < done.models[r.model].params.max_depth and q / w - (s / w) ** 2 > 1e-9:
+                if level < models[r.model].params.max_depth and q / w - (s / w) ** 2 > 1e-9:
                     open_nodes.append((r.model, child))
     return trees
 
@@ -293,15 +321,54 @@ def _moved_on(state: DataFrame, done: _Rounds) -> DataFrame:
     return state.mapInArrow(run, state.schema)
 
 
+def _fit(model: Candidate, rows: pa.Table, offsets: np.ndarray, rounds: list[int], deadline: float | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Fits one model on all of its rows and gives their margins after each of ``rounds``."""
+    bins = np.asarray(rows["bins"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
+    places, margins = bins + offsets[:-1], np.zeros((rows.num_rows, 1))
+    for round_ in range(max(rounds)):
+        if deadline is not None and time.time() > deadline:
+            return
+        weight, target = _residuals(_Rounds([model], round_, []), rows, bins, margins)
+
+        def splits_of(trees: Trees, nodes: list[tuple[int, int]]) -> list[_Split]:
+            slots = np.full(trees.left.shape[1], -1)
+            slots[[n for _, n in nodes]] = np.arange(len(nodes))
+            sums = _bin_sums(places, slots[trees.nodes_of(bins)[0]], weight[0], target[0], len(nodes), int(offsets[-1]))
+            return [_Split(0, node, *_best_split(s, offsets, _allowed(model.params, round_, node, bins.shape[1])))
+                    for (_, node), s in zip(nodes, sums.reshape(3, len(nodes), -1).swapaxes(0, 1)) if s[0].any()]
+
+        margins = _Rounds([model], round_, [_grow([model], splits_of)]).margins(bins, margins).T
+        if round_ + 1 in rounds:
+            yield round_ + 1, margins[:, 0]
+
+
+def _fit_apart(state: DataFrame, models: list[Candidate], offsets: np.ndarray, rounds: list[int], deadline: float | None) -> DataFrame:
+    """``row``, its ``key``, ``label`` and ``fold``, and its ``margin`` under every
+    ``model`` after each ``round``. A model that the deadline stops gives no rows."""
+    def run(table: pa.Table) -> pa.Table:
+        model = table["model"][0].as_py()
+        fitted = list(_fit(models[model], table, offsets, rounds, deadline))
+        parts = [table.select(["row", "key", "label", "fold", "model"]).append_column("round", pa.array(np.full(table.num_rows, r, np.int32)))
+                 .append_column("margin", pa.array(m)) for r, m in (fitted if len(fitted) == len(rounds) else [])]
+        return pa.concat_tables(parts) if parts else schema.empty_table()
+
+    schema = pa.schema([("row", pa.int64()), ("key", pa.string()), ("label", pa.int32()), ("fold", pa.int32()), ("model", pa.int32()),
+                        ("round", pa.int32()), ("margin", pa.float64())])
+    copies = state.drop("margins").withColumn("row", F.monotonically_increasing_id()).withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+    return copies.repartitionByRange(len(models), "model").groupBy("model").applyInArrow(
+        run, "row long, key string, label int, fold int, model int, round int, margin double")
+
+
 def boost_together(rows: DataFrame, cols: list[str], models: list[Candidate], rounds: list[int], folder: str, key: str = "Provider",
-                   label: str = "PotentialFraud", fold: str = "fold", deadline: float | None = None) -> dict[int, DataFrame] | None:
+                   label: str = "PotentialFraud", fold: str = "fold", deadline: float | None = None,
+                   rows_per_task: int = ROWS_PER_TASK) -> dict[int, DataFrame] | None:
     """Fits all ``models`` and gives, for each number of ``rounds``, a table of
     ``key``, ``label``, ``fold`` and ``margins``: each row's log-odds over two
     under every model, in their order.
 
     A model learns from the rows outside its held fold; rows of the fold get
-    margins all the same. Margins are written below ``folder`` every
-    ``KEEP_EVERY`` rounds, and a fit that was stopped goes on from there. After
+    margins all the same. Above ``rows_per_task`` rows, margins are written below ``folder``
+    every ``KEEP_EVERY`` rounds, and a fit that was stopped goes on from there. After
     ``deadline`` (seconds since 1970) the fit stops and gives None. All models
     have the same bins, by the largest ``max_bins``. Without rows there are no
     margins.
@@ -316,19 +383,29 @@ def boost_together(rows: DataFrame, cols: list[str], models: list[Candidate], ro
         spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(found)], "feature int, cuts array<double>").coalesce(1).write.mode("overwrite").parquet(cuts_at)
     cuts = [np.array(r.cuts) for r in spark.read.parquet(cuts_at).orderBy("feature").collect()]
     offsets = np.cumsum([0, *(len(c) + 1 for c in cuts)])
-    for start, stop in zip([None, *stops], stops):
+    if not is_complete(spark, kept(0)):
+        write_table(_binned(rows, cols, cuts, key, label, fold, len(models)), kept(0))
+    named = lambda table: table.select(F.col("key").alias(key), F.col("label").alias(label), "fold", "margins")
+    n = spark.read.parquet(kept(0)).count()
+    if 0 < n <= rows_per_task:
+        apart = f"{folder}/apart"
+        whole = lambda: is_complete(spark, apart) and spark.read.parquet(apart).count() == n * len(models) * len(set(rounds))
+        if not whole():
+            _fit_apart(spark.read.parquet(kept(0)), models, offsets, sorted(set(rounds)), deadline).write.mode("overwrite").parquet(apart)
+            if not whole():
+                return None
+        in_order = F.sort_array(F.collect_list(F.struct("model", "margin")))["margin"].alias("margins")
+        return {r: named(spark.read.parquet(apart).filter(F.col("round") == r).groupBy("row", "key", "label", "fold").agg(in_order)) for r in rounds}
+    for start, stop in zip(stops, stops[1:]):
         if is_complete(spark, kept(stop)):
             continue
-        if start is None:
-            write_table(_binned(rows, cols, cuts, key, label, fold, len(models)), kept(0))
-            continue
         state = spark.read.parquet(kept(start)).cache()
         tasks, done = state.rdd.getNumPartitions(), _Rounds(models, start, [])
         while start + len(done.grown) < stop:
             if deadline is not None and time.time() > deadline:
                 state.unpersist()
                 return None
-            done.grown.append(_grow(state, tasks, done, offsets))
+            done.grown.append(_grow(models, lambda trees, nodes: _splits(state, tasks, done, trees, nodes, offsets).collect()))
         write_table(_moved_on(state, done), kept(stop))
         state.unpersist()
-    return {r: spark.read.parquet(kept(r)).select(F.col("key").alias(key), F.col("label").alias(label), "fold", "margins") for r in rounds}
+    return {r: named(spark.read.parquet(kept(r))) for r in rounds}

@@ -29,9 +29,9 @@ def settings(rounds=6, depth=3, **kw):
     return training.TreeParams(rounds, depth, kw.get("rate", 0.3), kw.get("rows", 0.8), kw.get("features", 0.75), kw.get("weight", 2.0))
 
 
-def margins(spark, rows, models, rounds):
+def margins(spark, rows, models, rounds, **options):
     folder = f"{spark.sparkContext.getCheckpointDir()}/boost-{uuid.uuid4().hex}"
-    return {r: {x.Provider: x.margins for x in t.collect()} for r, t in boost_together(rows, COLS, models, rounds, folder).items()}
+    return {r: {x.Provider: x.margins for x in t.collect()} for r, t in boost_together(rows, COLS, models, rounds, folder, **options).items()}
 
 
 def test_together_equals_apart_in_any_layout(spark, rows):
@@ -51,6 +51,25 @@ def test_together_equals_apart_in_any_layout(spark, rows):
     assert {k: v[1] for k, v in together[2].items()} == {k: v[0] for k, v in apart[2].items()}
 
 
+def test_models_dealt_over_tasks_equal_shared_rows(spark, rows):
+    """A table that fits a task takes one job for all models, rounds and levels, and gives the same margins."""
+    models = [Candidate(settings(), 1), Candidate(settings(depth=5, features=1.0), 0)]
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "20000"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        shared = margins(spark, rows, models, [2, 6], rows_per_task=0)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    spark.sparkContext.setJobGroup("dealt", "models dealt over tasks")
+    dealt = margins(spark, rows, models, [2, 6])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("dealt")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert dealt == shared and len(jobs) < 30
+
+
 def test_as_good_as_the_single_classifier(spark, rows):
     p = settings(rounds=15, depth=4, rows=1.0, features=1.0, weight=1.0)
     ours = sum((m[0] > 0) == (y == 1) for m, y in ((margins_[k], y) for margins_ in [margins(spark, rows, [Candidate(p, 1)], [15])[15]]
