@@ -11,6 +11,17 @@ def midnight(date: str) -> Column:
     return F.lit(f"{date} 00:00:00 UTC").cast("timestamp")
 
 
+def with_replacement(records: DataFrame, key: str = "ClaimID", version: str = "received_at") -> DataFrame:
+    """Adds ``replaced_at``, the arrival of each record's next version (null: it is
+    the newest). Exact copies replace each other at once."""
+    return records.withColumn("replaced_at", F.lead(version).over(Window.partitionBy(key).orderBy(version)))
+
+
+def known_at(records: DataFrame, date: str, version: str = "received_at") -> DataFrame:
+    """Of records ``with_replacement``, the newest of each key that had arrived before a date."""
+    return records.filter((F.col(version) < midnight(date)) & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= midnight(date))))
+
+
 def totals_as_known(records: DataFrame, dates: list[str]) -> DataFrame:
     """Per date and provider: claims, inpatient claims, distinct patients and
     money by the records that had arrived before the date.

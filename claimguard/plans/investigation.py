@@ -8,15 +8,16 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimguard.functions.numeric import sum_or_zero
 from claimguard.operators import cleaning, features, merging, preprocessing, training
-from claimguard.operators.history import midnight
+from claimguard.operators.history import known_at, with_replacement
 from claimguard.operators.network import linked_risk
 from claimguard.plans.audit import claim_audit_findings
-from claimguard.plans.claims import MERGE_INPUTS, clean_beneficiary_frame, clean_labels_frame, combine_claims, input_dir
+from claimguard.plans.claims import MERGE_INPUTS, cached_table, clean_beneficiary_frame, clean_labels_frame, combine_claims, input_dir
 from claimguard.plans.modeling import KEY, LABEL, SCORING_INPUTS, ensure_model, explain_provider_scores, score_unlabelled_providers, stratified_split
 from claimguard.plans.timeline import claims_during_stay
 from claimguard.schemas import PHYSICIAN_ROLES
-from claimguard.sources.parquet import is_complete
+from claimguard.sources.parquet import is_complete, write_table
 from claimguard.sources.tables import read_raw
 
 QUARTERS = ["2009-04-01", "2009-07-01", "2009-10-01", "2010-01-01"]
@@ -53,20 +54,34 @@ def investigation_files(spark: SparkSession, root: str, out: str | None = None)
         "Provider", "Fraud_Probability", "reasons", "findings", "finding_claims", "finding_amount")
 
 
-def features_at(spark: SparkSession, root: str, date: str) -> DataFrame:
-    """The provider feature table from the claim records that had arrived before a date."""
-    known = lambda table: read_raw(spark, root, table).filter(F.col("received_at") < midnight(date))
-    return features.provider_features(merging.merge_claims(
-        cleaning.clean_inpatient(known("inpatient")), cleaning.clean_outpatient(known("outpatient")),
-        clean_beneficiary_frame(spark, root), clean_labels_frame(spark, root)))
+def claim_versions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every labelled provider's claims with its patient, cached:
+    the columns that features need, and when a newer version took its place."""
+    def build():
+        versions = lambda table: with_replacement(read_raw(spark, root, table))
+        claims = cleaning.typed_inpatient(versions("inpatient"), "replaced_at").unionByName(
+            cleaning.typed_outpatient(versions("outpatient"), "replaced_at"), allowMissingColumns=True)
+        merged = merging.join_beneficiary(claims, clean_beneficiary_frame(spark, root)).join(clean_labels_frame(spark, root), KEY)
+        return merged.select(*features.INPUT_COLUMNS, "received_at", "replaced_at")
+
+    return cached_table(spark, "claim_versions", root, MERGE_INPUTS, build)
+
+
+def features_at(versions: DataFrame, date: str, providers: DataFrame) -> DataFrame:
+    """The rows of ``providers`` in the provider feature table from the claim
+    records that had arrived before a date."""
+    known = known_at(versions, date)
+    total = "Provider_Insurance_Claim_Reimbursement_Amt"
+    mean = known.groupBy(KEY).agg(sum_or_zero("InscClaimAmtReimbursed").cast("double").alias(total)).select(F.avg(total)).scalar()
+    return features.provider_features(known.join(providers, KEY, "left_semi"), mean_reimbursement=mean, all_claims=known)
 
 
 def score_history(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """Each hold-out provider's probability under the saved model from the claims
     known at past dates, and at last from all of them.
 
-    Each date is one pass over the claims, kept in its own folder, so a stopped job goes on
-    with the dates that are left."""
+    The claims are put together with their patients once for all dates. Each date is kept
+    in its own folder, so a stopped job goes on with the dates that are left."""
     store = ensure_model(spark, root)
     fitted, model = preprocessing.FittedPreprocessor.load(spark, store.preprocessor), PipelineModel.load(store.model)
     arrivals = [read_raw(spark, root, t).select(F.max(F.unix_micros("received_at"))).first()[0] for t in ("inpatient", "outpatient")]
@@ -77,7 +92,7 @@ def score_history(spark: SparkSession, root: str, dates: list[str] | None = None
     folder = input_dir(spark, "score_history", root, MERGE_INPUTS, store.model)
     for date in as_of:
         if not is_complete(spark, f"{folder}/{date}"):
-            known = features_at(spark, root, date).join(held, KEY, "left_semi").withColumn("split", F.lit("test"))
+            known = write_table(features_at(claim_versions_table(spark, root), date, held), f"{folder}/features/{date}")
             scored = training.predict_probability(model, fitted.transform(known)).select(KEY, LABEL, "Fraud_Probability")
             scored.join(known.select(KEY, F.col("TotalClaims").cast("bigint")), KEY).select(
                 F.lit(date).cast("date").alias("as_of"), KEY, F.col(LABEL).cast("int"), "TotalClaims", "Fraud_Probability").write.mode("overwrite").parquet(f"{folder}/{date}")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from claimguard.operators import history
 from claimguard.operators.quality import validate_provider_ids
 from claimguard.plans import investigation, modeling, streaming_jobs
 from compare import assert_same
@@ -33,6 +34,16 @@ def test_case_without_findings_stays(spark):
     assert got == {"P1": ([("c", "a", 2.0), ("c", "b", 2.0), ("d", "a", None)], 2, 2.0), "P2": ([], 0, 0.0)}
 
 
+def test_one_table_of_versions_serves_every_date(spark):
+    """Made-up records: a correction, a record that came twice, and a claim that arrives late."""
+    rows = [("C1", "2009-01-05", 1), ("C1", "2009-05-05", 2), ("C2", "2009-02-01", 3), ("C2", "2009-02-01", 3), ("C3", "2009-07-01", 4)]
+    records = spark.createDataFrame(rows, "ClaimID string, at string, v int").select("ClaimID", "v", F.concat("at", F.lit(" 00:00:00 UTC")).cast("timestamp").alias("received_at"))
+    versions = history.with_replacement(records)
+    at = lambda date: sorted((r.ClaimID, r.v) for r in history.known_at(versions, date).collect())
+    assert at("2009-02-01") == [("C1", 1)] and at("2009-05-05") == [("C1", 1), ("C2", 3)]
+    assert at("2009-05-06") == [("C1", 2), ("C2", 3)] and at("2010-01-01") == [("C1", 2), ("C2", 3), ("C3", 4)]
+
+
 def test_history_ends_with_the_hold_out_predictions(spark, sf001):
     got = investigation.score_history(spark, sf001, ["2009-07-01"]).collect()
     last = max(r.as_of for r in got)
