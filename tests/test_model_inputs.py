@@ -32,6 +32,16 @@ def test_a_provider_scores_the_same_alone(spark, sf001):
     assert alone == [every]
 
 
+def test_wide_claims_are_written_once(spark, sf001, tmp_path):
+    """Labelled claims are read from the table that also serves other providers, and features are kept."""
+    root = str(tmp_path / "data")
+    shutil.copytree(sf001, root)
+    merged = claims.merged_claims_table(spark, root)
+    assert merged.inputFiles() and set(merged.inputFiles()) == set(claims.claims_with_patients_table(spark, root).inputFiles())
+    first, again = (set(claims.provider_feature_frame(spark, root).inputFiles()) for _ in range(2))
+    assert first == again and not first & set(merged.inputFiles())
+
+
 def test_row_order_does_not_change_the_model(spark):
     rows = spark.range(300).select(F.format_string("P%03d", "id").alias("Provider"), (F.col("id") % 7).cast("double").alias("x"),
                                    F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("y"), (F.col("id") % 3 == 0).cast("int").alias("PotentialFraud"))
