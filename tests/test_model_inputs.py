@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
 
-from claimguard.operators import training
+from claimguard import session
+from claimguard.operators import features, training
 from claimguard.plans import claims, modeling
 from claimguard.sources.tables import table_path
 
@@ -42,6 +44,32 @@ def test_wide_claims_are_written_once(spark, sf001, tmp_path):
     assert first == again and not first & set(merged.inputFiles())
 
 
+def test_partitions_follow_the_size_of_the_inputs(spark, sf001, monkeypatch):
+    """A larger input gives more tasks, not larger ones; the session's own settings come back."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 10_000)
+    seen = []
+
+    def build():
+        seen.append(int(spark.conf.get(name)))
+        return spark.range(1)
+
+    claims.cached_table(spark, "partitions_of_a_test", sf001, ["outpatient"], build)
+    assert seen == [-(-os.path.getsize(table_path(sf001, "outpatient")) // 10_000)] and seen[0] > int(before)
+    assert spark.conf.get(name) == before
+
+
+def test_features_come_from_slim_claims(spark, sf001):
+    """The claims that features are made of lack unused columns, but no row and no value."""
+    slim, whole = claims.feature_claims_table(spark, sf001), claims.merged_claims_table(spark, sf001)
+    assert set(slim.columns) == {"kind", *features.INPUT_COLUMNS}
+    same = whole.select(slim.columns)
+    assert slim.count() == whole.count() and not slim.exceptAll(same).count()
+    everyone = claims.feature_claims_table(spark, sf001, labelled=False)
+    assert not everyone.exceptAll(claims.claims_with_patients_table(spark, sf001).select(everyone.columns)).count()
+
+
 def test_row_order_does_not_change_the_model(spark):
     rows = spark.range(300).select(F.format_string("P%03d", "id").alias("Provider"), (F.col("id") % 7).cast("double").alias("x"),
                                    F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("y"), (F.col("id") % 3 == 0).cast("int").alias("PotentialFraud"))
