@@ -70,6 +70,13 @@ def test_features_come_from_slim_claims(spark, sf001):
     assert not everyone.exceptAll(claims.claims_with_patients_table(spark, sf001).select(everyone.columns)).count()
 
 
+def test_scored_providers_have_the_features_of_whole_claims(spark, sf001):
+    mean = claims.provider_feature_frame(spark, sf001).select(F.avg("Provider_Insurance_Claim_Reimbursement_Amt")).scalar()
+    whole = modeling.scoring_frame(claims.claims_with_patients_table(spark, sf001), modeling.valid_scoring_ids(spark, sf001), mean)
+    got = modeling.scoring_features(spark, sf001)
+    assert got.count() and sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_row_order_does_not_change_the_model(spark):
     rows = spark.range(300).select(F.format_string("P%03d", "id").alias("Provider"), (F.col("id") % 7).cast("double").alias("x"),
                                    F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("y"), (F.col("id") % 3 == 0).cast("int").alias("PotentialFraud"))
