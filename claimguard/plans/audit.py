@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from claimguard.functions.codes import normalize_code
 from claimguard.operators.features import sum_or_zero
-from claimguard.plans.claims import clean_beneficiary_frame, combine_claims, merged_claims_table
+from claimguard.plans.claims import cached_table, clean_beneficiary_frame, combine_claims, merged_claims_table
 from claimguard.schemas import DIAGNOSIS_SLOTS, PHYSICIAN_ROLES, PROCEDURE_SLOTS
 from claimguard.sources.tables import read_raw
 
@@ -40,10 +40,16 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
 def claim_audit_findings(spark: SparkSession, root: str) -> DataFrame:
     """Claims that cannot be right or look billed twice: care in a month after
     the patient's death, hospital stays at two providers at once, and the same
-    days billed again."""
-    claims = combine_claims(spark, root).select(
-        "ClaimID", "kind", "Provider", "BeneID", "ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt")
-    deaths = clean_beneficiary_frame(spark, root).select("BeneID", "DOD").filter(F.col("DOD").isNotNull())
+    days billed again. Claims are cleaned once, without the columns that no finding needs."""
+    columns = ["ClaimID", "kind", "Provider", "BeneID", "ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"]
+    claims = cached_table(spark, "claim_days", root, ["inpatient", "outpatient"], lambda: combine_claims(spark, root, columns).select(columns))
+    return cached_table(spark, "claim_audit_findings", root, ["inpatient", "outpatient", "beneficiary"],
+                        lambda: audit_findings(claims, clean_beneficiary_frame(spark, root)))
+
+
+def audit_findings(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """The findings of ``claim_audit_findings`` among clean claims and their clean patients."""
+    deaths = patients.select("BeneID", "DOD").filter(F.col("DOD").isNotNull())
     late = (claims.join(deaths, "BeneID").filter(F.trunc("ClaimStartDt", "month") > F.trunc("DOD", "month"))
             .withColumns({"finding": F.lit("after_death"), "others": F.lit(0).cast("bigint")}))
     stays = claims.filter("kind = 'in' AND Provider IS NOT NULL AND BeneID IS NOT NULL AND AdmissionDt <= DischargeDt").select(
