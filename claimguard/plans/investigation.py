@@ -46,7 +46,7 @@ def investigation_files(spark: SparkSession, root: str, out: str | None = None)
     reasons = explain_provider_scores(spark, root).select("Provider", F.array(*top).alias("reasons"))
     during = claims_during_stay(spark, root).select("Provider", "ClaimID", F.lit("during_stay").alias("finding")).distinct()
     found = claim_audit_findings(spark, root).select("Provider", "ClaimID", "finding").unionByName(during).join(scores.select("Provider"), "Provider", "left_semi")
-    amounts = combine_claims(spark, root).select("ClaimID", F.col("InscClaimAmtReimbursed").alias("amount"))
+    amounts = combine_claims(spark, root, ["ClaimID", "InscClaimAmtReimbursed"]).select("ClaimID", F.col("InscClaimAmtReimbursed").alias("amount"))
     folder = out or input_dir(spark, "investigation_files", root, SCORING_INPUTS)
     cases = case_files(scores, reasons, found.join(amounts, "ClaimID", "left"))
     cases.repartition("Provider").write.mode("overwrite").partitionBy("Provider").json(folder)
