@@ -8,12 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimguard.operators import cleaning, explain, features, merging, preprocessing, quality, sampling, shap, training
-from claimguard.plans.claims import clean_outpatient_frame, input_dir
+from claimguard.plans.claims import MERGE_INPUTS, clean_outpatient_frame, input_dir
 from claimguard.plans.modeling import RUN_COLUMNS, SCORING_INPUTS, evaluate_run, scoring_frame
 from claimguard.schemas import DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
+from claimguard.session import partitions_for
 from claimguard.sources.csv import csv_sink, read_csv_text
 from claimguard.sources.parquet import is_complete, path_exists
-from claimguard.sources.tables import read_raw
+from claimguard.sources.tables import read_raw, table_path
 
 
 def export_clean_claims_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -74,12 +75,14 @@ def raw_to_results(spark: SparkSession, root: str, base: str | None = None) -> D
     run = Run(spark, base, _current_run(spark, base))
     key, label = "Provider", "PotentialFraud"
 
-    inp = run.stage("clean_inpatient_claims", lambda: cleaning.clean_inpatient(read_raw(spark, root, "inpatient")))
-    outp = run.stage("clean_outpatient_claims", lambda: cleaning.clean_outpatient(read_raw(spark, root, "outpatient")))
-    bene = run.stage("clean_beneficiaries", lambda: cleaning.clean_beneficiary(read_raw(spark, root, "beneficiary")))
-    labels = run.stage("clean_provider_labels", lambda: cleaning.clean_labels(read_raw(spark, root, "provider_labels")))
-    merged = run.stage("merge_claims", lambda: merging.merge_claims(inp, outp, bene, labels))
-    feats = run.stage("provider_feature_table", lambda: features.provider_features(merged))
+    claim_tables = [table_path(root, t) for t in MERGE_INPUTS]
+    with partitions_for(spark, claim_tables):
+        inp = run.stage("clean_inpatient_claims", lambda: cleaning.clean_inpatient(read_raw(spark, root, "inpatient")))
+        outp = run.stage("clean_outpatient_claims", lambda: cleaning.clean_outpatient(read_raw(spark, root, "outpatient")))
+        bene = run.stage("clean_beneficiaries", lambda: cleaning.clean_beneficiary(read_raw(spark, root, "beneficiary")))
+        labels = run.stage("clean_provider_labels", lambda: cleaning.clean_labels(read_raw(spark, root, "provider_labels")))
+        merged = run.stage("merge_claims", lambda: merging.merge_claims(inp, outp, bene, labels))
+        feats = run.stage("provider_feature_table", lambda: features.provider_features(merged))
 
     def prepare():
         labelled = feats.filter(F.col(label).isNotNull())
@@ -111,7 +114,8 @@ def raw_to_results(spark: SparkSession, root: str, base: str | None = None) -> D
         mean = feats.select(F.avg("Provider_Insurance_Claim_Reimbursement_Amt")).scalar()
         return scoring_frame(with_patients, ids, mean)
 
-    scoring = run.stage("scoring_features", scoring_features)
+    with partitions_for(spark, claim_tables):
+        scoring = run.stage("scoring_features", scoring_features)
 
     def score():
         scored = training.predict_probability(model, fitted.transform(scoring))
