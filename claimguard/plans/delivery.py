@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from claimguard.functions.codes import normalize_code
 from claimguard.operators import cleaning, merging
 from claimguard.schemas import RAW_TABLES
+from claimguard.session import partitions_for
 from claimguard.sources.csv import code_catalog_scan, csv_multifile_scan, csv_sink, json_dictionary_scan
 from claimguard.sources.parquet import write_table
 
@@ -19,14 +20,17 @@ CLEANERS = {
 def csv_to_merged_claims(spark: SparkSession, delivery: str, stages: str) -> DataFrame:
     """Merged claims from headed CSV files in ``<delivery>/<table>``.
 
-    Each table is cleaned, handed over as CSV in ``<stages>/<table>`` and
-    loaded again with its types."""
+    Each table is cleaned, handed over as compressed CSV in ``<stages>/<table>`` and
+    loaded again with its types. Claims meet their patients in as many partitions as
+    the delivery needs."""
     loaded = {}
-    for name, clean in CLEANERS.items():
-        table = clean(csv_multifile_scan(spark, f"{delivery}/{name}", dict(RAW_TABLES[name])))
-        csv_sink(table, f"{stages}/{name}")
-        again = csv_multifile_scan(spark, f"{stages}/{name}", {f.name: f.dataType for f in table.schema.fields})
-        loaded[name] = again.select(table.columns)
+    with partitions_for(spark, [f"{delivery}/{name}" for name in CLEANERS]) as partitions:
+        for name, clean in CLEANERS.items():
+            table = clean(csv_multifile_scan(spark, f"{delivery}/{name}", dict(RAW_TABLES[name])))
+            csv_sink(table, f"{stages}/{name}", compression="gzip")
+            again = csv_multifile_scan(spark, f"{stages}/{name}", {f.name: f.dataType for f in table.schema.fields})
+            loaded[name] = again.select(table.columns)
+    loaded["beneficiary"] = loaded["beneficiary"].repartition(partitions, "BeneID").hint("merge")
     return merging.merge_claims(*loaded.values())
 
 

@@ -68,16 +68,20 @@ def csv_inferred_scan(spark: SparkSession, path: str | list[str], assume_missing
 
 
 def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The non-empty files of a folder, by their header line."""
+    """The non-empty files of a folder, plain or compressed, by their header line."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, codecs = path.getFileSystem(conf), jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
     found: dict[str, list[str]] = {}
-    for status in store.globStatus(jvm.org.apache.hadoop.fs.Path(path, "*.csv")):
+    for status in store.globStatus(jvm.org.apache.hadoop.fs.Path(path, "*.{csv,csv.gz}")):
         if status.getLen():
-            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(store.open(status.getPath()), "UTF-8"))
-            found.setdefault(lines.readLine(), []).append(status.getPath().toString())
+            codec, content = codecs.getCodec(status.getPath()), store.open(status.getPath())
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(content) if codec else content, "UTF-8"))
+            header = lines.readLine()
             lines.close()
+            if header is not None:
+                found.setdefault(header, []).append(status.getPath().toString())
     return found
 
 
@@ -112,8 +116,10 @@ def json_dictionary_scan(spark: SparkSession, path: str) -> DataFrame:
 SINK_FORMATS = ("csv", "parquet")
 
 
-def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite", encoding: str = "UTF-8") -> None:
-    """Writes one headed CSV file per partition (every part has a header).
+def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite", encoding: str = "UTF-8",
+             compression: str = "none") -> None:
+    """Writes one headed CSV file per partition (every part has a header),
+    compressed if wanted (``gzip``).
 
     Dates are written as ``yyyy-MM-dd`` and timestamps as ISO-8601 UTC with
     microseconds. An unknown format raises ``ValueError``.
@@ -123,7 +129,7 @@ def csv_sink(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite"
     if fmt == "parquet":
         df.write.mode(mode).parquet(path)
         return
-    (df.write.mode(mode).options(**DIALECT, encoding=encoding, quoteAll=True).option("dateFormat", "yyyy-MM-dd")
+    (df.write.mode(mode).options(**DIALECT, encoding=encoding, quoteAll=True, compression=compression).option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
      .option("emptyValue", "").csv(path))
 

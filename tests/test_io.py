@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.sql import types as T
 
 from claimguard.operators.upsert import KeyedClaimsTable
-from claimguard.sources.csv import csv_sink, csv_typed_scan, read_csv_text
+from claimguard.plans import delivery
+from claimguard.plans.claims import merged_claims_table
+from claimguard.sources.csv import csv_multifile_scan, csv_sink, csv_typed_scan, read_csv_text
+from claimguard.sources.tables import read_raw
 from claimguard.streaming import claims_stream as cs
 from claimguard.schemas import RAW_INPATIENT, RAW_OUTPATIENT, struct_of
 
@@ -157,3 +161,23 @@ def test_streaming_jobs_read_files_and_folders_alike(spark, sf0001, tmp_path):
         assert results[0] and results[0] == results[1] == results[2]
         (tmp_path / "nothing").mkdir(exist_ok=True)
         assert job(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_compressed_deliveries(spark, tmp_path):
+    """Plain and compressed files are read together; a compressed file without any text is skipped."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, n int")
+    csv_sink(rows.filter("n = 1"), str(tmp_path / "in"))
+    csv_sink(rows.filter("n = 2").select("n", "name"), str(tmp_path / "in"), mode="append", compression="gzip")
+    (tmp_path / "in" / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    read = csv_multifile_scan(spark, str(tmp_path / "in"), {"n": T.IntegerType()})
+    assert sorted((r.name, r.n) for r in read.collect()) == [("a", 1), ("b", 2)]
+
+
+def test_csv_stages_are_compressed(spark, sf001, tmp_path):
+    for name in delivery.CLEANERS:
+        csv_sink(read_raw(spark, sf001, name), str(tmp_path / "in" / name))
+    merged = delivery.csv_to_merged_claims(spark, str(tmp_path / "in"), str(tmp_path / "stages"))
+    assert merged.count() == merged_claims_table(spark, sf001).count() > 0
+    for name in delivery.CLEANERS:
+        files = [f.name for f in (tmp_path / "stages" / name).glob("part-*")]
+        assert files and all(f.endswith(".csv.gz") for f in files)
