@@ -98,3 +98,31 @@ def test_auc_per_group(spark):
 def test_most_frequent_codes(spark):
     df = spark.createDataFrame([(1, 5), (1, 4), (2, 4), (3, 5), (3, 6)], "a int, b int")
     assert modeling.most_frequent(df, ["a", "b"], 2) == {"a": [1, 3], "b": [4, 5]}
+
+
+def test_stages_join_without_sorting_the_claims(spark, sf001):
+    """Patients that fit a task's memory are looked up there; before, both sides were sorted."""
+    no_broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(no_broadcast)
+    spark.conf.set(no_broadcast, "-1")
+    try:
+        with session.partitions_for(spark, [table_path(sf001, "outpatient")]):
+            joined = spark.range(1000).join(spark.range(100), "id")
+            assert len(joined.collect()) == 100
+            plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(no_broadcast, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_physicians_are_counted_by_role_and_overall(spark):
+    """A missing physician and one written as '0' are the same filled value (made-up claims)."""
+    rows = [("P", "A", None, "0"), ("P", "A", "0", None), ("P", "B", "A", None)]
+    made = spark.createDataFrame(rows, "Provider string, AttendingPhysician string, OperatingPhysician string, OtherPhysician string")
+    others = {c for c, _ in features._VALUE_KEYS}
+    counts = features.value_counts(made.withColumns({c: F.lit(None).cast("string") for c in others}))
+    assert {(r.feature, r.sval): r.n for r in counts.collect()} == {
+        ("AttendingPhysician", "A"): 2, ("AttendingPhysician", "B"): 1, ("OperatingPhysician", "0"): 1, ("OperatingPhysician", "A"): 1,
+        ("OtherPhysician", "0"): 1, ("AttendingPhysician_filled", "A"): 2, ("AttendingPhysician_filled", "B"): 1,
+        ("OperatingPhysician_filled", "0"): 2, ("OperatingPhysician_filled", "A"): 1, ("OtherPhysician_filled", "0"): 3,
+        ("AnyPhysician", "A"): 3, ("AnyPhysician", "B"): 1, ("AnyPhysician", "0"): 5}
