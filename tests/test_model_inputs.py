@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from claimguard import session
-from claimguard.operators import features, training
+from claimguard.operators import cleaning, features, training
 from claimguard.plans import claims, modeling
 from claimguard.sources.tables import table_path
 
@@ -126,3 +126,24 @@ def test_physicians_are_counted_by_role_and_overall(spark):
         ("OtherPhysician", "0"): 1, ("AttendingPhysician_filled", "A"): 2, ("AttendingPhysician_filled", "B"): 1,
         ("OperatingPhysician_filled", "0"): 2, ("OperatingPhysician_filled", "A"): 1, ("OtherPhysician_filled", "0"): 3,
         ("AnyPhysician", "A"): 3, ("AnyPhysician", "B"): 1, ("AnyPhysician", "0"): 5}
+
+
+def test_newest_records_by_patient(spark):
+    """Made-up records: claim B moves to another patient and back, C moves for good, D comes twice."""
+    rows = [("A", "p1", 1, "x"), ("A", "p1", 2, "y"), ("B", "p1", 1, "x"), ("B", "p2", 2, "y"), ("B", "p1", 3, "z"),
+            ("C", "p1", 1, "x"), ("C", None, 2, "y"), ("C", "p3", 4, None), ("C", "p1", 3, "y"), ("D", "p2", 5, "x"), ("D", "p2", 5, "x")]
+    raw = spark.createDataFrame(rows, "ClaimID string, BeneID string, received_at int, code string")
+    several = cleaning.several_owners(raw, "BeneID")
+    assert {r.ClaimID for r in several.collect()} == {"B", "C"}
+    newest = cleaning.latest_version_by_owner(raw, "BeneID", several)
+    assert newest.columns == raw.columns
+    assert sorted(newest.collect()) == sorted(cleaning.latest_version(raw).collect())
+
+
+def test_claims_are_shuffled_once_to_meet_their_patients(spark, sf001, tmp_path):
+    raw = cleaning.working_columns(spark.read.parquet(table_path(sf001, "outpatient")), ["BeneID", "ClaimID", "Provider"])
+    cleaning.several_owners(raw, "BeneID").write.parquet(str(tmp_path / "several"))
+    newest = cleaning.latest_version_by_owner(raw, "BeneID", spark.read.parquet(str(tmp_path / "several")))
+    patients = spark.read.parquet(table_path(sf001, "beneficiary")).select("BeneID").repartition("BeneID").hint("merge")
+    plan = newest.join(patients, "BeneID")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(BeneID") == 2  # one for each side
